@@ -140,3 +140,16 @@ def violation_trend_by_period(spark: SparkSession, tables_dir: str) -> DataFrame
 def forecast_violation_counts(spark: SparkSession, tables_dir: str, horizon_days: int = 7) -> DataFrame:
     """Hourly and daily violation forecasts from the seasonal profile of all violations."""
     return _forecast(union_violations(spark, tables_dir), horizon_days)
+
+
+def violations_with_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detected violations with the vehicle's current registration; unregistered plates keep nulls.
+
+    The vehicle dimension is not assumed small: the planner (with adaptive execution)
+    chooses the join strategy, and each plate has one row, so no violation is repeated.
+    """
+    vehicles = registry.latest_vehicles(inputs.table(spark, tables_dir, "vehicle"))
+    return _live(spark, tables_dir).join(vehicles, "car_plate", "left").select(
+        "violation_id", "car_plate", "type", "camera_id_start", "camera_id_end", "timestamp_start", "timestamp_end",
+        "measured_speed", "speed_limit", "date", "owner_name", "owner_addr", "vehicle_type", "registration_date",
+    )
