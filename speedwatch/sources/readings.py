@@ -25,12 +25,13 @@ def camera_readings(camera_event: DataFrame) -> DataFrame:
     Repeats and retries of a reading share its event_id and differ only in arrival time or
     sender, so the row with the earliest ``sent_at`` is kept (any one of several equal ones).
     A NaN speed becomes null; everything else is kept as read, including unknown cameras,
-    null plates and implausible speeds. ``min_by`` aggregates partially on each partition
+    null plates and implausible speeds. The ``min`` aggregates partially on each partition
     before the shuffle by event_id.
     """
     fields = [c for c in READING_COLUMNS if c not in ("event_id", "sent_at")]
-    # Ties on sent_at are broken by the other fields (nulls first), so re-runs pick the same copy.
-    first = F.min_by(F.struct(*fields, "sent_at"), F.struct("sent_at", *fields)).alias("r")
+    # The least (sent_at, fields...) struct: ties on sent_at are broken by the other fields,
+    # nulls first, so re-runs pick the same copy.
+    first = F.min(F.struct("sent_at", *fields)).alias("r")
     return (
         camera_event.select(*READING_COLUMNS)
         .groupBy("event_id")
