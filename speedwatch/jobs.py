@@ -29,7 +29,7 @@ from speedwatch.plans import inputs
 from speedwatch.session import checkpoint_root, prepare
 from speedwatch.sources import feed as feed_codec
 from speedwatch.sources.readings import stored_cameras
-from speedwatch.streaming.sinks import read_if_present
+from speedwatch.streaming.sinks import in_values, read_if_present, touched_values
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -64,7 +64,8 @@ def rebuild_documents(spark: SparkSession, store: str, dates: DataFrame) -> None
     flat = stored_violations(spark, store)
     if flat is None:
         return
-    touched = flat.join(dates.distinct(), "date", "left_semi")
+    # The touched dates are few (bounded by the calendar); a static filter prunes the scan.
+    touched = flat.where(in_values("date", touched_values(dates, "date")))
     grouped = docs.daily_documents(touched.select(*FLAT_VIOLATION_COLUMNS)).checkpoint(eager=True)
     _overwrite_dates(grouped, f"{store}/documents")
 
@@ -76,7 +77,7 @@ def write_live_violations(spark: SparkSession, violations: DataFrame, store: str
     existing = stored_violations(spark, store)
     if existing is not None and "source" in existing.columns:
         # Keep what earlier runs stored for the same dates: detection only ever adds.
-        old = existing.where(F.col("source") == "live").join(v.select("date").distinct(), "date", "left_semi")
+        old = existing.where((F.col("source") == "live") & in_values("date", touched_values(v, "date")))
         v = v.unionByName(old.select(*FLAT_VIOLATION_COLUMNS)).dropDuplicates(["violation_id"])
     v = v.checkpoint(eager=True)
     _overwrite_dates(v, f"{store}/violations/source=live")
@@ -120,7 +121,7 @@ def upsert(spark: SparkSession, store: str, new_violations: DataFrame) -> DataFr
     if stored is None:
         merged = docs.daily_documents(new).select("car_plate", "date", "violations", "violation_count")
     else:
-        touched = stored.join(new.select("date").distinct(), "date", "left_semi")
+        touched = stored.where(in_values("date", touched_values(new, "date")))
         merged = docs.upsert_documents(touched, new).drop("added")
     merged = merged.withColumn(
         "max_speed", F.array_max(F.transform("violations", lambda e: e.getField("measured_speed")))

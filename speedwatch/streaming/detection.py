@@ -17,9 +17,12 @@ from speedwatch.sources.messages import DECODED_MESSAGE_COLUMNS, parse_event_mes
 from speedwatch.streaming.sinks import (
     BATCH_COLUMN,
     earlier_batches,
+    in_values,
     overwrite_partitions,
     read_if_present,
     stream_source,
+    touched_values,
+    use_rocksdb_state,
     write_batch,
 )
 
@@ -124,12 +127,11 @@ def streaming_journey_violations(
 
 def _append_new_violations(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
-    fresh = batch.select(*VIOLATION_COLUMNS).dropDuplicates(["violation_id"])
-    seen = earlier_batches(spark, table, batch_id)
+    fresh = batch.select(*VIOLATION_COLUMNS).dropDuplicates(["violation_id"]).checkpoint(eager=True)
+    dates = touched_values(fresh, "date")
+    seen = earlier_batches(spark, table, batch_id, "date", dates)
     if seen is not None:
-        dates = fresh.select("date").distinct()
-        seen = seen.join(dates, "date", "left_semi").select("violation_id")
-        fresh = fresh.join(seen, "violation_id", "left_anti")
+        fresh = fresh.join(seen.select("violation_id"), "violation_id", "left_anti")
     write_batch(fresh, table, batch_id)
 
 
@@ -153,6 +155,7 @@ def run_stream_violations(
     Unreadable messages go to ``<out_dir>/quarantine``. Checkpoints under ``<out_dir>``
     let a restarted run continue without loss or duplicates.
     """
+    use_rocksdb_state(spark)
     schema = spark.read.parquet(f"{source_dir}/{file_glob}").schema
     messages = stream_source(spark, source_dir, file_glob, schema, max_files_per_trigger)
     parsed = parse_event_messages(messages)
@@ -225,13 +228,14 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str)
         F.struct(*[c for c in INGEST_COLUMNS if c != "event_id"]),
         F.struct("message_timestamp", "topic", "partition", "offset"),
     )
-    fresh = readable.groupBy("event_id").agg(first.alias("r")).select("event_id", "r.*").withColumn(
-        "date", F.to_date("timestamp")
+    fresh = (
+        readable.groupBy("event_id").agg(first.alias("r")).select("event_id", "r.*")
+        .withColumn("date", F.to_date("timestamp"))
+        .checkpoint(eager=True)
     )
-    seen = earlier_batches(spark, table, batch_id)
+    seen = earlier_batches(spark, table, batch_id, "date", touched_values(fresh, "date"))
     if seen is not None:
-        seen = seen.join(fresh.select("date").distinct(), "date", "left_semi").select("event_id")
-        fresh = fresh.join(seen, "event_id", "left_anti")
+        fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")
     write_batch(fresh, table, batch_id)
 
 
@@ -266,13 +270,16 @@ def run_stream_ingest(
 
 def _documents_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
-    new = batch.select(*VIOLATION_COLUMNS)
+    new = batch.select(*VIOLATION_COLUMNS).checkpoint(eager=True)
     stored = read_if_present(spark, table)
     rows = new
     if stored is not None:
+        dates = touched_values(new, "date")
         touched = new.select("car_plate", "date").distinct()
-        old = stored.join(touched, ["car_plate", "date"], "left_semi").select(
-            "car_plate", "date", F.inline("violations")
+        old = (
+            stored.where(in_values("date", dates))
+            .join(touched, ["car_plate", "date"], "left_semi")
+            .select("car_plate", "date", F.inline("violations"))
         )
         rows = new.unionByName(old.select(*VIOLATION_COLUMNS))
     docs = daily_documents(rows.dropDuplicates(["violation_id"])).checkpoint(eager=True)

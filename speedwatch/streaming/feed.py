@@ -1,9 +1,10 @@
 """Live views of the violation change feed: minute counts, count alerts and the speed monitor.
 
 Each micro-batch of feed messages is flattened into distinct elements; only elements not
-seen in earlier micro-batches are added, so a re-sent document counts once. The views are
-then rebuilt for the UTC days the new elements touch (and, for order-dependent views, the
-days after them), so the work per micro-batch follows the new data, not the history.
+seen in earlier micro-batches are added, so a re-sent document counts once. Elements are
+stored by UTC day of their start, and the views are rebuilt for the days the new elements
+touch (and, for order-dependent views, the days after them, with a bounded look-back for
+context), so the work per micro-batch follows the new data, not the history.
 """
 
 from __future__ import annotations
@@ -15,40 +16,67 @@ from speedwatch.operators import trends
 from speedwatch.operators.documents import FLAT_DOCUMENT_COLUMNS
 from speedwatch.sources.feed import decode_violation_feed
 from speedwatch.streaming.detection import StreamRun, _collect_progress, _trigger
-from speedwatch.streaming.sinks import earlier_batches, overwrite_partitions, read_if_present, stream_source, write_batch
+from speedwatch.streaming.sinks import (
+    earlier_batches,
+    overwrite_partitions,
+    read_if_present,
+    stream_source,
+    touched_values,
+    write_batch,
+)
 
 RETAINED_BUCKETS = 10
 RETAINED_POINTS = 100
 ROLLING_WINDOW = 10
 
 
+CONTEXT_DAYS = 7
+
+
 def _fresh_elements(batch: DataFrame, batch_id: int, elements: str) -> DataFrame:
+    """Elements of this micro-batch not stored by earlier ones, stored by start day.
+
+    Equal elements have equal start times, so only the start days the batch touches are
+    read for the comparison.
+    """
     spark = batch.sparkSession
-    fresh = decode_violation_feed(batch).select(*FLAT_DOCUMENT_COLUMNS).dropDuplicates()
-    seen = earlier_batches(spark, elements, batch_id)
+    fresh = (
+        decode_violation_feed(batch).select(*FLAT_DOCUMENT_COLUMNS).dropDuplicates()
+        .withColumn("day", F.to_date("timestamp_start"))
+        .checkpoint(eager=True)
+    )
+    days = touched_values(fresh, "day")
+    seen = earlier_batches(spark, elements, batch_id, "day", days)
     if seen is not None:
         keys = FLAT_DOCUMENT_COLUMNS
         s = seen.select(*[F.col(c).alias(f"s_{c}") for c in keys])
         fresh = fresh.join(s, [fresh[c].eqNullSafe(s[f"s_{c}"]) for c in keys], "left_anti")
     fresh = fresh.checkpoint(eager=True)
-    write_batch(fresh, elements, batch_id)
+    write_batch(fresh, elements, batch_id, partition_by="day")
     return fresh
 
 
+def _before(df: DataFrame, day_col: str, first_day, order: list, n: int) -> DataFrame:
+    """The last ``n`` rows before ``first_day``: a week of partitions first, all earlier ones if short."""
+    recent = df.where((F.col(day_col) < F.lit(first_day)) & (F.col(day_col) >= F.date_sub(F.lit(first_day), CONTEXT_DAYS)))
+    top = recent.orderBy(*order).limit(n).checkpoint(eager=True)
+    if top.count() >= n:
+        return top
+    return df.where(F.col(day_col) < F.lit(first_day)).orderBy(*order).limit(n)
+
+
 def _refresh_views(spark: SparkSession, fresh: DataFrame, out: str) -> None:
     elements = read_if_present(spark, f"{out}/elements")
     if elements is None:
         return
-    days = fresh.where(F.col("timestamp_start").isNotNull()).select(F.to_date("timestamp_start").alias("day")).distinct()
-    first_day = days.agg(F.min("day")).first()[0]
-    if first_day is None:
+    days = [d for d in touched_values(fresh, "day") if d is not None]
+    if not days:
         return
-    starts = elements.where(F.col("timestamp_start").isNotNull()).withColumn("day", F.to_date("timestamp_start"))
+    first_day = min(days)
+    starts = elements.where(F.col("timestamp_start").isNotNull())
 
-    # Minute counts for the touched days.
-    counts = trends.violations_per_minute(starts.join(days, "day", "left_semi")).withColumn(
-        "day", F.to_date("bucket")
-    )
+    # Minute counts for the touched days, read from those day partitions only.
+    counts = trends.violations_per_minute(starts.where(F.col("day").isin(days))).withColumn("day", F.to_date("bucket"))
     overwrite_partitions(counts, f"{out}/minute_counts", "day")
     all_counts = spark.read.parquet(f"{out}/minute_counts")
     trends.latest_buckets(all_counts.select("bucket", "violations"), RETAINED_BUCKETS).write.mode(
@@ -57,22 +85,22 @@ def _refresh_views(spark: SparkSession, fresh: DataFrame, out: str) -> None:
 
     # Count alerts from the first touched day on, with the bucket before it for the comparison.
     later = all_counts.where(F.col("day") >= F.lit(first_day)).select("bucket", "violations")
-    before = all_counts.where(F.col("day") < F.lit(first_day)).orderBy(F.col("bucket").desc()).limit(1)
-    spikes = trends.count_spikes(before.select("bucket", "violations").unionByName(later))
+    before = _before(all_counts, "day", first_day, [F.col("bucket").desc()], 1).select("bucket", "violations")
+    spikes = trends.count_spikes(before.unionByName(later))
     spikes = spikes.where(F.to_date("bucket") >= F.lit(first_day)).withColumn("day", F.to_date("bucket"))
     overwrite_partitions(spikes, f"{out}/count_spikes", "day")
 
     # Speed monitor from the first touched day on, with the points before it as context.
-    points = trends.speed_points(starts)
-    later_pts = points.where(F.to_date("timestamp_start") >= F.lit(first_day))
+    points = trends.speed_points(starts).withColumn("day", F.to_date("timestamp_start"))
+    later_pts = points.where(F.col("day") >= F.lit(first_day)).drop("day")
     desc = [F.col(c).desc_nulls_last() for c in trends.SERIES_ORDER]
-    context = points.where(F.to_date("timestamp_start") < F.lit(first_day)).orderBy(*desc).limit(ROLLING_WINDOW)
+    context = _before(points, "day", first_day, desc, ROLLING_WINDOW).drop("day")
     monitor = trends.speed_monitor(context.unionByName(later_pts), ROLLING_WINDOW)
     monitor = monitor.where(F.to_date("timestamp_start") >= F.lit(first_day)).withColumn(
         "day", F.to_date("timestamp_start")
     )
     overwrite_partitions(monitor, f"{out}/speed_monitor", "day")
-    kept = trends.latest_speeds(points, RETAINED_POINTS).checkpoint(eager=True)
+    kept = trends.latest_speeds(points.drop("day"), RETAINED_POINTS).checkpoint(eager=True)
     kept.write.mode("overwrite").parquet(f"{out}/latest_speeds")
     trends.speed_summary(kept).write.mode("overwrite").parquet(f"{out}/speed_summary")
     trends.speed_percentiles(kept).write.mode("overwrite").parquet(f"{out}/speed_percentiles")

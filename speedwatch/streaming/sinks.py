@@ -25,12 +25,44 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """Rows written by micro-batches other than ``batch_id`` (a replay must not see itself)."""
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap) unless the session already chose a store."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def touched_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a day-valued column in one micro-batch; bounded by the calendar."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_values(column: str, values: list):
+    """A partition filter on ``column`` that also matches null when the list holds None."""
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    return cond | F.col(column).isNull() if len(known) < len(values) else cond
+
+
+def earlier_batches(
+    spark: SparkSession, table: str, batch_id: int, column: str | None = None, values: list | None = None
+) -> DataFrame | None:
+    """Rows written by micro-batches other than ``batch_id`` (a replay must not see itself).
+
+    With ``column`` and ``values`` only those partitions are read: a static filter on a
+    partition column, so the scan prunes every other folder.
+    """
     existing = read_if_present(spark, table)
     if existing is None:
         return None
-    return existing.where(F.col(BATCH_COLUMN) != batch_id)
+    out = existing.where(F.col(BATCH_COLUMN) != batch_id)
+    if column is not None:
+        out = out.where(in_values(column, values or []))
+    return out
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str = "date") -> None:

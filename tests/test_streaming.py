@@ -118,3 +118,32 @@ def test_late_readings_are_dropped_and_counted(spark, tmp_path):
     assert got.where(F.col("timestamp_start") < F.lit(t0)).count() == 0
     assert got.count() == 10
     assert run.dropped_by_watermark == 3
+
+
+def test_feed_monitor_over_many_micro_batches_equals_batch(spark, sf001):
+    from pyspark.sql import Window
+
+    from speedwatch.streaming import feed as sf
+
+    folder = tempfile.mkdtemp(prefix="feed-")
+    feed = spark.read.parquet(f"{sf001}/violation_feed.parquet")
+    ranked = feed.withColumn("_part", F.ntile(5).over(Window.orderBy("published_at", "offset")))
+    for i in range(1, 6):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{folder}/tmp-{i}")
+        src = f"{folder}/tmp-{i}"
+        name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        time.sleep(0.05)
+        os.link(os.path.join(src, name), os.path.join(folder, f"violation_feed-{i:03d}.parquet"))
+    out = tempfile.mkdtemp(prefix="feed-run-")
+    run = sf.run_feed_monitor(spark, folder, "violation_feed-*.parquet", out, max_files_per_trigger=1)
+    assert run.batches >= 5
+    counts = spark.read.parquet(run.tables["minute_counts"]).select("bucket", "violations")
+    assert_same(counts, "stream_minute_counts", sf001)
+    monitor = spark.read.parquet(run.tables["speed_monitor"]).select(
+        "timestamp_start", "violation_id", "car_plate", "measured_speed", "rolling_mean", "previous_mean", "anomaly"
+    )
+    assert_same(monitor, "stream_speed_monitor", sf001)
+    spikes = spark.read.parquet(run.tables["count_spikes"]).where("spike").select(
+        "bucket", "violations", "previous_violations"
+    )
+    assert_same(spikes, "stream_count_spikes", sf001)
