@@ -190,13 +190,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "stream":
         from speedwatch.streaming.detection import run_stream_violations
 
-        run = run_stream_violations(
+        run_stream_violations(
             spark, args.messages, args.glob, inputs.cameras(spark, args.tables), f"{args.store}/stream",
             trigger=args.trigger,
         )
         if args.trigger is not None:
             spark.streams.awaitAnyTermination()
-        del run
 
 
 if __name__ == "__main__":

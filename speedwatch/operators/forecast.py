@@ -1,9 +1,10 @@
 """Violation count forecasts from the hourly history.
 
-Seasonal-profile model: each hour of the week has its mean count over the observed weeks,
-scaled by the ratio of the last four weeks' level to the long-run level. Daily forecasts sum
-the hourly ones. Everything is a grouped aggregate over the hourly counts, which are at most
-168 rows per observed week whatever the data volume.
+Seasonal model: the level is the count of the last ``level_days`` days (a whole number of
+weeks, so it holds every hour of the week once), and the shape is each hour-of-week's share of
+all violations in the history. An hourly forecast is the weekly level times that hour's share,
+scaled to the level window's length; daily forecasts sum the hours. Everything is a grouped
+aggregate over hourly counts, at most 168 rows per observed week whatever the data volume.
 """
 
 from __future__ import annotations
@@ -11,50 +12,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RECENT_DAYS = 28
+LEVEL_DAYS = 7
 
 
-def forecast_violation_counts(violations: DataFrame, horizon_days: int = 7) -> DataFrame:
+def _hour_of_week(c):
+    return (F.dayofweek(c) - 1) * 24 + F.hour(c)
+
+
+def forecast_violation_counts(violations: DataFrame, horizon_days: int = 7, level_days: int = LEVEL_DAYS) -> DataFrame:
     """Forecast hourly and daily violation counts for ``horizon_days`` after the last observed hour.
 
     Columns: grain ('hour' or 'day'), bucket, forecast, mean_speed (the hour-of-week mean of
-    measured speeds, for 'hour' rows) and basis_weeks, the weeks of history behind the profile.
+    measured speeds, for 'hour' rows) and basis_weeks, the weeks of history behind the shape.
     """
     hourly = (
         violations.where(F.col("timestamp_start").isNotNull())
         .groupBy(F.date_trunc("hour", "timestamp_start").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n"), F.avg("measured_speed").alias("speed"))
     )
-    span = hourly.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
-    how = (F.dayofweek("hour") - 1) * 24 + F.hour("hour")
-    weeks = F.greatest(F.lit(1.0), (F.unix_seconds("last") - F.unix_seconds("first")) / F.lit(7 * 86400.0))
     # The span is one row; it is attached by an equi-join on a constant key.
-    profile = hourly.withColumn("_k", F.lit(1)).join(F.broadcast(span.withColumn("_k", F.lit(1))), "_k").drop("_k")
-    recent = F.col("hour") > F.col("last") - F.expr(f"INTERVAL {RECENT_DAYS} DAYS")
+    span = hourly.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).withColumn("_k", F.lit(1))
+    profile = hourly.withColumn("_k", F.lit(1)).join(F.broadcast(span), "_k").drop("_k")
+    in_level = F.col("hour") > F.col("last") - F.make_dt_interval(F.lit(level_days))
     stats = profile.agg(
         F.sum("n").alias("total"),
-        F.sum(F.when(recent, F.col("n"))).alias("recent_total"),
+        F.sum(F.when(in_level, F.col("n"))).alias("level"),
         F.first("first").alias("first"),
         F.first("last").alias("last"),
-    )
-    level = stats.select(
+    ).select(
         "last",
-        weeks.alias("weeks"),
-        F.coalesce(
-            (F.col("recent_total") / F.lit(RECENT_DAYS / 7.0)) / (F.col("total") / weeks), F.lit(1.0)
-        ).alias("trend"),
+        "total",
+        (F.coalesce(F.col("level"), F.lit(0)) * F.lit(7.0 / level_days)).alias("weekly_level"),
+        F.greatest(F.lit(1.0), (F.unix_seconds("last") - F.unix_seconds("first")) / F.lit(7 * 86400.0)).alias("weeks"),
+    )
+    shape = profile.groupBy(_hour_of_week(F.col("hour")).alias("how")).agg(
+        F.sum("n").alias("n"), F.avg("speed").alias("mean_speed")
     )
-    by_how = profile.groupBy(how.alias("how")).agg(F.sum("n").alias("n"), F.avg("speed").alias("mean_speed"))
-    future = level.select(
-        "weeks", "trend",
-        F.explode(F.sequence(F.col("last") + F.expr("INTERVAL 1 HOUR"),
-                             F.col("last") + F.expr(f"INTERVAL {horizon_days * 24} HOURS"),
-                             F.expr("INTERVAL 1 HOUR"))).alias("bucket"),
-    ).withColumn("how", (F.dayofweek("bucket") - 1) * 24 + F.hour("bucket"))
-    hours = future.join(by_how, "how", "left").select(
+    future = stats.select(
+        "total", "weekly_level", "weeks",
+        F.explode(
+            F.sequence(
+                F.col("last") + F.expr("INTERVAL 1 HOUR"),
+                F.col("last") + F.make_dt_interval(F.lit(0), F.lit(horizon_days * 24)),
+                F.expr("INTERVAL 1 HOUR"),
+            )
+        ).alias("bucket"),
+    ).withColumn("how", _hour_of_week(F.col("bucket")))
+    hours = future.join(F.broadcast(shape), "how", "left").select(
         F.lit("hour").alias("grain"),
         "bucket",
-        (F.coalesce(F.col("n"), F.lit(0)) / F.col("weeks") * F.col("trend")).alias("forecast"),
+        (F.col("weekly_level") * F.coalesce(F.col("n"), F.lit(0)) / F.col("total")).alias("forecast"),
         "mean_speed",
         F.col("weeks").alias("basis_weeks"),
     )

@@ -23,8 +23,9 @@ def route_journeys(
 
     Paths start at readings with no incoming link and grow one camera per round by a join
     on the last reading's event_id. A link always moves one camera down the road, so there
-    are at most (number of cameras - 2) rounds. Each round's frontier is checkpointed to the
-    shared checkpoint folder so the plan stays shallow and survives lost executors.
+    are at most (number of cameras - 2) rounds, and the rounds stop once no path can grow.
+    Each round's frontier is checkpointed to the shared checkpoint folder so the plan stays
+    shallow and survives lost executors.
     """
     checkpoint_root(spark)
     cams = cameras.select("camera_id")
@@ -57,6 +58,8 @@ def route_journeys(
     done: list[DataFrame] = []
     for _ in range(max(n_cameras - 1, 1)):
         frontier = frontier.checkpoint()
+        if frontier.isEmpty():
+            break
         done.append(frontier.join(has_out, "last", "left_anti"))
         step = links.select(
             F.col("src").alias("last"),
@@ -75,7 +78,7 @@ def route_journeys(
             F.greatest("max_speed", "next_speed").alias("max_speed"),
             F.col("next").alias("last"),
         )
-    paths = done[0]
+    paths = done[0] if done else frontier
     for d in done[1:]:
         paths = paths.unionByName(d)
     return paths.select(
