@@ -73,12 +73,12 @@ def rebuild_documents(spark: SparkSession, store: str, dates: DataFrame) -> None
 def write_live_violations(spark: SparkSession, violations: DataFrame, store: str) -> None:
     """Store detected violations under ``source=live``, rewriting only the dates they touch."""
     checkpoint_root(spark)
-    v = violations.select(*FLAT_VIOLATION_COLUMNS).dropDuplicates(["violation_id"])
+    v = violations.select(*FLAT_VIOLATION_COLUMNS).distinct()
     existing = stored_violations(spark, store)
     if existing is not None and "source" in existing.columns:
         # Keep what earlier runs stored for the same dates: detection only ever adds.
         old = existing.where((F.col("source") == "live") & in_values("date", touched_values(v, "date")))
-        v = v.unionByName(old.select(*FLAT_VIOLATION_COLUMNS)).dropDuplicates(["violation_id"])
+        v = v.unionByName(old.select(*FLAT_VIOLATION_COLUMNS)).distinct()
     v = v.checkpoint(eager=True)
     _overwrite_dates(v, f"{store}/violations/source=live")
     rebuild_documents(spark, store, v.select("date"))

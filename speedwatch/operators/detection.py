@@ -206,8 +206,12 @@ def journey_violations(journey_rows: DataFrame) -> DataFrame:
 
 
 def distinct_violations(violations: DataFrame) -> DataFrame:
-    """One row per distinct violation; equal content means an equal id."""
-    return violations.select(*VIOLATION_COLUMNS).dropDuplicates(["violation_id"])
+    """One row per distinct violation.
+
+    The id is derived from the content, so distinct rows are distinct ids; ``distinct`` on
+    all columns is a hash aggregate, cheaper than keeping the first row per id.
+    """
+    return violations.select(*VIOLATION_COLUMNS).distinct()
 
 
 def detect_violations(

@@ -22,7 +22,9 @@ def late_readings(camera_event: DataFrame, delay_seconds: int = WATERMARK_SECOND
     The running maximum is a range-partitioned scan over arrival order.
     """
     rows = camera_event.select("event_id", "camera_id", "timestamp", "sent_at")
-    scanned = prefix_scan(rows, ["sent_at"], "timestamp", "_newest", strict_ties="sent_at")
+    # event_id after sent_at lets a very large group of rows sent at one instant split
+    # over several partitions; rows tied on sent_at still never see each other.
+    scanned = prefix_scan(rows, ["sent_at", "event_id"], "timestamp", "_newest", strict_ties="sent_at")
     behind = (F.unix_micros("_newest") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return (
         scanned.withColumn("behind", behind)

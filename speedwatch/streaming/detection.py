@@ -127,7 +127,7 @@ def streaming_journey_violations(
 
 def _append_new_violations(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
-    fresh = batch.select(*VIOLATION_COLUMNS).dropDuplicates(["violation_id"]).checkpoint(eager=True)
+    fresh = batch.select(*VIOLATION_COLUMNS).distinct().checkpoint(eager=True)
     dates = touched_values(fresh, "date")
     seen = earlier_batches(spark, table, batch_id, "date", dates)
     if seen is not None:
@@ -282,7 +282,7 @@ def _documents_batch(batch: DataFrame, batch_id: int, table: str) -> None:
             .select("car_plate", "date", F.inline("violations"))
         )
         rows = new.unionByName(old.select(*VIOLATION_COLUMNS))
-    docs = daily_documents(rows.dropDuplicates(["violation_id"])).checkpoint(eager=True)
+    docs = daily_documents(rows.distinct()).checkpoint(eager=True)
     overwrite_partitions(docs, table, "date")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from speedwatch.operators.series import over_lookback, prefix_scan, with_series_index
 
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 @SETTINGS
@@ -39,15 +39,27 @@ def test_prefix_scan_matches_python(spark, rows):
     base = dt.datetime(2026, 3, 1)
     data = [(k, i, t, None if v is None else base + dt.timedelta(minutes=v)) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, n int, t int, v timestamp").repartition(4)
-    keyed = {r.n: (r._before, r._first_of_key) for r in
-             prefix_scan(df, ["k", "n"], "v", "_before", key="k").collect()}
-    ties = {r.n: r._before for r in prefix_scan(df, ["t", "n"], "v", "_before", strict_ties="t").collect()}
+    # Tiny Arrow batches and no partition coalescing: groups span batches and partitions.
+    confs = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for c, v in confs.items():
+        spark.conf.set(c, v)
+    try:
+        keyed = {r.n: (r._before, r._first_of_key) for r in
+                 prefix_scan(df, ["k", "n"], "v", "_before", key="k").collect()}
+        ties = {r.n: r._before for r in prefix_scan(df, ["t", "n"], "v", "_before", strict_ties="t").collect()}
+        both = {r.n: r._before for r in
+                prefix_scan(df, ["k", "t", "n"], "v", "_before", key="k", strict_ties="t").collect()}
+    finally:
+        for c in confs:
+            spark.conf.unset(c)
     for k, n, t, v in data:
         earlier = [x for x in data if x[0] == k and x[1] < n]
         vals = [x[3] for x in earlier if x[3] is not None]
         assert keyed[n] == ((max(vals) if vals else None), not earlier)
         before = [x[3] for x in data if x[2] < t and x[3] is not None]
         assert ties[n] == (max(before) if before else None)
+        both_before = [x[3] for x in data if x[0] == k and x[2] < t and x[3] is not None]
+        assert both[n] == (max(both_before) if both_before else None)
 
 
 def test_hot_key_spreads_over_partitions(spark):
