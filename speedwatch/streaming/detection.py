@@ -64,6 +64,24 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
+def _start(spark: SparkSession, writer, trigger: str | None):
+    """Start a query. A drain run (no trigger interval) skips micro-batches without new data:
+    they only evict state, and inner joins emit nothing on eviction. A continuous run keeps
+    them, so that state stays bounded while the input is idle."""
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    if trigger is not None:
+        return _trigger(writer, trigger).start()
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        return _trigger(writer, trigger).start()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _role(limited: DataFrame, camera_id: int, x: str) -> DataFrame:
     return limited.where(F.col("camera_id") == camera_id).select(
         F.col("car_plate").alias(f"car_plate_{x}"),
@@ -162,12 +180,13 @@ def run_stream_violations(
     readings = parsed.where(F.col("reason").isNull()).select(*DECODED_MESSAGE_COLUMNS)
     violations = streaming_journey_violations(readings, cameras, cam_a, cam_b, cam_c, max_gap, watermark)
     table = f"{out_dir}/violations"
-    q1 = _trigger(
+    q1 = _start(
+        spark,
         violations.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/violations").foreachBatch(
             lambda df, bid: _append_new_violations(df, bid, table)
         ),
         trigger,
-    ).start()
+    )
     quarantine = parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
     q2 = _trigger(
         quarantine.writeStream.format("parquet")
