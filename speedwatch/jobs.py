@@ -149,6 +149,13 @@ def apply_retention(spark: SparkSession, store: str, as_of: dt.date) -> DataFram
     return spark.read.parquet(f"{store}/violations")
 
 
+def publish_event_messages(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Encode every camera_event row as a message and write them into one folder per camera topic."""
+    from speedwatch.sources.messages import encode_event_messages, write_event_messages
+
+    write_event_messages(encode_event_messages(inputs.table(spark, tables_dir, "camera_event")), out)
+
+
 def relay(spark: SparkSession, store: str, cursor: dt.datetime, out: str) -> dt.datetime:
     """Publish documents holding a violation after ``cursor`` as Extended JSON; return the next cursor."""
     stored = spark.read.parquet(f"{store}/documents")
@@ -166,6 +173,9 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--store", required=True)
         if name == "detect":
             s.add_argument("--max-gap", default=det.DEFAULT_MAX_GAP)
+    e = sub.add_parser("encode")
+    e.add_argument("--tables", required=True)
+    e.add_argument("--out", required=True)
     r = sub.add_parser("retention")
     r.add_argument("--store", required=True)
     r.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
@@ -185,6 +195,8 @@ def main(argv: list[str] | None = None) -> None:
         detect(spark, args.tables, args.store, max_gap=args.max_gap)
     elif args.job == "history":
         load_history(spark, args.tables, args.store)
+    elif args.job == "encode":
+        publish_event_messages(spark, args.tables, args.out)
     elif args.job == "retention":
         apply_retention(spark, args.store, args.as_of)
     elif args.job == "stream":

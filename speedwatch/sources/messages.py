@@ -119,3 +119,37 @@ def quarantined_event_messages(messages: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("topic", "partition", "offset", "reason")
     )
+
+
+def write_event_messages(messages_df: DataFrame, folder: str) -> None:
+    """Write encoded messages into one sub-folder per topic (``topic=cam-01``, ...)."""
+    messages_df.write.mode("append").partitionBy("topic").parquet(folder)
+
+
+# Kafka: the message columns above are the Kafka source and sink columns, so these two helpers
+# connect the jobs to a broker. They need the spark-sql-kafka package on the classpath, which
+# this project's test environment does not have; they are not exercised by the tests.
+
+
+def kafka_messages(spark, bootstrap_servers: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:
+    """Camera messages from Kafka as a stream with topic, partition, offset, timestamp, key, value."""
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topics)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        "topic", "partition", "offset", "timestamp", "key", F.col("value").cast("string").alias("value")
+    )
+
+
+def write_kafka(messages_df: DataFrame, bootstrap_servers: str, topic: str | None = None) -> None:
+    """Publish a batch of messages (``key``, ``value``, optional ``topic`` column) to Kafka."""
+    writer = messages_df.select(*[c for c in ("topic", "key", "value") if c in messages_df.columns]).write.format(
+        "kafka"
+    ).option("kafka.bootstrap.servers", bootstrap_servers)
+    if topic is not None:
+        writer = writer.option("topic", topic)
+    writer.save()

@@ -54,3 +54,26 @@ def test_retention_drops_expired_dates(spark, sf001):
     assert kept.count() > 0
     docs = spark.read.parquet(f"{store}/documents")
     assert docs.where(F.col("date") <= F.lit(cutoff)).count() == 0
+
+
+def test_relay_publishes_and_advances_the_cursor(spark, sf001):
+    store = tempfile.mkdtemp(prefix="store-")
+    jobs.detect(spark, sf001, store)
+    out = tempfile.mkdtemp(prefix="feed-") + "/feed"
+    start = dt.datetime(2026, 3, 20)
+    nxt = jobs.relay(spark, store, start, out)
+    sent = spark.read.json(out)
+    docs = spark.read.parquet(f"{store}/documents")
+    selected = docs.where(F.exists("violations", lambda e: e.getField("timestamp_start") > F.lit(start)))
+    assert sent.count() == selected.count() > 0
+    assert nxt >= start
+    again = jobs.relay(spark, store, nxt, out)
+    assert again >= nxt
+
+
+def test_encoded_messages_land_in_one_folder_per_camera(spark, sf001):
+    out = tempfile.mkdtemp(prefix="msgs-") + "/messages"
+    jobs.publish_event_messages(spark, sf001, out)
+    written = spark.read.parquet(out)
+    assert written.count() == spark.read.parquet(f"{sf001}/camera_event.parquet").count()
+    assert written.where(F.col("topic") == "cam-01").count() > 0
