@@ -64,22 +64,34 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
-def _start(spark: SparkSession, writer, trigger: str | None):
-    """Start a query. A drain run (no trigger interval) skips micro-batches without new data:
-    they only evict state, and inner joins emit nothing on eviction. A continuous run keeps
-    them, so that state stays bounded while the input is idle."""
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    if trigger is not None:
-        return _trigger(writer, trigger).start()
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+def _start(spark: SparkSession, writer, trigger: str | None, state_partitions: int | None = None):
+    """Start a query.
+
+    A drain run (no trigger interval) skips micro-batches without new data: they only evict
+    state, and inner joins emit nothing on eviction. A continuous run keeps them, so state
+    stays bounded while the input is idle. A drain run also sizes its state to the cluster's
+    parallelism (at most the session's shuffle partitions) unless ``state_partitions`` is
+    given; a checkpoint that already exists keeps the partition count it recorded. The
+    settings are read when the query is created, so the session's own values are restored.
+    """
+    settings = {}
+    if trigger is None:
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = state_partitions or max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
+    elif state_partitions:
+        settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return _trigger(writer, trigger).start()
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _role(limited: DataFrame, camera_id: int, x: str) -> DataFrame:
@@ -166,6 +178,7 @@ def run_stream_violations(
     watermark: str = WATERMARK,
     trigger: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamRun:
     """Detect violations from camera messages until the input is drained (or forever with a
     ``trigger`` interval), appending new ones to ``<out_dir>/violations`` by date.
@@ -186,6 +199,7 @@ def run_stream_violations(
             lambda df, bid: _append_new_violations(df, bid, table)
         ),
         trigger,
+        state_partitions,
     )
     quarantine = parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
     q2 = _trigger(
