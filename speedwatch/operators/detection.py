@@ -4,9 +4,9 @@ A plate read at camera A and then at camera B within the bound forms a segment;
 in turn form a journey. Spot readings strictly above their camera's limit and segments whose
 mean of the two spot speeds is strictly above the end camera's limit are violations.
 
-The interval joins are equi-joins on ``(car_plate, bucket)`` where ``bucket`` is the start
-time divided into slots as long as the bound, and each end-side reading is offered to its
-own slot and the slot before. Every pair within the bound meets in exactly one slot, and a
+The interval joins are equi-joins on ``(car_plate, slot)`` where ``slot`` divides the start
+time into slots a few bounds wide, and an end-side reading close to its slot's start is also
+offered to the slot before. Every pair within the bound meets in exactly one slot, and a
 plate with very many readings (a placeholder such as ``NOREAD``) spreads over many tasks
 instead of one, since the residual time test only compares readings in neighbouring slots.
 """
@@ -34,8 +34,7 @@ def readings_with_limit(readings: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
-def _slot(ts: Column, gap_us: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(gap_us)).cast("bigint")
+SLOT_FACTOR = 4
 
 
 def interval_join(
@@ -45,21 +44,28 @@ def interval_join(
     right_ts: str,
     max_gap: str | dt.timedelta,
     key: str = "car_plate",
+    slot_factor: int = SLOT_FACTOR,
 ) -> DataFrame:
     """Pairs with equal non-null ``key`` and ``left_ts < right_ts <= left_ts + max_gap``.
 
-    Every matching pair is returned, not only the nearest. Column names of the two sides
-    must not overlap except for ``key``.
+    Every matching pair is returned, not only the nearest. The equi-join key is ``key`` plus
+    the time slot (``slot_factor`` bounds wide) of the left row; a right row is offered to its
+    own slot and, only when it lies within one bound of its slot's start, to the slot before,
+    so each pair meets exactly once and just ``1 / slot_factor`` of the right rows are
+    shuffled twice. Column names of the two sides must not overlap except for ``key``.
     """
     gap_us = interval_micros(max_gap)
+    width = gap_us * slot_factor
     lhs = left.where(F.col(key).isNotNull() & F.col(left_ts).isNotNull()).withColumn(
-        "_slot", _slot(F.col(left_ts), gap_us)
+        "_slot", F.floor(F.unix_micros(left_ts) / F.lit(width)).cast("bigint")
     )
-    rslot = _slot(F.col(right_ts), gap_us)
+    r_us = F.unix_micros(right_ts)
+    rslot = F.floor(r_us / F.lit(width)).cast("bigint")
+    near_start = (r_us - rslot * F.lit(width)) < F.lit(gap_us)
     rhs = (
         right.where(F.col(key).isNotNull() & F.col(right_ts).isNotNull())
         .withColumnRenamed(key, "_rkey")
-        .withColumn("_rslot", F.explode(F.array(rslot, rslot - 1)))
+        .withColumn("_rslot", F.explode(F.when(near_start, F.array(rslot, rslot - 1)).otherwise(F.array(rslot))))
     )
     cond = (
         (F.col(key) == F.col("_rkey"))
