@@ -186,19 +186,25 @@ def trend_report(flat: DataFrame, buckets: int = 10, points: int = 100, high: fl
     bands = speed_bands(ls, high, low).agg(
         F.map_from_entries(F.collect_list(F.struct("band", "violations"))).alias("bands")
     )
-    spikes = (
-        count_spikes(kept.select("bucket", "violations"))
-        .agg(
-            F.max_by("spike", "bucket").alias("last_bucket_spike"),
-            F.count_if("spike").alias("count_spikes"),
-        )
+    # The retained series hold at most ``buckets`` and ``points`` rows, so plain ordered
+    # windows over them are bounded by those parameters.
+    by_bucket = Window.orderBy("bucket")
+    prev = F.lag("violations").over(by_bucket)
+    spikes = kept.select(
+        "bucket", F.coalesce((F.col("violations") > 2 * prev) & (prev > 0), F.lit(False)).alias("spike")
+    ).agg(
+        F.max_by("spike", "bucket").alias("last_bucket_spike"),
+        F.count_if("spike").alias("count_spikes"),
     )
-    anomalies = (
-        speed_anomalies(ls.select(*pts.columns))
-        .agg(
-            F.count_if(F.col("anomaly") == "spike").alias("speed_spikes"),
-            F.count_if(F.col("anomaly") == "drop").alias("speed_drops"),
-        )
+    by_position = Window.orderBy("position")
+    prev_mean = F.when(
+        F.col("position") > 10, F.avg("measured_speed").over(by_position.rowsBetween(-10, -1))
+    )
+    anomalies = ls.select("measured_speed", prev_mean.alias("previous_mean")).withColumn(
+        "anomaly", _anomaly(1.5, 0.6)
+    ).agg(
+        F.count_if(F.col("anomaly") == "spike").alias("speed_spikes"),
+        F.count_if(F.col("anomaly") == "drop").alias("speed_drops"),
     )
     series = kept.agg(
         F.sort_array(F.collect_list(F.struct("bucket", "violations"))).alias("count_series")
