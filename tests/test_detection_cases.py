@@ -101,7 +101,7 @@ def test_midnight_average_is_dated_by_its_end(frames):
     assert ("instantaneous", 1, dt.date(2024, 1, 31)) in dates
 
 
-def test_travel_speed_catches_the_braking_driver(frames):
+def test_travel_speed_catches_the_braking_vehicle(frames):
     readings, cams = frames
     t = det.segment_travel_speed(readings, cams).where(F.col("car_plate") == "BRAKE")
     assert sorted(round(r.travel_speed, 6) for r in t.collect()) == [180.0, 180.0]

@@ -29,7 +29,8 @@ def test_stream_matches_reference(spark, sf001, name):
     assert_same(getattr(streams, name)(spark, sf001), name, sf001)
 
 
-@pytest.mark.parametrize("name", ["stream_violations", "stream_minute_counts", "stream_speed_monitor"])
+@pytest.mark.parametrize("name", ["stream_violations", "stream_ingest_readings", "stream_daily_documents",
+                                  "stream_minute_counts", "stream_speed_monitor"])
 def test_stream_matches_reference_on_odd_rows(spark, odd, name):
     assert_same(getattr(streams, name)(spark, odd), name, odd)
 
