@@ -65,6 +65,23 @@ def _before(df: DataFrame, day_col: str, first_day, order: list, n: int) -> Data
     return df.where(F.col(day_col) < F.lit(first_day)).orderBy(*order).limit(n)
 
 
+def _newest(df: DataFrame, day_col: str, newest_day, order: list, n: int) -> DataFrame:
+    """The first ``n`` rows in ``order`` (newest first): from the week up to ``newest_day`` when
+    it holds enough rows, else from the whole table."""
+    recent = df.where(F.col(day_col) >= F.date_sub(F.lit(newest_day), CONTEXT_DAYS))
+    top = recent.orderBy(*order).limit(n).checkpoint(eager=True)
+    if top.count() >= n:
+        return top
+    return df.orderBy(*order).limit(n)
+
+
+def _previous_newest_day(spark: SparkSession, path: str, column: str):
+    kept = read_if_present(spark, path)
+    if kept is None:
+        return None
+    return kept.agg(F.max(F.to_date(column))).first()[0]
+
+
 def _refresh_views(spark: SparkSession, fresh: DataFrame, out: str) -> None:
     elements = read_if_present(spark, f"{out}/elements")
     if elements is None:
@@ -73,13 +90,18 @@ def _refresh_views(spark: SparkSession, fresh: DataFrame, out: str) -> None:
     if not days:
         return
     first_day = min(days)
+    bucket_day = max([d for d in (max(days), _previous_newest_day(spark, f"{out}/latest_buckets", "bucket"))
+                      if d is not None])
+    point_day = max([d for d in (max(days), _previous_newest_day(spark, f"{out}/latest_speeds", "timestamp_start"))
+                     if d is not None])
     starts = elements.where(F.col("timestamp_start").isNotNull())
 
     # Minute counts for the touched days, read from those day partitions only.
     counts = trends.violations_per_minute(starts.where(F.col("day").isin(days))).withColumn("day", F.to_date("bucket"))
     overwrite_partitions(counts, f"{out}/minute_counts", "day")
     all_counts = spark.read.parquet(f"{out}/minute_counts")
-    trends.latest_buckets(all_counts.select("bucket", "violations"), RETAINED_BUCKETS).write.mode(
+    newest = _newest(all_counts, "day", bucket_day, [F.col("bucket").desc()], RETAINED_BUCKETS)
+    trends.latest_buckets(newest.select("bucket", "violations"), RETAINED_BUCKETS).checkpoint(eager=True).write.mode(
         "overwrite"
     ).parquet(f"{out}/latest_buckets")
 
@@ -100,7 +122,8 @@ def _refresh_views(spark: SparkSession, fresh: DataFrame, out: str) -> None:
         "day", F.to_date("timestamp_start")
     )
     overwrite_partitions(monitor, f"{out}/speed_monitor", "day")
-    kept = trends.latest_speeds(points.drop("day"), RETAINED_POINTS).checkpoint(eager=True)
+    newest_pts = _newest(points, "day", point_day, desc, RETAINED_POINTS).drop("day")
+    kept = trends.latest_speeds(newest_pts, RETAINED_POINTS).checkpoint(eager=True)
     kept.write.mode("overwrite").parquet(f"{out}/latest_speeds")
     trends.speed_summary(kept).write.mode("overwrite").parquet(f"{out}/speed_summary")
     trends.speed_percentiles(kept).write.mode("overwrite").parquet(f"{out}/speed_percentiles")

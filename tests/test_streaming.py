@@ -148,3 +148,6 @@ def test_feed_monitor_over_many_micro_batches_equals_batch(spark, sf001):
         "bucket", "violations", "previous_violations"
     )
     assert_same(spikes, "stream_count_spikes", sf001)
+    assert_same(spark.read.parquet(run.tables["latest_buckets"]), "latest_buckets", sf001)
+    assert_same(spark.read.parquet(run.tables["latest_speeds"]), "latest_speeds", sf001)
+    assert_same(spark.read.parquet(run.tables["speed_summary"]), "speed_summary", sf001)
