@@ -208,14 +208,31 @@ def run_stream_violations(
         .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine"),
         trigger,
     ).start()
-    run = StreamRun(tables={"violations": table, "quarantine": f"{out_dir}/quarantine"})
+    run = StreamRun(
+        tables={"violations": table, "quarantine": f"{out_dir}/quarantine", "metrics": f"{out_dir}/metrics"}
+    )
     if trigger is None:
         q1.awaitTermination()
         q2.awaitTermination()
-        _collect_progress(run, [q1, q2])
+        _collect_progress(run, [q1])
+        write_metrics(spark, run, run.tables["metrics"])
     return run
 
 
+def write_metrics(spark: SparkSession, run: StreamRun, path: str) -> None:
+    """Append one row describing a drain run: micro-batches, input rows, readings dropped by
+    the watermark, join rows dropped and the peak state size."""
+    import datetime as _dt
+
+    row = [(
+        _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), run.batches, run.input_rows,
+        run.dropped_by_watermark, run.dropped_join_rows, run.peak_state_rows,
+    )]
+    schema = ("finished_at timestamp, batches int, input_rows bigint, dropped_readings bigint, "
+              "dropped_join_rows bigint, peak_state_rows bigint")
+    spark.createDataFrame(row, schema).write.mode("append").parquet(path)
+
+
 def violations_table(spark: SparkSession, table: str) -> DataFrame:
     """The appended flat violations, without the micro-batch folder column."""
     df = read_if_present(spark, table)
