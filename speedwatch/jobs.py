@@ -115,6 +115,7 @@ def upsert(spark: SparkSession, store: str, new_violations: DataFrame) -> DataFr
     Documents of other dates are not read or written. Stored elements are never changed;
     merging the same violations again adds nothing.
     """
+    prepare(spark)
     checkpoint_root(spark)
     new = new_violations.select(*FLAT_VIOLATION_COLUMNS)
     stored = read_if_present(spark, f"{store}/documents")
@@ -136,6 +137,7 @@ def apply_retention(spark: SparkSession, store: str, as_of: dt.date) -> DataFram
     Plain Parquet has no row deletes, so the kept rows are checkpointed and the tables are
     replaced as a whole, which drops the expired date partitions.
     """
+    prepare(spark)
     checkpoint_root(spark)
     flat = stored_violations(spark, store)
     if flat is None:
@@ -158,6 +160,7 @@ def publish_event_messages(spark: SparkSession, tables_dir: str, out: str) -> No
 
 def relay(spark: SparkSession, store: str, cursor: dt.datetime, out: str) -> dt.datetime:
     """Publish documents holding a violation after ``cursor`` as Extended JSON; return the next cursor."""
+    prepare(spark)
     stored = spark.read.parquet(f"{store}/documents")
     selected = docs.change_feed(stored, cursor)
     feed_codec.encode_documents(selected).write.mode("append").json(out)
