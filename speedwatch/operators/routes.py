@@ -42,7 +42,20 @@ def route_journeys(
         "speed_reading_y",
     ).checkpoint()
     has_in = links.select(F.col("dst").alias("src")).distinct()
-    has_out = links.select(F.col("src").alias("last")).distinct()
+    # The next step and the end test are keyed on the path's last reading. Partitioned once
+    # and checkpointed (which keeps the partitioning), each round shuffles only the frontier.
+    has_out = links.select(F.col("src").alias("last")).distinct().repartition("last").checkpoint()
+    step = (
+        links.select(
+            F.col("src").alias("last"),
+            F.col("dst").alias("next"),
+            F.col("camera_id_y").alias("next_camera"),
+            F.col("timestamp_y").alias("next_time"),
+            F.col("speed_reading_y").alias("next_speed"),
+        )
+        .repartition("last")
+        .checkpoint()
+    )
 
     frontier = links.join(has_in, "src", "left_anti").select(
         F.array("src", "dst").alias("event_ids"),
@@ -61,13 +74,6 @@ def route_journeys(
         if frontier.isEmpty():
             break
         done.append(frontier.join(has_out, "last", "left_anti"))
-        step = links.select(
-            F.col("src").alias("last"),
-            F.col("dst").alias("next"),
-            F.col("camera_id_y").alias("next_camera"),
-            F.col("timestamp_y").alias("next_time"),
-            F.col("speed_reading_y").alias("next_speed"),
-        )
         frontier = frontier.join(step, "last", "inner").select(
             F.concat("event_ids", F.array("next")).alias("event_ids"),
             "car_plate",
