@@ -30,3 +30,26 @@ def test_day_scan_prunes_date_partitions(spark, sf001):
 def test_readings_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(detection.camera_segments(spark, sf001))
     assert "ReadSchema: struct<camera_id:int,position:double,speed_limit:int>" in plan
+
+
+def test_stored_lookups_prune_and_push_down(spark, sf001):
+    import datetime as dt
+
+    from speedwatch import jobs
+    from speedwatch.plans import stored
+
+    store = tempfile.mkdtemp(prefix="store-")
+    jobs.load_cameras(spark, sf001, store)
+    jobs.detect(spark, sf001, store)
+    found = stored.find_stored_violations(
+        spark, store, date_from=dt.date(2026, 3, 9), date_to=dt.date(2026, 3, 15), camera_id_start=1
+    )
+    plan = _plan(found)
+    assert "PartitionFilters: [isnotnull(date" in plan and "2026-03-09" in plan
+    assert "PushedFilters: [IsNotNull(camera_id_start), EqualTo(camera_id_start,1)]" in plan
+    assert found.count() > 0
+    assert found.where((F.col("camera_id_start") != 1) | (F.col("date") > F.lit(dt.date(2026, 3, 15)))).count() == 0
+    day = stored.documents_of_day(spark, store, dt.date(2026, 3, 15))
+    assert "PartitionFilters: [isnotnull(date" in _plan(day)
+    report = stored.stored_map_report(spark, store, dt.date(2026, 3, 15))
+    assert report.where("layer = 'marker'").count() == day.agg(F.sum("violation_count")).first()[0]
