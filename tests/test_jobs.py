@@ -77,3 +77,20 @@ def test_encoded_messages_land_in_one_folder_per_camera(spark, sf001):
     written = spark.read.parquet(out)
     assert written.count() == spark.read.parquet(f"{sf001}/camera_event.parquet").count()
     assert written.where(F.col("topic") == "cam-01").count() > 0
+
+
+def test_a_write_error_fails_the_merge(spark, sf001):
+    import os
+
+    import pytest
+
+    store = tempfile.mkdtemp(prefix="store-")
+    jobs.detect(spark, sf001, store)
+    new = spark.read.parquet(f"{store}/violations").drop("source").limit(5)
+    new = new.checkpoint()
+    broken = tempfile.mkdtemp(prefix="broken-")
+    # A plain file where the documents folder should be: every write to it fails.
+    with open(os.path.join(broken, "documents"), "w") as f:
+        f.write("not a folder")
+    with pytest.raises(Exception):
+        jobs.upsert(spark, broken, new)
