@@ -153,3 +153,20 @@ def test_feed_monitor_over_many_micro_batches_equals_batch(spark, sf001):
     assert_same(spark.read.parquet(run.tables["latest_buckets"]), "latest_buckets", sf001)
     assert_same(spark.read.parquet(run.tables["latest_speeds"]), "latest_speeds", sf001)
     assert_same(spark.read.parquet(run.tables["speed_summary"]), "speed_summary", sf001)
+
+
+def test_ingest_resumes_after_a_stop(spark, sf001):
+    folder = _split_messages(spark, sf001, 3)
+    out = tempfile.mkdtemp(prefix="ingest-run-")
+    _publish(folder, 1)
+    first = sd.run_stream_ingest(spark, folder, "event_message-*.parquet", out, max_files_per_trigger=1)
+    _publish(folder, 2)
+    _publish(folder, 3)
+    sd.run_stream_ingest(spark, folder, "event_message-*.parquet", out, max_files_per_trigger=1)
+    got = spark.read.parquet(first.tables["readings"]).select(*sd.INGEST_COLUMNS)
+    assert_same(got, "stream_ingest_readings", sf001)
+    quarantine = spark.read.parquet(first.tables["quarantine"])
+    msgs = spark.read.parquet(f"{sf001}/event_message.parquet")
+    from speedwatch.sources.messages import quarantined_event_messages
+
+    assert quarantine.count() == quarantined_event_messages(msgs).count()
