@@ -170,3 +170,23 @@ def test_ingest_resumes_after_a_stop(spark, sf001):
     from speedwatch.sources.messages import quarantined_event_messages
 
     assert quarantine.count() == quarantined_event_messages(msgs).count()
+
+
+def test_documents_follow_violations_across_runs(spark, sf001):
+    from speedwatch.operators.documents import daily_documents
+
+    folder = _split_messages(spark, sf001, 3)
+    out = tempfile.mkdtemp(prefix="docs-run-")
+    cams = inputs.cameras(spark, sf001)
+    _publish(folder, 1)
+    v = sd.run_stream_violations(spark, folder, "event_message-*.parquet", cams, out, max_files_per_trigger=1)
+    sd.run_stream_documents(spark, v.tables["violations"], out)
+    _publish(folder, 2)
+    _publish(folder, 3)
+    sd.run_stream_violations(spark, folder, "event_message-*.parquet", cams, out, max_files_per_trigger=1)
+    d = sd.run_stream_documents(spark, v.tables["violations"], out)
+    got = spark.read.parquet(d.tables["documents"]).select(
+        "car_plate", "date", "violations", "violation_count", "max_speed"
+    )
+    expected = daily_documents(spark.read.parquet(v.tables["violations"]).select(*VIOLATION_COLUMNS))
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(expected), key=repr)
