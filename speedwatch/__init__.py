@@ -7,4 +7,4 @@ and audit tables. Every job is a DataFrame plan over Parquet tables, and the
 same detection plan runs on Structured Streaming input.
 """
 
-__all__ = ["functions", "sources", "operators", "plans", "streaming"]
+__all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs", "session"]
