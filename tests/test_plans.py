@@ -53,3 +53,19 @@ def test_stored_lookups_prune_and_push_down(spark, sf001):
     assert "PartitionFilters: [isnotnull(date" in _plan(day)
     report = stored.stored_map_report(spark, store, dt.date(2026, 3, 15))
     assert report.where("layer = 'marker'").count() == day.agg(F.sum("violation_count")).first()[0]
+
+
+def test_broadcast_only_below_the_size_bound(spark):
+    from speedwatch.operators.dimension import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        hinted = big.join(bounded_broadcast(small, max_rows=100), "k")
+        plain = big.join(bounded_broadcast(big.select("k"), max_rows=100), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert hinted.count() == 10 and plain.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
