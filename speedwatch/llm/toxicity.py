@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 SIZES = (4, 5)
 # The model is fitted on at most this many labelled documents, drawn by id hash.
-MAX_TRAINING_DOCUMENTS = 4_000
+MAX_TRAINING_DOCUMENTS = 8_000
 DIMENSIONS = 8
 # Toxic words are rare even in toxic texts; the mean is stretched so that weights stay moderate.
 GAIN = 30.0
+# N-grams are learned if they occur in at least and at most these shares of the sample's documents.
+MIN_SHARE, MAX_SHARE = 0.01, 0.5
 BYTES_AT_ONCE = 4 << 20
 MAX_CACHED_WORDS = 500_000
 NOT_LETTERS = re.compile(r"[\W_]+")
@@ -64,13 +66,19 @@ class ToxicityModel:
     bias: float
 
 
-def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12, seed: int = 1) -> ToxicityModel:
-    """Train embeddings and softmax jointly with Adam; without both classes every score is the prior."""
+def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 6, seed: int = 1) -> ToxicityModel:
+    """Train embeddings and softmax jointly with Adam; without both classes every score is the prior.
+
+    N-grams of too few documents stay out, as they would only let the model learn texts by heart.
+    """
     prior = (labels.sum() + 0.5) / (len(labels) + 1)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))))
+    spread = np.bincount(np.concatenate([b[0] for b in bags]), minlength=BUCKETS)
+    common = (spread >= max(2, MIN_SHARE * len(bags))) & (spread <= MAX_SHARE * len(bags))
+    bags = [(index[common[index]], share[common[index]]) for index, share in bags]
     rng = np.random.default_rng(seed)
-    state = [rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.3, (DIMENSIONS, 2)), np.log([1 - prior, prior])]
+    state = [rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)) * common[:, None], rng.normal(0, 0.3, (DIMENSIONS, 2)), np.log([1 - prior, prior])]
     first, second = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state]
     step = 0
     for _ in range(epochs):
