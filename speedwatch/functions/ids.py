@@ -3,7 +3,8 @@
 A violation is identified by its content, so detecting it again (a replayed micro-batch, a
 re-run job, another journey holding the same reading) gives the same id, and any difference
 in content gives another. The text hashed is built from integers (epoch microseconds, speed
-in millionths), so it does not depend on how timestamps or doubles are printed.
+in millionths and what remains of it), so it does not depend on how timestamps or doubles are
+printed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,17 @@ def _part(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(NULL_MARK))
 
 
+def _speed_part(speed: Column) -> Column:
+    """The speed in millionths, then its distance from them in units of 1e-18 if there is one.
+
+    Speeds too large for that, and infinite ones, are named by their text.
+    """
+    millionths = F.round(speed * F.lit(1_000_000.0))
+    rest = F.round((speed - millionths / F.lit(1_000_000.0)) * F.lit(1e18)).try_cast("bigint")
+    text = F.concat_ws("+", millionths.try_cast("bigint").cast("string"), F.when(rest != 0, rest.cast("string")))
+    return F.when(F.abs(speed) < F.lit(9e12), text).otherwise(speed.cast("string"))
+
+
 def violation_id(
     car_plate: Column,
     vtype: Column,
@@ -38,7 +50,7 @@ def violation_id(
         _part(camera_id_end),
         _part(F.unix_micros(timestamp_start)),
         _part(F.unix_micros(timestamp_end)),
-        _part(F.round(measured_speed * F.lit(1_000_000.0)).cast("bigint")),
+        _part(_speed_part(measured_speed)),
         car_plate.cast("string"),
     ]
     return F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, 32)

@@ -186,13 +186,15 @@ def trend_report(flat: DataFrame, buckets: int = 10, points: int = 100, high: fl
     bands = speed_bands(ls, high, low).agg(
         F.map_from_entries(F.collect_list(F.struct("band", "violations"))).alias("bands")
     )
-    # The retained series hold at most ``buckets`` and ``points`` rows, so plain ordered
-    # windows over them are bounded by those parameters.
+    # Alerts look back one bucket or ten points, so they read that many more than are retained.
+    # Both series are bounded by the parameters, and so are plain ordered windows over them.
     by_bucket = Window.orderBy("bucket")
     prev = F.lag("violations").over(by_bucket)
-    spikes = kept.select(
-        "bucket", F.coalesce((F.col("violations") > 2 * prev) & (prev > 0), F.lit(False)).alias("spike")
-    ).agg(
+    spikes = latest_buckets(per_minute, buckets + 1).select(
+        "bucket",
+        F.coalesce((F.col("violations") > 2 * prev) & (prev > 0), F.lit(False)).alias("spike"),
+        F.row_number().over(Window.orderBy(F.desc("bucket"))).alias("age"),
+    ).where(F.col("age") <= buckets).agg(
         F.max_by("spike", "bucket").alias("last_bucket_spike"),
         F.count_if("spike").alias("count_spikes"),
     )
@@ -200,9 +202,10 @@ def trend_report(flat: DataFrame, buckets: int = 10, points: int = 100, high: fl
     prev_mean = F.when(
         F.col("position") > 10, F.avg("measured_speed").over(by_position.rowsBetween(-10, -1))
     )
-    anomalies = ls.select("measured_speed", prev_mean.alias("previous_mean")).withColumn(
-        "anomaly", _anomaly(1.5, 0.6)
-    ).agg(
+    age = F.row_number().over(Window.orderBy(F.desc("position")))
+    anomalies = latest_speeds(pts, points + 10).select(
+        "measured_speed", prev_mean.alias("previous_mean"), age.alias("age")
+    ).where(F.col("age") <= points).withColumn("anomaly", _anomaly(1.5, 0.6)).agg(
         F.count_if(F.col("anomaly") == "spike").alias("speed_spikes"),
         F.count_if(F.col("anomaly") == "drop").alias("speed_drops"),
     )

@@ -14,7 +14,7 @@ from speedwatch.operators.forecast import forecast_violation_counts as _forecast
 from speedwatch.plans import inputs
 from speedwatch.sources import feed as feed_codec
 
-DEFAULT_CURSOR = dt.datetime(2024, 1, 1)
+DEFAULT_CURSOR = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_AS_OF = dt.date(2029, 3, 20)
 
 

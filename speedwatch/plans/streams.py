@@ -8,13 +8,22 @@ session's checkpoint root and returns the resulting table. The same functions in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from speedwatch.operators.detection import VIOLATION_COLUMNS
+from speedwatch.operators.documents import daily_documents
 from speedwatch.plans import inputs
 from speedwatch.session import prepare, run_folder
 from speedwatch.streaming import detection as sd
 from speedwatch.streaming import feed as sf
+from speedwatch.streaming.sinks import read_if_present, read_or_empty
+
+READINGS = (
+    "event_id string, batch_id int, car_plate string, camera_id int, timestamp timestamp, speed_reading double, "
+    "topic string, partition int, offset bigint"
+)
+MONITOR = (
+    "timestamp_start timestamp, violation_id string, car_plate string, measured_speed double, rolling_mean double, "
+    "previous_mean double, anomaly string"
+)
 
 
 def stream_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +31,7 @@ def stream_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     out = run_folder(spark, "stream_violations")
     run = sd.run_stream_violations(spark, tables_dir, "event_message.parquet", inputs.cameras(spark, tables_dir), out)
-    return spark.read.parquet(run.tables["violations"]).select(*VIOLATION_COLUMNS)
+    return sd.violations_table(spark, run.tables["violations"])
 
 
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +39,7 @@ def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     out = run_folder(spark, "stream_ingest_readings")
     run = sd.run_stream_ingest(spark, tables_dir, "event_message.parquet", out)
-    return spark.read.parquet(run.tables["readings"]).select(*sd.INGEST_COLUMNS)
+    return read_or_empty(spark, run.tables["readings"], READINGS)
 
 
 def stream_daily_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,9 +48,10 @@ def stream_daily_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_daily_documents")
     run = sd.run_stream_violations(spark, tables_dir, "event_message.parquet", inputs.cameras(spark, tables_dir), out)
     docs = sd.run_stream_documents(spark, run.tables["violations"], out)
-    return spark.read.parquet(docs.tables["documents"]).select(
-        "car_plate", "date", "violations", "violation_count", "max_speed"
-    )
+    found = read_if_present(spark, docs.tables["documents"])
+    if found is None:
+        found = daily_documents(sd.violations_table(spark, run.tables["violations"]))
+    return found.select("car_plate", "date", "violations", "violation_count", "max_speed")
 
 
 def _feed_run(spark: SparkSession, tables_dir: str, name: str):
@@ -52,19 +62,17 @@ def _feed_run(spark: SparkSession, tables_dir: str, name: str):
 def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute violation counts kept from the change-feed stream."""
     run = _feed_run(spark, tables_dir, "stream_minute_counts")
-    return spark.read.parquet(run.tables["minute_counts"]).select("bucket", "violations")
+    return read_or_empty(spark, run.tables["minute_counts"], "bucket timestamp, violations bigint")
 
 
 def stream_count_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute-count alerts raised from the change-feed stream."""
     run = _feed_run(spark, tables_dir, "stream_count_spikes")
-    spikes = spark.read.parquet(run.tables["count_spikes"])
-    return spikes.where(F.col("spike")).select("bucket", "violations", "previous_violations")
+    columns = "bucket timestamp, violations bigint, previous_violations bigint, spike boolean"
+    return read_or_empty(spark, run.tables["count_spikes"], columns).where("spike").drop("spike")
 
 
 def stream_speed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live speed series from the change-feed stream, with rolling means and alerts."""
     run = _feed_run(spark, tables_dir, "stream_speed_monitor")
-    return spark.read.parquet(run.tables["speed_monitor"]).select(
-        "timestamp_start", "violation_id", "car_plate", "measured_speed", "rolling_mean", "previous_mean", "anomaly"
-    )
+    return read_or_empty(spark, run.tables["speed_monitor"], MONITOR)

@@ -34,7 +34,8 @@ def read_vehicles_csv(spark: SparkSession, path: str) -> DataFrame:
     """Registration lines as text, with ``record_no`` numbering the lines in file order.
 
     The numbering joins a small table of per-split offsets (one row per input split), so no
-    window runs over all lines.
+    window runs over all lines. Several small files can share a task, so positions count from
+    the split's own first line.
     """
     df = _read(spark, path).select(
         "car_plate", "owner_name", "owner_addr", "vehicle_type", "registration_date",
@@ -43,9 +44,10 @@ def read_vehicles_csv(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
     )
     df = df.withColumn("_split_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).checkpoint(eager=True)
-    splits = df.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    splits = df.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_split_pos").alias("_first"))
     w = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_file", "_block", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    before = F.coalesce(F.sum("_n").over(w), F.lit(0))
+    offsets = splits.select("_file", "_block", (before - F.col("_first")).alias("_offset"))
     return df.join(F.broadcast(offsets), ["_file", "_block"]).select(
         "car_plate", "owner_name", "owner_addr", "vehicle_type", "registration_date",
         (F.col("_offset") + F.col("_split_pos") + 1).cast("bigint").alias("record_no"),

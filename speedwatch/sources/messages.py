@@ -74,6 +74,7 @@ def parse_event_messages(messages: DataFrame) -> DataFrame:
         .when(k_event != "STRING", F.lit("event_id of wrong type"))
         .when(k_cam.isNull() | (k_cam == "VOID"), F.lit("missing camera_id"))
         .when(~_is_integer(k_cam), F.lit("camera_id of wrong type"))
+        .when(F.try_variant_get(v, "$.camera_id", "int").isNull(), F.lit("camera_id out of range"))
         .when(k_ts.isNull() | (k_ts == "VOID"), F.lit("missing timestamp"))
         .when(ts.isNull(), F.lit("unparsable timestamp"))
     )

@@ -17,7 +17,7 @@ def parsed_registrations(vehicle: DataFrame) -> DataFrame:
 
 
 def _blank_to_null(name: str):
-    trimmed = F.trim(F.col(name))
+    trimmed = F.regexp_replace(F.col(name), r"(?U)^\s+|\s+$", "")
     return F.when(trimmed != "", trimmed)
 
 

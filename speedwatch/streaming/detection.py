@@ -325,12 +325,7 @@ def _documents_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     rows = new
     if stored is not None:
         dates = touched_values(new, "date")
-        touched = new.select("car_plate", "date").distinct()
-        old = (
-            stored.where(in_values("date", dates))
-            .join(touched, ["car_plate", "date"], "left_semi")
-            .select("car_plate", "date", F.inline("violations"))
-        )
+        old = stored.where(in_values("date", dates)).select("car_plate", "date", F.inline("violations"))
         rows = new.unionByName(old.select(*VIOLATION_COLUMNS))
     docs = daily_documents(rows.distinct()).checkpoint(eager=True)
     overwrite_partitions(docs, table, "date")
@@ -344,8 +339,8 @@ def run_stream_documents(
 ) -> StreamRun:
     """Keep daily documents current from the appended violation table, read as a stream.
 
-    Each micro-batch regroups the plate-days it touches (stored elements plus new ones) and
-    rewrites only the dates it touches; a replay regroups to the same documents.
+    Each micro-batch regroups every document of the dates it touches (stored elements plus new
+    ones) and rewrites only those dates; a replay regroups to the same documents.
     """
     from pyspark.sql import types as T
 

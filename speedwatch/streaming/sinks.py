@@ -18,11 +18,20 @@ def stream_source(spark: SparkSession, folder: str, file_glob: str, schema, max_
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None before its first write."""
+    """The table at ``path``, or None while it holds no file. Other read errors propagate."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` from the table at ``path``; no rows while it holds no file."""
+    found = read_if_present(spark, path)
+    empty = spark.createDataFrame([], schema)
+    return empty if found is None else found.select(*empty.columns)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
