@@ -30,7 +30,7 @@ DIMENSIONS = 8
 # Toxic words are rare even in toxic texts; the mean is stretched so that weights stay moderate.
 GAIN = 30.0
 # N-grams are learned if they occur in at least and at most these shares of the sample's documents.
-MIN_SHARE, MAX_SHARE = 0.01, 0.5
+MIN_SHARE, MAX_SHARE = 0.003, 0.5
 BYTES_AT_ONCE = 4 << 20
 MAX_CACHED_WORDS = 500_000
 NOT_LETTERS = re.compile(r"[\W_]+")
