@@ -76,9 +76,10 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))))
     spread = np.bincount(np.concatenate([b[0] for b in bags]), minlength=BUCKETS)
     common = (spread >= max(2, MIN_SHARE * len(bags))) & (spread <= MAX_SHARE * len(bags))
-    bags = [(index[common[index]], share[common[index]]) for index, share in bags]
+    place, size = np.cumsum(common) - 1, int(common.sum())
+    bags = [(place[index[common[index]]], share[common[index]]) for index, share in bags]
     rng = np.random.default_rng(seed)
-    state = [rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)) * common[:, None], rng.normal(0, 0.3, (DIMENSIONS, 2)), np.log([1 - prior, prior])]
+    state = [rng.normal(0, 0.1, (size, DIMENSIONS)), rng.normal(0, 0.3, (DIMENSIONS, 2)), np.log([1 - prior, prior])]
     first, second = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state]
     step = 0
     for _ in range(epochs):
@@ -96,14 +97,16 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
             error = chance / chance.sum(1, keepdims=True)
             error[np.arange(len(part)), labels[part]] -= 1
             error /= len(part)
-            slopes = [sums((error @ weight.T)[owner] * share, index, BUCKETS), hidden.T @ error, error.sum(0)]
+            slopes = [sums((error @ weight.T)[owner] * share, index, size), hidden.T @ error, error.sum(0)]
             step += 1
             for p, g, m, v in zip(state, slopes, first, second, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 p -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
     embed, weight, bias = state
-    return ToxicityModel((embed @ (weight[:, 1] - weight[:, 0]) * GAIN).astype(np.float32), float(bias[1] - bias[0]))
+    push = np.zeros(BUCKETS, np.float32)
+    push[common] = embed @ (weight[:, 1] - weight[:, 0]) * GAIN
+    return ToxicityModel(push, float(bias[1] - bias[0]))
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> ToxicityModel:
