@@ -74,9 +74,11 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
     prior = (labels.sum() + 0.5) / (len(labels) + 1)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))))
-    spread = np.bincount(np.concatenate([b[0] for b in bags]), minlength=BUCKETS)
+    spread = np.zeros(BUCKETS, np.int64)
+    for index, _ in bags:
+        spread[index] += 1
     common = (spread >= max(2, MIN_SHARE * len(bags))) & (spread <= MAX_SHARE * len(bags))
-    place, size = np.cumsum(common) - 1, int(common.sum())
+    place, size = (np.cumsum(common) - 1).clip(0).astype(np.uint16), int(common.sum())
     bags = [(place[index[common[index]]], share[common[index]]) for index, share in bags]
     rng = np.random.default_rng(seed)
     state = [rng.normal(0, 0.1, (size, DIMENSIONS)), rng.normal(0, 0.3, (DIMENSIONS, 2)), np.log([1 - prior, prior])]
@@ -123,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENT
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
                 index, share = _bag(text.as_py() or "")
-                row = {"label": label, "index": np.array(index, "<i4").tobytes(), "share": np.array(share, "<f4").tobytes()}
+                row = {"label": label, "index": np.array(index, "<u2").tobytes(), "share": np.array(share, "<f4").tobytes()}
                 yield pa.RecordBatch.from_pylist([row], kinds)
 
     rows = (
@@ -131,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENT
         .mapInArrow(run, "label int, index binary, share binary").collect()
     )
     rows.sort(key=lambda r: (r["index"], r["label"]))
-    return fit([(np.frombuffer(r["index"], "<i4"), np.frombuffer(r.share, "<f4")) for r in rows], np.array([r.label for r in rows], np.int64))
+    return fit([(np.frombuffer(r["index"], "<u2"), np.frombuffer(r.share, "<f4")) for r in rows], np.array([r.label for r in rows], np.int64))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
