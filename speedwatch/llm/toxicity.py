@@ -114,26 +114,36 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
 def train(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit on at most ``limit`` of the rows of ``labels`` (``doc_id``, ``toxic``), drawn by id hash.
 
-    The sample's bags are the only data on the driver: at most ``limit`` times ``BUCKETS`` pairs.
-    Rows without a label or id are not used, nor are labels other than 0 and 1.
+    One task holds the sample's bags, at most ``limit`` times ``BUCKETS`` pairs, and trains on them;
+    only the finished model reaches the driver. Rows without a label or id are not used, nor are
+    labels other than 0 and 1.
     """
     usable = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     kinds = pa.schema({"label": pa.int32(), "index": pa.binary(), "share": pa.binary()})
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
                 index, share = _bag(text.as_py() or "")
                 row = {"label": label, "index": np.array(index, "<u2").tobytes(), "share": np.array(share, "<f4").tobytes()}
                 yield pa.RecordBatch.from_pylist([row], kinds)
 
-    rows = (
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("index", "label", "share")), strict=True)]
+        rows.sort()
+        bags = [(np.frombuffer(index, "<u2"), np.frombuffer(share, "<f4")) for index, _, share in rows]
+        model = fit(bags, np.array([label for _, label, _ in rows], np.int64))
+        yield pa.RecordBatch.from_pylist([{"push": model.push.astype("<f4").tobytes(), "bias": model.bias}])
+
+    counted = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int"))
-        .mapInArrow(run, "label int, index binary, share binary").collect()
+        .mapInArrow(count, "label int, index binary, share binary")
     )
-    rows.sort(key=lambda r: (r["index"], r["label"]))
-    return fit([(np.frombuffer(r["index"], "<u2"), np.frombuffer(r.share, "<f4")) for r in rows], np.array([r.label for r in rows], np.int64))
+    learned = counted.repartition(1).mapInArrow(learn, "push binary, bias double").first()
+    if learned is None:
+        return fit([], np.zeros(0, np.int64))
+    return ToxicityModel(np.frombuffer(learned.push, "<f4"), learned.bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -174,3 +174,15 @@ def test_odd_rows_and_empty_tables(odd, spark):
         assert result.count() == 0
     assert mixing.mixed_documents(odd, F.lit("x"), {}).columns == odd.columns
     assert quality.keep_good_documents(odd, spark.createDataFrame([(1, 1)], "doc_id long, quality int")).count() == 6
+
+
+def test_toxicity_is_trained_and_scored_by_spark(spark):
+    texts = [prose(k) + (" blorgish" * 3 if k % 3 == 0 else "") for k in range(800)]
+    docs = spark.createDataFrame([*enumerate(texts), (900, None), (901, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(700)] + [(None, 1), (750, None)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert len(scores) == 802 and all(0 <= s <= 1 for s in scores.values())
+    right = [(scores[k] >= 0.5) == (k % 3 == 0) for k in range(700, 800)]
+    assert sum(right) >= 90
+    unlabelled = toxicity.train(docs, labels.limit(0))
+    assert {r.score for r in toxicity.score(docs, unlabelled).collect()} == {0.5}
