@@ -11,7 +11,6 @@ scores each distinct word of a block once and averages by document.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,29 +32,46 @@ GAIN = 30.0
 MIN_SHARE, MAX_SHARE = 0.003, 0.5
 BYTES_AT_ONCE = 4 << 20
 MAX_CACHED_WORDS = 500_000
-NOT_LETTERS = re.compile(r"[\W_]+")
+WORDS_AT_ONCE = 20_000
+# Everything but letters, digits and the line breaks that part words from each other.
+NOT_LETTERS = re.compile(r"[^\w\n]+|_+")
+# An n-gram's hash is a polynomial in this odd number, modulo 2 ** 64.
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of a word's character n-grams and of the whole word; none for bare punctuation."""
-    word = NOT_LETTERS.sub("", word.lower())
-    if not word:
-        return []
-    word = f"<{word}>"
-    parts = [word, *(word[i : i + n] for n in SIZES if n < len(word) for i in range(len(word) - n + 1))]
-    return [zlib.crc32(p.encode()) % BUCKETS for p in parts]
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words' character n-grams and of the whole words, and each one's place in ``words``.
 
-
-def _bag(text: str) -> tuple[list[int], list[float]]:
+    Words hold no white space. Bare punctuation has no n-grams.
+    """
+    plain = NOT_LETTERS.sub("", "\n".join(words).lower()).split("\n")
+    place = np.array([i for i, w in enumerate(plain) if w], np.int64)
+    length = np.array([len(w) + 2 for w in plain if w], np.int64)
+    codes = np.frombuffer("".join(f"<{w}>" for w in plain if w).encode("utf-32-le"), "<u4").astype(np.uint64)
+    if not len(codes):
+        return place, place
+    start = np.cumsum(length) - length
+    owner, size = np.repeat(place, length), np.repeat(length, length)
+    left = np.repeat(start + length, length) - np.arange(len(codes))
+    powers = np.cumprod(np.full(max(*SIZES, length.max()), BASE))
+    hashes, owners = [np.add.reduceat(codes * powers[left - 1], start)], [place]
+    for n in SIZES:
+        at = np.flatnonzero((left >= n) & (size > n))
+        hashes.append(sum(codes[at + k] * powers[n - 1 - k] for k in range(n)))
+        owners.append(owner[at])
+    buckets = np.concatenate(hashes) >> np.uint64(65 - BUCKETS.bit_length())
+    return buckets.astype(np.int64), np.concatenate(owners)
+
+
+def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A text's n-gram buckets and their shares in its mean."""
-    bag: Counter[int] = Counter()
     words = Counter(text.split())
-    for word, count in words.items():
-        parts = subwords(word)
-        for part in parts:
-            bag[part] += count / len(parts)
-    total = max(1, sum(words.values()))
-    return list(bag), [v / total for v in bag.values()]
+    count = np.fromiter(words.values(), np.float64, len(words))
+    bucket, owner = subwords(list(words))
+    parts = np.bincount(owner, minlength=len(words))
+    share = np.bincount(bucket, (count / np.maximum(1, parts))[owner] if len(owner) else None, BUCKETS) / max(1, count.sum())
+    index = np.flatnonzero(share)
+    return index, share[index]
 
 
 @dataclass(frozen=True)
@@ -157,9 +173,12 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         push, bias = shared.value.push, shared.value.bias
         known: dict[str, float] = {}
 
-        def of_word(word: str) -> float:
-            parts = subwords(word)
-            return float(push[parts].mean()) if parts else 0.0
+        def learn(words: list[str]) -> None:
+            for at in range(0, len(words), WORDS_AT_ONCE):
+                part = words[at : at + WORDS_AT_ONCE]
+                bucket, owner = subwords(part)
+                total, parts = np.bincount(owner, push[bucket], len(part)), np.bincount(owner, minlength=len(part))
+                known.update(zip(part, (total / np.maximum(1, parts)).tolist(), strict=True))
 
         for batch in batches:
             size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
@@ -172,7 +191,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 names = words.dictionary.to_pylist()
                 if len(known) + len(names) > MAX_CACHED_WORDS:
                     known.clear()
-                values = np.array([known[w] if w in known else known.setdefault(w, of_word(w)) for w in names], np.float64)
+                learn([w for w in names if w not in known])
+                values = np.array([known[w] for w in names], np.float64)
                 count = pc.list_value_length(split).to_numpy(zero_copy_only=False)
                 owner = np.repeat(np.arange(len(count)), count)
                 total = np.bincount(owner, values[np.asarray(words.indices)], len(count))
