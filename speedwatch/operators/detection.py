@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedwatch.functions.ids import violation_id
@@ -35,6 +35,8 @@ def readings_with_limit(readings: DataFrame, cameras: DataFrame) -> DataFrame:
 
 
 SLOT_FACTOR = 4
+# Wider, since a slot of journey steps also holds two bounds of readings on either side.
+STEP_SLOT_FACTOR = 16
 
 
 def interval_join(
@@ -220,6 +222,48 @@ def distinct_violations(violations: DataFrame) -> DataFrame:
     return violations.select(*VIOLATION_COLUMNS).distinct()
 
 
+def journey_steps(
+    limited: DataFrame, cam_a: int, cam_b: int, cam_c: int, max_gap: str | dt.timedelta = DEFAULT_MAX_GAP
+) -> DataFrame:
+    """Readings at the three cameras as steps 0, 1 and 2 of a journey, and what surrounds each.
+
+    ``led_to`` says that the steps before this one exist, each within the bound of the next;
+    ``goes_on`` says the same of the steps after it. A reading is part of a journey if both hold.
+    Running extremes over a plate's time slot answer this without building pairs; slots also
+    get copies of the readings up to two bounds outside them.
+    """
+    gap = interval_micros(max_gap)
+    width = gap * STEP_SLOT_FACTOR
+    us = F.unix_micros("timestamp")
+    slot = F.floor(us / F.lit(width)).cast("bigint")
+    into = us - slot * F.lit(width)
+    steps = F.array(*(F.when(F.col("camera_id") == cam, F.lit(k)) for k, cam in enumerate((cam_a, cam_b, cam_c))))
+    slots = F.array(slot, F.when(into < 2 * gap, slot - 1), F.when(into >= width - 2 * gap, slot + 1))
+    placed = (
+        limited.where(F.col("car_plate").isNotNull() & F.col("timestamp").isNotNull() & F.col("camera_id").isin(cam_a, cam_b, cam_c))
+        .select("*", us.alias("_us"), slot.alias("_own"), F.explode(F.array_compact(steps)).alias("step"))
+        .withColumn("_slot", F.explode(F.array_compact(slots)))
+    )
+    # At equal times the later step comes first, so that only strictly earlier readings lead to it.
+    by = Window.partitionBy("car_plate", "_slot")
+    earlier = by.orderBy("_us", F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    later = by.orderBy(F.desc("_us"), "step").rowsBetween(Window.unboundedPreceding, -1)
+    step, at = F.col("step"), F.col("_us")
+    from_a = at - F.max(F.when(step == 0, at)).over(earlier) <= gap
+    from_b = at - F.max(F.when((step == 1) & F.col("_from_a"), at)).over(earlier) <= gap
+    to_c = F.min(F.when(step == 2, at)).over(later) - at <= gap
+    to_b = F.min(F.when((step == 1) & F.col("_to_c"), at)).over(later) - at <= gap
+    either = lambda outer, middle, last: F.when(step == outer, True).when(step == 1, F.col(middle)).otherwise(F.col(last))
+    return (
+        placed.withColumn("_from_a", from_a).withColumn("_from_b", from_b)
+        .withColumn("_to_c", to_c).withColumn("_to_b", to_b)
+        .where("_slot = _own")
+        .withColumn("led_to", F.coalesce(either(0, "_from_a", "_from_b"), F.lit(False)))
+        .withColumn("goes_on", F.coalesce(either(2, "_to_c", "_to_b"), F.lit(False)))
+        .drop("_us", "_own", "_slot", "_from_a", "_from_b", "_to_c", "_to_b")
+    )
+
+
 def detect_violations(
     readings: DataFrame,
     cameras: DataFrame,
@@ -228,9 +272,37 @@ def detect_violations(
     cam_c: int = 3,
     max_gap: str | dt.timedelta = DEFAULT_MAX_GAP,
 ) -> DataFrame:
-    """Every distinct spot and average violation over all complete A, B, C journeys."""
-    rows = journeys(readings, cameras, cam_a, cam_b, cam_c, max_gap, keep_limits=True)
-    return distinct_violations(journey_violations(rows))
+    """Every distinct spot and average violation over all complete A, B, C journeys.
+
+    The journeys themselves are never listed: spot violations are the speeding readings that are
+    part of one, and average violations come from the A, B and B, C pairs that one contains.
+    """
+    steps = journey_steps(readings_with_limit(readings, cameras), cam_a, cam_b, cam_c, max_gap)
+    spot = steps.where("led_to and goes_on and speed_flag_instant").select(
+        "car_plate",
+        F.lit("instantaneous").alias("type"),
+        F.col("camera_id").alias("camera_id_start"),
+        F.lit(None).cast("int").alias("camera_id_end"),
+        F.col("timestamp").alias("timestamp_start"),
+        F.lit(None).cast("timestamp").alias("timestamp_end"),
+        F.col("speed_reading").alias("measured_speed"),
+        "speed_limit",
+    )
+    leg = lambda first: F.struct("car_plate", (F.col("step") - first).alias("leg")).alias("leg")
+    start = steps.where("step < 2 and led_to").select(
+        leg(0), F.col("camera_id").alias("camera_id_start"), F.col("timestamp").alias("timestamp_start"), F.col("speed_reading").alias("speed_start")
+    )
+    end = steps.where("step > 0 and goes_on").select(
+        leg(1), F.col("camera_id").alias("camera_id_end"), F.col("timestamp").alias("timestamp_end"), F.col("speed_reading").alias("speed_end"), "speed_limit"
+    )
+    average = (
+        interval_join(start, end, "timestamp_start", "timestamp_end", max_gap, key="leg")
+        .withColumn("measured_speed", _mean("speed_start", "speed_end"))
+        .where(over_limit("measured_speed", "speed_limit"))
+        .select("leg.car_plate", F.lit("average").alias("type"), *spot.columns[2:])
+    )
+    found = spot.unionByName(average).distinct()
+    return with_violation_id_and_date(found).select(*VIOLATION_COLUMNS)
 
 
 def compliant_journeys(journey_rows: DataFrame) -> DataFrame:
@@ -253,8 +325,6 @@ def camera_segments(cameras: DataFrame) -> DataFrame:
 
     The dimension is small; its window runs in one task by design.
     """
-    from pyspark.sql import Window
-
     w = Window.orderBy("position", "camera_id")
     nxt = cameras.select(
         F.col("camera_id").cast("int").alias("camera_id_start"),

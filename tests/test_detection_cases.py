@@ -1,6 +1,7 @@
 """Hand-built readings pinning the detection rules: bounds, ties, fan-out, midnight, bad speeds."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,33 @@ def test_ids_are_stable_and_distinct(frames):
     b = det.detect_violations(readings.repartition(3), cams).select("violation_id").collect()
     assert sorted(a) == sorted(b)
     assert len({r[0] for r in a}) == len(a)
+
+
+def _listed(violations):
+    return sorted(map(repr, violations.select(*det.VIOLATION_COLUMNS).collect()))
+
+
+def test_violations_equal_those_of_the_listed_journeys(spark, frames):
+    readings, cams = frames
+    rng = random.Random(5)
+    # Made-up dense traffic over several time slots, with equal times on purpose.
+    crowd = [(f"c{k}", 1, f"P{k % 3}", rng.choice([1, 2, 2, 3]), DAY + dt.timedelta(seconds=30 * rng.randrange(1500)),
+              float(rng.randrange(80, 130))) for k in range(900)]
+    dense = spark.createDataFrame(crowd, "event_id string, batch_id int, car_plate string, camera_id int, "
+                                         "timestamp timestamp, speed_reading double")
+    for rows, cam_c in ((readings, 3), (dense, 3), (dense, 1)):
+        every = det.journeys(rows, cams, cam_c=cam_c, keep_limits=True)
+        expected = _listed(det.distinct_violations(det.journey_violations(every)))
+        assert expected and _listed(det.detect_violations(rows, cams, cam_c=cam_c)) == expected
+
+
+def test_a_busy_plate_does_not_multiply_into_journeys(spark, frames):
+    # 400 readings at each camera within the bound: 64 million journeys, 1,200 speeding readings.
+    busy = spark.range(1200).select(
+        F.col("id").cast("string").alias("event_id"), F.lit("BUSY").alias("car_plate"),
+        (F.floor(F.col("id") / 400) + 1).cast("int").alias("camera_id"),
+        F.timestamp_micros(F.lit(1_700_000_000_000_000) + F.col("id") * 200_000).alias("timestamp"),
+        F.lit(150.0).alias("speed_reading"),
+    )
+    found = det.detect_violations(busy, frames[1]).groupBy("type").count().collect()
+    assert {r["type"]: r["count"] for r in found} == {"instantaneous": 1200, "average": 2 * 400 * 400}
