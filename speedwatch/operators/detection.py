@@ -418,6 +418,12 @@ def detect_violations_by_rule(
     return distinct_violations(with_violation_id_and_date(spot.unionByName(seg)))
 
 
+def _travel_speed() -> Column:
+    """Distance over travel time of an adjacent pair, in km/h."""
+    micros = F.unix_micros("timestamp_y") - F.unix_micros("timestamp_x")
+    return F.abs(F.col("distance_km")) * F.lit(3_600_000_000.0) / micros.cast("double")
+
+
 def segment_travel_speed(
     readings: DataFrame,
     cameras: DataFrame,
@@ -425,8 +431,7 @@ def segment_travel_speed(
 ) -> DataFrame:
     """True average speed over each adjacent segment: distance over travel time, in km/h."""
     pairs = adjacent_pairs(readings, cameras, max_gap)
-    micros = F.unix_micros("timestamp_y") - F.unix_micros("timestamp_x")
-    speed = F.abs(F.col("distance_km")) * F.lit(3_600_000_000.0) / micros.cast("double")
+    speed = _travel_speed()
     return pairs.select(
         F.col("event_id_x").alias("event_id_start"),
         F.col("event_id_y").alias("event_id_end"),
@@ -439,3 +444,42 @@ def segment_travel_speed(
         F.col("speed_limit_y").alias("speed_limit"),
         over_limit(speed, "speed_limit_y").alias("over_limit"),
     )
+
+
+def segment_travel_violations(
+    readings: DataFrame,
+    cameras: DataFrame,
+    max_gap: str | dt.timedelta = DEFAULT_MAX_GAP,
+) -> DataFrame:
+    """Adjacent segments driven faster than the limit by distance over travel time, each once."""
+    over = segment_travel_speed(readings, cameras, max_gap).where("over_limit")
+    found = over.withColumn("type", F.lit("average")).withColumnRenamed("travel_speed", "measured_speed")
+    return distinct_violations(with_violation_id_and_date(found))
+
+
+def speed_rule_comparison(
+    readings: DataFrame,
+    cameras: DataFrame,
+    max_gap: str | dt.timedelta = DEFAULT_MAX_GAP,
+) -> DataFrame:
+    """Passages per day and segment, and how many each speed rule catches.
+
+    ``only_travel`` counts drivers who brake at the cameras: neither a spot speed nor the mean of both
+    is over the limit, but the travel time is too short.
+    """
+    limits = bounded_broadcast(cameras.select(F.col("camera_id").cast("int").alias("camera_id_x"), F.col("speed_limit").alias("speed_limit_x")))
+    caught = adjacent_pairs(readings, cameras, max_gap).join(limits, "camera_id_x", "left").select(
+        F.to_date("timestamp_y").alias("date"),
+        F.col("camera_id_x").alias("camera_id_start"),
+        F.col("camera_id_y").alias("camera_id_end"),
+        (over_limit("speed_reading_x", "speed_limit_x") | over_limit("speed_reading_y", "speed_limit_y")).alias("spot"),
+        over_limit(_mean("speed_reading_x", "speed_reading_y"), "speed_limit_y").alias("mean"),
+        over_limit(_travel_speed(), "speed_limit_y").alias("travel"),
+    )
+    return caught.groupBy("date", "camera_id_start", "camera_id_end").agg(
+        F.count(F.lit(1)).alias("passages"),
+        F.count_if("spot").alias("by_spot"),
+        F.count_if("mean").alias("by_mean"),
+        F.count_if("travel").alias("by_travel"),
+        F.count_if(F.expr("travel and not spot and not mean")).alias("only_travel"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedwatch.functions.schemas import VIOLATION_FIELDS, violation_struct
+from speedwatch.operators.dimension import bounded_broadcast
 from speedwatch.operators.series import with_series_index
 from speedwatch.sources.feed import decode_documents, decode_violation_feed
 
@@ -248,6 +249,10 @@ def top_speeds_per_day(violations: DataFrame, k: int = 10, salt_buckets: int = 6
     )
 
 
+def _priority(violations: Column, threshold: int) -> Column:
+    return F.when(violations > threshold, F.lit("high")).otherwise(F.lit("normal"))
+
+
 def repeat_offenders(violations: DataFrame, threshold: int = 5) -> DataFrame:
     """Violations per plate, with 'high' priority for more than ``threshold``."""
     agg = (
@@ -260,8 +265,28 @@ def repeat_offenders(violations: DataFrame, threshold: int = 5) -> DataFrame:
             F.max("measured_speed").alias("max_speed"),
         )
     )
-    return agg.withColumn(
-        "priority", F.when(F.col("violations") > threshold, F.lit("high")).otherwise(F.lit("normal"))
+    return agg.withColumn("priority", _priority(F.col("violations"), threshold))
+
+
+def repeat_offender_segments(violations: DataFrame, cameras: DataFrame, threshold: int = 5) -> DataFrame:
+    """Average-speed violations per plate and directed pair of known cameras, ranked within the plate.
+
+    The priority counts all of the plate's violations. Rows are counted per pair before anything is
+    gathered by plate, so a plate has at most one row per type and pair there.
+    """
+    counts = (
+        violations.where(F.col("car_plate").isNotNull())
+        .groupBy("car_plate", "type", "camera_id_start", "camera_id_end")
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .withColumn("priority", _priority(F.sum("violations").over(Window.partitionBy("car_plate")), threshold))
+        .where(F.col("type") == "average")
+    )
+    for end in ("camera_id_start", "camera_id_end"):
+        counts = counts.join(bounded_broadcast(cameras.select(F.col("camera_id").alias(end))), end, "left_semi")
+    most_first = Window.partitionBy("car_plate").orderBy(F.desc("violations"))
+    return counts.select(
+        "car_plate", "camera_id_start", "camera_id_end", "violations",
+        F.rank().over(most_first).cast("int").alias("rank"), "priority",
     )
 
 

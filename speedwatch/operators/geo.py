@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedwatch.operators.dimension import bounded_broadcast
@@ -162,3 +162,34 @@ def threshold_hotspots(attributed: DataFrame, threshold: int = 2) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("violations"))
         .where(F.col("violations") > threshold)
     )
+
+
+def emerging_hotspots(flat: DataFrame, cameras: DataFrame, min_hours: int = 3) -> DataFrame:
+    """Runs of at least ``min_hours`` successive hours in which a camera's violations keep growing.
+
+    An hour without violations, or with no more than the hour before, ends a run. Violations are counted
+    per camera and hour first, so a camera's series is bounded by the calendar.
+    """
+    hours = (
+        attributed_violations(flat, cameras)
+        .where(F.col("time").isNotNull())
+        .groupBy("camera_id", F.date_trunc("hour", "time").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("violations"))
+    )
+    series = Window.partitionBy("camera_id").orderBy("hour")
+    follows = F.unix_seconds("hour") - F.unix_seconds(F.lag("hour").over(series)) == 3600
+    grows = F.coalesce(follows & (F.col("violations") > F.lag("violations").over(series)), F.lit(False))
+    return (
+        hours.withColumn("starts", (~grows).cast("int"))
+        .withColumn("run", F.sum("starts").over(series))
+        .groupBy("camera_id", "run")
+        .agg(
+            F.min("hour").alias("hour_first"),
+            F.max("hour").alias("hour_last"),
+            F.count(F.lit(1)).cast("int").alias("hours"),
+            F.min("violations").alias("violations_first"),
+            F.max("violations").alias("violations_last"),
+        )
+        .where(F.col("hours") >= min_hours)
+        .drop("run")
+    )

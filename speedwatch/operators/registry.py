@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speedwatch.operators.series import prefix_scan
+from speedwatch.operators.series import greatest_before
 from speedwatch.sources.registry import parsed_history, parsed_registrations
 
+# How much of one plate's lines, or of its time, one task scans at once.
+BLOCK_LINES = 1_000_000
+HOUR_MICROS = 3_600_000_000
+
 
 def latest_vehicles(vehicle: DataFrame) -> DataFrame:
     """One row per plate with its newest valid registration; the smallest record_no wins ties.
@@ -39,22 +43,49 @@ def invalid_registrations(vehicle: DataFrame) -> DataFrame:
 def registration_changes(vehicle: DataFrame) -> DataFrame:
     """Classify each valid line, in record_no order, as insert, update or ignored.
 
-    An update is strictly newer than every earlier line of the plate. The running maximum
-    per plate comes from a range-partitioned scan, so one plate with most of the lines is
-    spread over many tasks.
+    An update is strictly newer than every earlier line of the plate.
     """
     valid = parsed_registrations(vehicle).where("valid").select("record_no", "car_plate", "registration_ts")
-    scanned = prefix_scan(valid, ["car_plate", "record_no"], "registration_ts", "_before", key="car_plate")
+    lines = greatest_before(valid, "record_no", "registration_ts", BLOCK_LINES, key="car_plate")
     change = (
-        F.when(F.col("_first_of_key"), F.lit("insert"))
-        .when(F.col("_before").isNull() | (F.col("registration_ts") > F.col("_before")), F.lit("update"))
+        F.when(F.col("before").isNull(), F.lit("insert"))
+        .when(F.col("registration_ts") > F.col("before"), F.lit("update"))
         .otherwise(F.lit("ignored"))
     )
-    return scanned.select(
+    return lines.select(
         "record_no", "car_plate", F.col("registration_ts").alias("registration_date"), change.alias("change")
     )
 
 
+def violation_notices(violations: DataFrame, vehicle: DataFrame) -> DataFrame:
+    """One notice per plate, day and holder, for whoever was registered when the violation happened.
+
+    The holder is the newest valid registration not after the violation's start; the smallest
+    record_no wins ties. Violations before any registration give a notice without a holder.
+    """
+    lines = parsed_registrations(vehicle).where("valid")
+    holder = F.struct(
+        "registration_ts", (-F.col("record_no")).alias("precedence"), "record_no", "owner_name", "owner_addr"
+    )
+    registered = lines.select("car_plate", F.unix_micros("registration_ts").alias("at"), holder.alias("holder"))
+    # One microsecond later, so that a registration at the very start of a violation comes before it.
+    flagged = violations.where(F.col("car_plate").isNotNull()).withColumn("at", F.unix_micros("timestamp_start") + 1)
+    points = registered.unionByName(flagged.select("car_plate", "at"), allowMissingColumns=True)
+    holders = greatest_before(points, "at", "holder", HOUR_MICROS, key="car_plate").select("car_plate", "at", "before")
+    return (
+        flagged.join(holders, ["car_plate", "at"], "left")
+        .groupBy(
+            "car_plate", "date", "before.record_no", "before.owner_name", "before.owner_addr",
+            F.col("before.registration_ts").alias("registration_date"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("violations"),
+            F.min("timestamp_start").alias("first_start"),
+            F.max("measured_speed").alias("max_speed"),
+        )
+    )
+
+
 def load_audit(vehicle: DataFrame) -> DataFrame:
     """Counts of one load: rows read and invalid, plates added, updates applied, rows ignored.
 

@@ -7,17 +7,16 @@ partition contents), and combine a small table with one row per partition:
 * ``with_series_index`` numbers the rows 0, 1, 2, ... in order.
 * ``over_lookback`` evaluates window expressions that look at most ``lookback`` rows back,
   on blocks of consecutive rows each extended with a copy of the previous block's tail.
-* ``prefix_scan`` carries a running maximum across partition boundaries, per key or global.
+
+``greatest_before`` is a running maximum over positions that are numbers already; it needs neither.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from speedwatch.session import checkpoint_root
 
@@ -83,159 +82,36 @@ def over_lookback(
     )
 
 
-def _scan_helpers():
-    """The scan's helpers, made as closures so that they travel to the workers by value."""
-
-    def _merge_max(a, b):
-        """Greater of two optional values; None and NaT count as missing."""
-        if a is None or pd.isna(a):
-            return None if b is None or pd.isna(b) else b
-        if b is None or pd.isna(b):
-            return a
-        return a if a >= b else b
-
-    def _scan_batch(pdf: pd.DataFrame, key: str, value: str, tie: str | None, state: dict):
-        """Greatest earlier ``value`` of the same key with a smaller tie, for each row of a batch.
-
-        ``state`` describes everything before the batch: the open key and tie group, the
-        maximum over all earlier rows of that key (``max_all``) and over those before the open
-        tie group (``max_before``). It is updated to describe everything up to the batch's end.
-        """
-        keys = pdf[key].reset_index(drop=True)
-        vals = pdf[value].reset_index(drop=True)
-        n = len(pdf)
-        new_key = keys.ne(keys.shift())
-        new_key.iloc[0] = True
-        run = new_key.cumsum()
-        if tie:
-            ties = pdf[tie].reset_index(drop=True)
-            new_block = new_key | ties.ne(ties.shift())
-            new_block.iloc[0] = True
-        else:
-            ties = None
-            new_block = pd.Series(True, index=range(n))
-        block = new_block.cumsum()
-        firsts = new_block.to_numpy()
-        block_max = vals.groupby(block).max()
-        block_run = run[firsts].to_numpy()
-        running = block_max.groupby(block_run).cummax().groupby(block_run).ffill()
-        before = running.groupby(block_run).shift(1).astype(object)
-        first_of_run = pd.Series(block_run).groupby(block_run).cumcount().to_numpy() == 0
-        continues = state["seen"] and keys.iloc[0] == state["key"]
-        same_group = continues and tie is not None and ties.iloc[0] == state["tie"]
-        if continues:
-            for b in range(len(block_max)):
-                if block_run[b] != 1:
-                    break
-                if b == 0:
-                    before.iloc[0] = state["max_before"] if same_group else state["max_all"]
-                else:
-                    before.iloc[b] = _merge_max(before.iloc[b], state["max_all"])
-        first = pd.Series(first_of_run & ~((block_run == 1) & continues))
-        prev = before.reindex(block.to_numpy()).reset_index(drop=True)
-        is_first = first.reindex(block.to_numpy() - 1).reset_index(drop=True)
-
-        last_run = block_run[-1]
-        in_last = block_run == last_run
-        run_blocks = block_max[in_last]
-        last_all = run_blocks.max()
-        last_before = run_blocks.iloc[:-1].max() if len(run_blocks) > 1 else None
-        if continues and last_run == 1:
-            if len(run_blocks) == 1 and same_group:
-                last_before = state["max_before"]
-            else:
-                last_before = _merge_max(last_before, state["max_all"])
-            last_all = _merge_max(last_all, state["max_all"])
-        state.update(
-            key=keys.iloc[-1],
-            tie=None if tie is None else ties.iloc[-1],
-            max_all=None if last_all is None or pd.isna(last_all) else last_all,
-            max_before=None if last_before is None or pd.isna(last_before) else last_before,
-            seen=True,
-        )
-        return prev, is_first
-
-    return _merge_max, _scan_batch
-
-
-def prefix_scan(
-    df: DataFrame,
-    order: Sequence[str],
-    value: str,
-    out: str,
-    key: str | None = None,
-    strict_ties: str | None = None,
-) -> DataFrame:
-    """Add ``out`` = the greatest ``value`` over the rows before each row, in ``order``.
+def greatest_before(df: DataFrame, position: str, value: str, width: int, key: str | None = None) -> DataFrame:
+    """The greatest ``value`` at strictly earlier positions, per distinct key and position.
 
-    With ``key`` the maximum restarts for each key (the order must start with the key), and
-    ``_first_of_key`` marks each key's first row. With ``strict_ties`` only rows whose
-    ``strict_ties`` value is strictly smaller count, so tied rows do not see each other; the
-    order should continue after it with a unique column, so that a very large tie group can
-    still be split over several partitions. Rows with nothing before them get null.
+    Returns the key, ``position`` (a whole number; rows without one take no part), ``value``, now the
+    greatest at that position, and ``before``, null where nothing comes earlier. Null keys are one key.
 
-    The data is range-partitioned on ``order``, so a key or tie group holding most of the rows
-    spreads over many tasks; each task scans its sorted partition with vectorised pandas,
-    starting from a carry derived from one summary row per partition.
+    A key is cut into blocks of ``width`` positions. Each block is scanned on its own, and a second,
+    much smaller table holds one row per block, so a key with most of the rows spreads over many tasks.
     """
-    tagged = _sorted_checkpoint(df, [F.col(c).asc_nulls_first() for c in order])
-    k = key or "_nokey"
-    if key is None:
-        tagged = tagged.withColumn(k, F.lit(0))
-    t = strict_ties or "_pos"
-    last = F.max_by(F.struct(k, t), "_pos")
-    summary = tagged.groupBy("_pid").agg(
-        F.min_by(k, "_pos").alias("first_key"), F.min_by(t, "_pos").alias("first_tie"), last.alias("last")
+    keys = [key] if key else []
+    points = (
+        df.where(F.col(position).isNotNull())
+        .groupBy(*keys, position)
+        .agg(F.max(value).alias(value))
+        .withColumn("_block", F.col(position) - F.pmod(F.col(position), F.lit(width)))
     )
-    tail = tagged.join(
-        summary.select("_pid", F.col("last").getField(k).alias("_lk"), F.col("last").getField(t).alias("_lt")), "_pid"
-    ).where(F.col(k) == F.col("_lk"))
-    tail_max = tail.groupBy("_pid").agg(
-        F.max(value).alias("max_all"),
-        F.max(F.when(F.col(t) < F.col("_lt"), F.col(value))).alias("max_before"),
+    earlier = (Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(*earlier)
+    over_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
+    blocks = points.groupBy(*keys, "_block").agg(F.max(value).alias("_top"))
+    carried = blocks.select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_block").alias("_of_block"),
+        F.max("_top").over(over_blocks).alias("_carried"),
     )
-    edges = summary.join(tail_max, "_pid", "left").select(
-        "_pid", "first_key", "first_tie", F.col("last").getField(k).alias("last_key"),
-        F.col("last").getField(t).alias("last_tie"), "max_all", "max_before",
-    )
-    # One row per partition: bounded by the partition count, not by the data.
-    rows = sorted(edges.collect(), key=lambda r: r["_pid"])
-    _merge_max, scan_batch = _scan_helpers()
-    carry: dict[int, dict] = {}
-    st = {"key": None, "tie": None, "max_all": None, "max_before": None, "seen": False}
-    for r in rows:
-        carry[r["_pid"]] = dict(st)
-        whole_run = st["seen"] and r["first_key"] == st["key"] and r["last_key"] == st["key"]
-        if whole_run and strict_ties and r["first_tie"] == st["tie"] and r["last_tie"] == st["tie"]:
-            st["max_all"] = _merge_max(st["max_all"], r["max_all"])
-        elif whole_run:
-            st["max_before"] = _merge_max(st["max_all"], r["max_before"])
-            st["max_all"] = _merge_max(st["max_all"], r["max_all"])
-            st["tie"] = r["last_tie"]
-        else:
-            st.update(key=r["last_key"], tie=r["last_tie"], max_all=r["max_all"], max_before=r["max_before"])
-        st["seen"] = True
-    if not strict_ties:
-        for c in carry.values():
-            c["tie"] = None
-    schema = T.StructType(
-        [*tagged.schema.fields, T.StructField(out, tagged.schema[value].dataType),
-         T.StructField("_first_of_key", T.BooleanType())]
+    same = F.col("_block") == F.col("_of_block")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    before = F.array_max(F.array("_carried", "_inside"))
+    return (
+        points.withColumn("_inside", F.max(value).over(in_block))
+        .join(carried, same)
+        .select(*keys, position, value, before.alias("before"))
     )
-    # Nested so that it travels to the Python workers by value, with its helpers.
-    def scan(batches):
-        state = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if state is None:
-                state = dict(carry.get(int(pdf["_pid"].iloc[0]), {"key": None, "tie": None, "max_all": None,
-                                                                   "max_before": None, "seen": False}))
-            prev, first = scan_batch(pdf, k, value, strict_ties, state)
-            pdf = pdf.reset_index(drop=True)
-            pdf[out] = prev
-            pdf["_first_of_key"] = first.astype(bool)
-            yield pdf
-
-    drop = ["_pid", "_pos"] + (["_nokey"] if key is None else [])
-    return tagged.mapInPandas(scan, schema).drop(*drop)

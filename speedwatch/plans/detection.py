@@ -133,6 +133,18 @@ def segment_travel_speed(spark: SparkSession, tables_dir: str, max_gap: str = MA
     )
 
 
+def segment_travel_violations(spark: SparkSession, tables_dir: str, max_gap: str = MAX_GAP) -> DataFrame:
+    """Average-speed violations by distance over travel time."""
+    return det.segment_travel_violations(
+        inputs.readings(spark, tables_dir), inputs.cameras(spark, tables_dir), max_gap
+    )
+
+
+def speed_rule_comparison(spark: SparkSession, tables_dir: str, max_gap: str = MAX_GAP) -> DataFrame:
+    """Passages per day and segment, and how many each speed rule catches."""
+    return det.speed_rule_comparison(inputs.readings(spark, tables_dir), inputs.cameras(spark, tables_dir), max_gap)
+
+
 def camera_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each camera's next camera downstream, with the segment length and end limit."""
     return det.camera_segments(inputs.cameras(spark, tables_dir)).select(

@@ -67,3 +67,8 @@ def map_report(
 def threshold_hotspots(spark: SparkSession, tables_dir: str, threshold: int = 2) -> DataFrame:
     """Cameras whose violations in one UTC hour exceed the threshold."""
     return geo.threshold_hotspots(attributed_violations(spark, tables_dir), threshold)
+
+
+def emerging_hotspots(spark: SparkSession, tables_dir: str, min_hours: int = 3) -> DataFrame:
+    """Cameras whose violations grow hour after hour."""
+    return geo.emerging_hotspots(_flat(spark, tables_dir), inputs.cameras(spark, tables_dir), min_hours)

@@ -132,6 +132,18 @@ def repeat_offenders(spark: SparkSession, tables_dir: str, threshold: int = 5) -
     return docs.repeat_offenders(union_violations(spark, tables_dir), threshold)
 
 
+def repeat_offender_segments(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
+    """The camera pairs where each plate is flagged, most often first."""
+    return docs.repeat_offender_segments(
+        union_violations(spark, tables_dir), inputs.cameras(spark, tables_dir), threshold
+    )
+
+
+def violation_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One notice per plate, day and the owner registered at the time."""
+    return registry.violation_notices(union_violations(spark, tables_dir), inputs.table(spark, tables_dir, "vehicle"))
+
+
 def violation_trend_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violation counts per hour, day, ISO week and month over history and live data."""
     return docs.trend_by_period(union_violations(spark, tables_dir))

@@ -29,6 +29,18 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.late_readings(inputs.table(spark, tables_dir, "camera_event"))
 
 
+def recover_late_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations that live detection loses because their readings came too late."""
+    return traffic.recover_late_violations(
+        inputs.table(spark, tables_dir, "camera_event"), inputs.cameras(spark, tables_dir)
+    )
+
+
+def camera_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, speeding share and mean speed per camera and hour of the week."""
+    return traffic.camera_hourly_profile(inputs.readings(spark, tables_dir), inputs.cameras(spark, tables_dir))
+
+
 def approx_speed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate spot-speed percentiles per camera and day."""
     return traffic.approx_speed_percentiles(inputs.readings(spark, tables_dir))

@@ -1,12 +1,10 @@
 """The distributed series helpers against plain Python over the whole series."""
 
-import datetime as dt
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from speedwatch.operators.series import over_lookback, prefix_scan, with_series_index
+from speedwatch.operators.series import greatest_before, over_lookback, with_series_index
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -30,54 +28,19 @@ def test_index_and_lookback_match_python(spark, values):
 @SETTINGS
 @given(
     st.lists(
-        st.tuples(st.sampled_from(["A", "B", "C"]), st.integers(min_value=0, max_value=9),
+        st.tuples(st.sampled_from(["A", "B", None]), st.one_of(st.none(), st.integers(min_value=-9, max_value=9)),
                   st.one_of(st.none(), st.integers(min_value=0, max_value=100))),
         min_size=1, max_size=80,
     )
 )
-def test_prefix_scan_matches_python(spark, rows):
-    base = dt.datetime(2026, 3, 1)
-    data = [(k, i, t, None if v is None else base + dt.timedelta(minutes=v)) for i, (k, t, v) in enumerate(rows)]
-    df = spark.createDataFrame(data, "k string, n int, t int, v timestamp").repartition(4)
-    # Tiny Arrow batches and no partition coalescing: groups span batches and partitions.
-    confs = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for c, v in confs.items():
-        spark.conf.set(c, v)
-    try:
-        keyed = {r.n: (r._before, r._first_of_key) for r in
-                 prefix_scan(df, ["k", "n"], "v", "_before", key="k").collect()}
-        ties = {r.n: r._before for r in prefix_scan(df, ["t", "n"], "v", "_before", strict_ties="t").collect()}
-        both = {r.n: r._before for r in
-                prefix_scan(df, ["k", "t", "n"], "v", "_before", key="k", strict_ties="t").collect()}
-    finally:
-        for c in confs:
-            spark.conf.unset(c)
-    for k, n, t, v in data:
-        earlier = [x for x in data if x[0] == k and x[1] < n]
-        vals = [x[3] for x in earlier if x[3] is not None]
-        assert keyed[n] == ((max(vals) if vals else None), not earlier)
-        before = [x[3] for x in data if x[2] < t and x[3] is not None]
-        assert ties[n] == (max(before) if before else None)
-        both_before = [x[3] for x in data if x[0] == k and x[2] < t and x[3] is not None]
-        assert both[n] == (max(both_before) if both_before else None)
-
-
-def test_hot_key_spreads_over_partitions(spark):
-    # One plate holds nearly every row: the scan still works across many partitions.
-    rows = [("HOT", i, dt.datetime(2020, 1, 1) + dt.timedelta(days=(i * 7919) % 500)) for i in range(3000)]
-    rows += [("COLD", i, dt.datetime(2021, 1, 1)) for i in range(3000, 3010)]
-    df = spark.createDataFrame(rows, "k string, n int, v timestamp")
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(key, "false")
-    try:
-        out = prefix_scan(df, ["k", "n"], "v", "_before", key="k")
-        hot_parts = out.where(F.col("k") == "HOT").select(F.spark_partition_id()).distinct().count()
-        got = {r.n: r._before for r in out.collect()}
-    finally:
-        spark.conf.unset(key)
-    assert hot_parts > 1
-    best = None
-    for k, n, v in rows:
-        if k == "HOT":
-            assert got[n] == best
-            best = v if best is None else max(best, v)
+def test_greatest_before_matches_python(spark, rows):
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(4)
+    keyed = {(r.k, r.t): (r.v, r.before) for r in greatest_before(df, "t", "v", 4, key="k").collect()}
+    overall = {r.t: (r.v, r.before) for r in greatest_before(df, "t", "v", 4).collect()}
+    top = lambda values: max((v for v in values if v is not None), default=None)
+    placed = [r for r in rows if r[1] is not None]
+    assert keyed == {
+        (k, t): (top(v for a, b, v in placed if (a, b) == (k, t)), top(v for a, b, v in placed if a == k and b < t))
+        for k, t, _ in placed
+    }
+    assert overall == {t: (top(v for _, b, v in placed if b == t), top(v for _, b, v in placed if b < t)) for _, t, _ in placed}
