@@ -419,9 +419,12 @@ def detect_violations_by_rule(
 
 
 def _travel_speed() -> Column:
-    """Distance over travel time of an adjacent pair, in km/h."""
+    """Distance over travel time of an adjacent pair, in km/h.
+
+    A filter on it may be tested before the pair's order is, so readings at one instant must not fail.
+    """
     micros = F.unix_micros("timestamp_y") - F.unix_micros("timestamp_x")
-    return F.abs(F.col("distance_km")) * F.lit(3_600_000_000.0) / micros.cast("double")
+    return F.try_divide(F.abs(F.col("distance_km")) * F.lit(3_600_000_000.0), micros.cast("double"))
 
 
 def segment_travel_speed(

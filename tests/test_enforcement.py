@@ -56,6 +56,7 @@ def test_speed_rules_are_told_apart(spark, cameras):
         ("d1", "ALL", 1, 0, 130.0), ("d2", "ALL", 2, 5, 130.0), ("d3", "ALL", 2, 5, 90.0),
         ("e1", "UNKNOWN", 1, 0, None), ("e2", "UNKNOWN", 2, 5, None),
         ("f1", None, 1, 0, 150.0), ("f2", None, 2, 5, 150.0),
+        ("g1", "AT ONCE", 1, 0, 80.0), ("g2", "AT ONCE", 2, 0, 80.0),
     ]
     readings = camera_readings(events(spark, rows))
     found = detection.segment_travel_violations(readings, cameras)
