@@ -6,7 +6,12 @@ Store layout under one folder:
 * ``violations/source=live|historic/date=YYYY-MM-DD`` — the flat system of record
 * ``historic_quarantine`` — past violations set aside, with the reason
 * ``documents/date=YYYY-MM-DD`` — one document per plate and day, rebuilt for touched dates
-* ``feed/`` — published Extended JSON documents of the relay
+* ``feed/micro_batch=N`` — documents published as Extended JSON when live detection adds to them
+* ``quarantine`` — unreadable camera messages, with the reason
+* ``monitor/`` — the dashboard's minute counts and speed series, kept from ``feed``
+* ``travel_time/`` — violations and documents of the travel-time rule, apart from the others
+
+Loads and retention rewrite dates that live detection may also write, so run them while it is stopped.
 
 Every write is either a whole-table replacement or a dynamic overwrite of the partitions a run
 touches, so running a job twice on the same input leaves the store unchanged. A write error
@@ -20,15 +25,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from speedwatch.functions.schemas import FLAT_VIOLATION_COLUMNS
 from speedwatch.operators import detection as det
 from speedwatch.operators import documents as docs
 from speedwatch.operators import registry
+from speedwatch.operators.traffic import recover_late_violations
 from speedwatch.plans import inputs
 from speedwatch.session import checkpoint_root, prepare
 from speedwatch.sources import feed as feed_codec
+from speedwatch.sources.messages import kafka_messages
 from speedwatch.sources.readings import stored_cameras
+from speedwatch.streaming.detection import StreamRun, follow_messages, message_files, violations_table
+from speedwatch.streaming.feed import run_feed_monitor
 from speedwatch.streaming.sinks import in_values, read_if_present, touched_values
 
 
@@ -40,6 +50,14 @@ def _overwrite_dates(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
 
 
+def _clear_dates(stored: DataFrame, path: str, dates: list) -> None:
+    """Leave the given dates of the table at ``path`` without rows; other dates are not touched."""
+    fields = [f for f in stored.schema.fields if f.name != "date"]
+    nothing = stored.sparkSession.createDataFrame([], StructType(fields))
+    for date in dates:
+        nothing.write.mode("overwrite").parquet(f"{path}/date={date or '__HIVE_DEFAULT_PARTITION__'}")
+
+
 def load_cameras(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     """Replace the stored camera table with the renamed and cast dimension."""
     out = stored_cameras(inputs.cameras(spark, tables_dir))
@@ -61,13 +79,18 @@ def stored_violations(spark: SparkSession, store: str) -> DataFrame | None:
 
 def rebuild_documents(spark: SparkSession, store: str, dates: DataFrame) -> None:
     """Regroup the daily documents of the given dates from both sources' violations."""
-    flat = stored_violations(spark, store)
-    if flat is None:
-        return
     # The touched dates are few (bounded by the calendar); a static filter prunes the scan.
-    touched = flat.where(in_values("date", touched_values(dates, "date")))
-    grouped = docs.daily_documents(touched.select(*FLAT_VIOLATION_COLUMNS)).checkpoint(eager=True)
-    _overwrite_dates(grouped, f"{store}/documents")
+    touched = touched_values(dates, "date")
+    flat = stored_violations(spark, store)
+    left = []
+    if flat is not None:
+        rows = flat.where(in_values("date", touched)).select(*FLAT_VIOLATION_COLUMNS)
+        grouped = docs.daily_documents(rows).checkpoint(eager=True)
+        _overwrite_dates(grouped, f"{store}/documents")
+        left = touched_values(grouped, "date")
+    stored = read_if_present(spark, f"{store}/documents")
+    if stored is not None:
+        _clear_dates(stored, f"{store}/documents", [d for d in touched if d not in left])
 
 
 def write_live_violations(spark: SparkSession, violations: DataFrame, store: str) -> None:
@@ -89,7 +112,59 @@ def detect(spark: SparkSession, tables_dir: str, store: str, **params) -> DataFr
     prepare(spark)
     v = det.detect_violations(inputs.readings(spark, tables_dir), inputs.cameras(spark, tables_dir), **params)
     write_live_violations(spark, v, store)
-    return spark.read.parquet(f"{store}/violations/source=live")
+    return violations_table(spark, f"{store}/violations/source=live")
+
+
+def detect_by_travel_time(spark: SparkSession, tables_dir: str, store: str, **params) -> DataFrame:
+    """Write the violations of the travel-time rule and their documents, apart from the other rule's."""
+    prepare(spark)
+    found = det.segment_travel_violations(inputs.readings(spark, tables_dir), inputs.cameras(spark, tables_dir), **params)
+    write_live_violations(spark, found, f"{store}/travel_time")
+    return violations_table(spark, f"{store}/travel_time/violations/source=live")
+
+
+def recover_late(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
+    """Add the violations that live detection lost to late readings; a second run adds nothing."""
+    prepare(spark)
+    found = recover_late_violations(inputs.table(spark, tables_dir, "camera_event"), inputs.cameras(spark, tables_dir))
+    write_live_violations(spark, found, store)
+    return violations_table(spark, f"{store}/violations/source=live")
+
+
+def _store_and_publish(batch: DataFrame, batch_id: int, store: str) -> None:
+    """Store a micro-batch's violations, then publish every document that holds one of them, whole.
+
+    A replay stores nothing new and publishes the same documents again, which adds nothing for readers.
+    """
+    spark = batch.sparkSession
+    new = batch.select(*FLAT_VIOLATION_COLUMNS).distinct().checkpoint(eager=True)
+    if new.isEmpty():
+        return
+    write_live_violations(spark, new, store)
+    changed = new.select(F.col("car_plate").alias("_plate"), F.col("date").alias("_date")).distinct()
+    stored = spark.read.parquet(f"{store}/documents").where(in_values("date", touched_values(new, "date")))
+    same = F.col("car_plate").eqNullSafe(F.col("_plate")) & F.col("date").eqNullSafe(F.col("_date"))
+    feed_codec.encode_documents(stored.join(changed, same, "left_semi")).select(
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("published_at"),
+        F.col("json").alias("doc"),
+    ).write.mode("overwrite").parquet(f"{store}/feed/micro_batch={batch_id}")
+
+
+def follow(messages: DataFrame, cameras: DataFrame, store: str, **params) -> StreamRun:
+    """Detect violations from a stream of camera messages into the store, its documents and its feed."""
+    prepare(messages.sparkSession)
+    checkpoint_root(messages.sparkSession)
+    return follow_messages(messages, cameras, store, lambda df, number: _store_and_publish(df, number, store), **params)
+
+
+def monitor(spark: SparkSession, store: str, trigger: str | None = None) -> StreamRun:
+    """Keep the dashboard's minute counts and speed series current from the published documents.
+
+    Start it once ``follow`` has published something.
+    """
+    prepare(spark)
+    return run_feed_monitor(spark, f"{store}/feed/*", "*.parquet", f"{store}/monitor", trigger)
 
 
 def load_history(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
@@ -106,7 +181,7 @@ def load_history(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     hist.write.mode("overwrite").partitionBy("date").parquet(f"{store}/violations/source=historic")
     dates = hist.select("date") if old_dates is None else hist.select("date").unionByName(old_dates)
     rebuild_documents(spark, store, dates)
-    return spark.read.parquet(f"{store}/violations/source=historic")
+    return violations_table(spark, f"{store}/violations/source=historic")
 
 
 def upsert(spark: SparkSession, store: str, new_violations: DataFrame) -> DataFrame:
@@ -131,24 +206,19 @@ def upsert(spark: SparkSession, store: str, new_violations: DataFrame) -> DataFr
     return spark.read.parquet(f"{store}/documents")
 
 
-def apply_retention(spark: SparkSession, store: str, as_of: dt.date) -> DataFrame:
-    """Remove violations and documents dated on or before ``as_of`` minus five years.
+def apply_retention(spark: SparkSession, store: str, as_of: dt.date) -> DataFrame | None:
+    """Remove violations and documents dated on or before ``as_of`` minus five years, or undated.
 
-    Plain Parquet has no row deletes, so the kept rows are checkpointed and the tables are
-    replaced as a whole, which drops the expired date partitions.
+    Only the expired dates are rewritten.
     """
     prepare(spark)
-    checkpoint_root(spark)
-    flat = stored_violations(spark, store)
-    if flat is None:
-        return None
-    kept = docs.apply_retention(flat, as_of).checkpoint(eager=True)
-    kept.write.mode("overwrite").partitionBy("source", "date").parquet(f"{store}/violations")
-    stored_docs = read_if_present(spark, f"{store}/documents")
-    if stored_docs is not None:
-        kept_docs = docs.apply_retention(stored_docs, as_of).checkpoint(eager=True)
-        kept_docs.write.mode("overwrite").partitionBy("date").parquet(f"{store}/documents")
-    return spark.read.parquet(f"{store}/violations")
+    for table in ("violations/source=live", "violations/source=historic", "documents"):
+        stored = read_if_present(spark, f"{store}/{table}")
+        if stored is not None:
+            dates = stored.select("date").distinct()
+            expired = dates.subtract(docs.apply_retention(dates, as_of))
+            _clear_dates(stored, f"{store}/{table}", touched_values(expired, "date"))
+    return stored_violations(spark, store)
 
 
 def publish_event_messages(spark: SparkSession, tables_dir: str, out: str) -> None:
@@ -170,11 +240,11 @@ def relay(spark: SparkSession, store: str, cursor: dt.datetime, out: str) -> dt.
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="speedwatch.jobs", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="job", required=True)
-    for name in ("cameras", "vehicles", "detect", "history"):
+    for name in ("cameras", "vehicles", "detect", "travel-time", "recover", "history"):
         s = sub.add_parser(name)
         s.add_argument("--tables", required=True)
         s.add_argument("--store", required=True)
-        if name == "detect":
+        if name in ("detect", "travel-time"):
             s.add_argument("--max-gap", default=det.DEFAULT_MAX_GAP)
     e = sub.add_parser("encode")
     e.add_argument("--tables", required=True)
@@ -182,9 +252,19 @@ def main(argv: list[str] | None = None) -> None:
     r = sub.add_parser("retention")
     r.add_argument("--store", required=True)
     r.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
+    y = sub.add_parser("relay")
+    y.add_argument("--store", required=True)
+    y.add_argument("--out", required=True)
+    y.add_argument("--after", required=True, type=dt.datetime.fromisoformat, help="the cursor, with its zone")
+    m = sub.add_parser("monitor")
+    m.add_argument("--store", required=True)
+    m.add_argument("--trigger", default=None)
     s = sub.add_parser("stream")
-    s.add_argument("--messages", required=True)
+    source = s.add_mutually_exclusive_group(required=True)
+    source.add_argument("--messages", help="a folder of message files")
+    source.add_argument("--brokers", help="Kafka bootstrap servers")
     s.add_argument("--glob", default="*.parquet")
+    s.add_argument("--topics", help="comma-separated topics, with --brokers")
     s.add_argument("--tables", required=True)
     s.add_argument("--store", required=True)
     s.add_argument("--trigger", default=None)
@@ -203,14 +283,21 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "retention":
         apply_retention(spark, args.store, args.as_of)
     elif args.job == "stream":
-        from speedwatch.streaming.detection import run_stream_violations
-
-        run_stream_violations(
-            spark, args.messages, args.glob, inputs.cameras(spark, args.tables), f"{args.store}/stream",
-            trigger=args.trigger,
-        )
-        if args.trigger is not None:
-            spark.streams.awaitAnyTermination()
+        if args.brokers:
+            messages = kafka_messages(spark, args.brokers, args.topics)
+        else:
+            messages = message_files(spark, args.messages, args.glob)
+        follow(messages, inputs.cameras(spark, args.tables), args.store, trigger=args.trigger)
+    elif args.job == "travel-time":
+        detect_by_travel_time(spark, args.tables, args.store, max_gap=args.max_gap)
+    elif args.job == "recover":
+        recover_late(spark, args.tables, args.store)
+    elif args.job == "relay":
+        print(relay(spark, args.store, args.after, args.out).isoformat())
+    elif args.job == "monitor":
+        monitor(spark, args.store, args.trigger)
+    if getattr(args, "trigger", None) is not None:
+        spark.streams.awaitAnyTermination()
 
 
 if __name__ == "__main__":

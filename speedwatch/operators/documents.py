@@ -49,6 +49,20 @@ def daily_documents(violations: DataFrame) -> DataFrame:
     )
 
 
+def documents_by_source(stored: DataFrame) -> DataFrame:
+    """One document per plate and date over all sources, with the number of violations from each.
+
+    Takes the stored violations, which are distinct within a source. Rows that two sources agree on
+    stay two, so that the counts add up.
+    """
+    return stored.groupBy("car_plate", "date").agg(
+        _collected_sorted(F.collect_list(_keyed(violation_struct()))).alias("violations"),
+        F.count_if(F.col("source") == "historic").cast("int").alias("historic"),
+        F.count_if(F.col("source") == "live").cast("int").alias("live"),
+        F.max("measured_speed").alias("max_speed"),
+    )
+
+
 def document_snapshot(feed: DataFrame) -> DataFrame:
     """Rebuild the store from its change feed: every distinct element ever published per document.
 

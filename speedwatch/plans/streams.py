@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from speedwatch.operators.documents import daily_documents
+from speedwatch import jobs
+from speedwatch.operators.documents import daily_documents, documents_by_source
 from speedwatch.plans import inputs
 from speedwatch.session import prepare, run_folder
 from speedwatch.streaming import detection as sd
@@ -54,6 +55,17 @@ def stream_daily_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("car_plate", "date", "violations", "violation_count", "max_speed")
 
 
+def live_violation_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past violations and those detected from the message stream, in one store, per plate and day."""
+    prepare(spark)
+    store = run_folder(spark, "violation_store")
+    jobs.load_history(spark, tables_dir, store)
+    messages = sd.message_files(spark, tables_dir, "event_message.parquet")
+    jobs.follow(messages, inputs.cameras(spark, tables_dir), store)
+    schema = sd.violation_schema().add("source", "string")
+    return documents_by_source(read_or_empty(spark, f"{store}/violations", schema))
+
+
 def _feed_run(spark: SparkSession, tables_dir: str, name: str):
     prepare(spark)
     return sf.run_feed_monitor(spark, tables_dir, "violation_feed.parquet", run_folder(spark, name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,15 +181,42 @@ def run_stream_violations(
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
 ) -> StreamRun:
-    """Detect violations from camera messages until the input is drained (or forever with a
-    ``trigger`` interval), appending new ones to ``<out_dir>/violations`` by date.
+    """Detect violations from the message files of a folder; see ``follow_messages``."""
+    messages = message_files(spark, source_dir, file_glob, max_files_per_trigger)
+    return follow_messages(
+        messages, cameras, out_dir, None, cam_a, cam_b, cam_c, max_gap, watermark, trigger, state_partitions
+    )
+
+
+def message_files(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Camera messages from Parquet files as a stream."""
+    schema = spark.read.parquet(f"{source_dir}/{file_glob}").schema
+    return stream_source(spark, source_dir, file_glob, schema, max_files_per_trigger)
+
 
+def follow_messages(
+    messages: DataFrame,
+    cameras: DataFrame,
+    out_dir: str,
+    store_batch: Callable[[DataFrame, int], None] | None = None,
+    cam_a: int = 1,
+    cam_b: int = 2,
+    cam_c: int = 3,
+    max_gap: str | dt.timedelta = "10 minutes",
+    watermark: str = WATERMARK,
+    trigger: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamRun:
+    """Detect violations from any stream of camera messages, from files or a broker, until the input
+    is drained (or forever with a ``trigger`` interval).
+
+    New violations are appended to ``<out_dir>/violations`` by date, unless ``store_batch`` takes each
+    micro-batch and its number; it must give the same result when a micro-batch is replayed.
     Unreadable messages go to ``<out_dir>/quarantine``. Checkpoints under ``<out_dir>``
     let a restarted run continue without loss or duplicates.
     """
+    spark = messages.sparkSession
     use_rocksdb_state(spark)
-    schema = spark.read.parquet(f"{source_dir}/{file_glob}").schema
-    messages = stream_source(spark, source_dir, file_glob, schema, max_files_per_trigger)
     parsed = parse_event_messages(messages)
     readings = parsed.where(F.col("reason").isNull()).select(*DECODED_MESSAGE_COLUMNS)
     violations = streaming_journey_violations(readings, cameras, cam_a, cam_b, cam_c, max_gap, watermark)
@@ -196,7 +224,7 @@ def run_stream_violations(
     q1 = _start(
         spark,
         violations.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/violations").foreachBatch(
-            lambda df, bid: _append_new_violations(df, bid, table)
+            store_batch or (lambda df, bid: _append_new_violations(df, bid, table))
         ),
         trigger,
         state_partitions,
@@ -239,11 +267,11 @@ def violations_table(spark: SparkSession, table: str) -> DataFrame:
     if df is None:
         from speedwatch.functions.schemas import FLAT_VIOLATION_COLUMNS
 
-        return spark.createDataFrame([], _violation_schema()).select(*FLAT_VIOLATION_COLUMNS)
+        return spark.createDataFrame([], violation_schema()).select(*FLAT_VIOLATION_COLUMNS)
     return df.select(*VIOLATION_COLUMNS)
 
 
-def _violation_schema():
+def violation_schema():
     from pyspark.sql import types as T
 
     return T.StructType(
@@ -344,7 +372,7 @@ def run_stream_documents(
     """
     from pyspark.sql import types as T
 
-    schema = _violation_schema().add(BATCH_COLUMN, T.IntegerType())
+    schema = violation_schema().add(BATCH_COLUMN, T.IntegerType())
     stream = spark.readStream.schema(schema).parquet(violations_dir)
     table = f"{out_dir}/documents"
     q = _trigger(
