@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +43,34 @@ from speedwatch.streaming.feed import run_feed_monitor
 from speedwatch.streaming.sinks import in_values, read_if_present, touched_values
 
 
+CLEARED_AT_ONCE = 16
+
+
 def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _by_date(df: DataFrame) -> DataFrame:
+    """Rows of a date together, so that it gets few files; adaptive execution splits very large dates."""
+    return df.hint("rebalance", F.col("date"))
+
+
 def _overwrite_dates(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    _by_date(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
 
 
 def _clear_dates(stored: DataFrame, path: str, dates: list) -> None:
     """Leave the given dates of the table at ``path`` without rows; other dates are not touched."""
     fields = [f for f in stored.schema.fields if f.name != "date"]
-    nothing = stored.sparkSession.createDataFrame([], StructType(fields))
-    for date in dates:
+    nothing = stored.sparkSession.createDataFrame([], StructType(fields)).coalesce(1)
+
+    def clear(date: dt.date | None) -> None:
         nothing.write.mode("overwrite").parquet(f"{path}/date={date or '__HIVE_DEFAULT_PARTITION__'}")
 
+    # Each is a tiny job of its own; a first retention run can have years of them.
+    with ThreadPoolExecutor(CLEARED_AT_ONCE) as pool:
+        list(pool.map(clear, dates))
+
 
 def load_cameras(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     """Replace the stored camera table with the renamed and cast dimension."""
@@ -178,7 +192,7 @@ def load_history(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     old_dates = None
     if existing is not None and "source" in existing.columns:
         old_dates = existing.where(F.col("source") == "historic").select("date").distinct().checkpoint(eager=True)
-    hist.write.mode("overwrite").partitionBy("date").parquet(f"{store}/violations/source=historic")
+    _by_date(hist).write.mode("overwrite").partitionBy("date").parquet(f"{store}/violations/source=historic")
     dates = hist.select("date") if old_dates is None else hist.select("date").unionByName(old_dates)
     rebuild_documents(spark, store, dates)
     return violations_table(spark, f"{store}/violations/source=historic")
