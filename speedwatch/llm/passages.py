@@ -1,8 +1,9 @@
 """Passages that repeat across documents: every run of consecutive sentences is hashed and joined.
 
-A run starts at each sentence and goes on until it holds enough words, so the same passage gives the
-same runs wherever it stands. Of all places where a run occurs the first (smallest document, then
-earliest sentence) keeps it; sentences that any other place covers are removed.
+From each sentence one run goes on, and to each sentence one leads up, until it holds enough words. So
+the same passage gives the same runs wherever it stands, and they cover it from its first sentence to
+its last. Of all places where a run occurs the first (smallest document, then earliest sentence) keeps
+it; sentences that any other place covers are removed.
 
 Runs are narrow rows of a hash and a position. Repeats are found by a pre-aggregated group, so a
 passage that a third of all documents share is counted in the tasks that read it.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +35,21 @@ def sentences(text: str) -> list[str]:
 
 
 def runs(parts: list[str]) -> Iterator[tuple[int, int, int]]:
-    """For each sentence with a word: hash, first and end position of the run that starts there."""
+    """Hash, first and end position of the shortest runs that start, and that end, at each sentence with a word."""
     words = [p.lower().split() for p in parts]
     spoken = [i for i, w in enumerate(words) if w]
     hashes = [xxhash.xxh64_digest(" ".join(words[i])) for i in spoken]
-    for k, first in enumerate(spoken):
-        count = 0
-        for end in range(k, len(spoken)):
-            count += len(words[spoken[end]])
-            if count >= LONE_WORDS or (count >= MIN_WORDS and end > k):
-                yield xxhash.xxh64_intdigest(b"".join(hashes[k : end + 1])), first, spoken[end] + 1
-                break
+    before = list(accumulate((len(words[i]) for i in spoken), initial=0))
+    ends, end = [], 1
+    for k in range(len(spoken)):
+        end = max(end, k + 1)
+        while end <= len(spoken) and before[end] - before[k] < (LONE_WORDS if end == k + 1 else MIN_WORDS):
+            end += 1
+        ends.append(end)
+    # Up to where the next sentence has a run of its own, sentence k starts the shortest run to each end.
+    for k, (end, following) in enumerate(pairwise([*ends, len(spoken) + 1])):
+        for stop in range(end, min(max(end, following - 1), len(spoken)) + 1):
+            yield xxhash.xxh64_intdigest(b"".join(hashes[k:stop])), spoken[k], spoken[stop - 1] + 1
 
 
 def _all_runs(docs: DataFrame) -> DataFrame:
@@ -73,9 +79,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     _all_runs(keyed.select("doc_id", "version", "text")).write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
     place = F.struct("doc_id", "version", "first")
-    repeated = (
-        found.groupBy("run").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").select("run", "kept")
-    )
+    repeated = found.groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("places")).where("places > 1").select("run", "kept")
     lost = (
         found.join(repeated, "run").where(~place.eqNullSafe(F.col("kept")))
         .groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "end")).alias("spans"))

@@ -159,6 +159,27 @@ def test_repeated_passages_stay_once(spark):
         assert rows[i].removed == 5 and prose(i, 12) in rows[i].text and prose(50 + i, 12) in rows[i].text and prose(102, 15) not in rows[i].text
 
 
+def test_repeated_passages_are_removed_to_their_last_sentence(spark):
+    shared = f"{prose(200, 45)} {prose(201, 30)}"
+    docs = spark.createDataFrame([(i, f"{prose(i, 12)} {shared} {prose(50 + i, 12)}") for i in range(3)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(docs).select("row.doc_id", "text", "removed").collect()}
+    assert shared in rows[0].text
+    for i in (1, 2):
+        assert rows[i].removed == 2 and rows[i].text.split() == f"{prose(i, 12)} {prose(50 + i, 12)}".split()
+
+
+def test_runs_cover_what_all_long_enough_runs_cover():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        shared = [prose(rng.integers(1 << 30), n) for n in rng.choice([1, 3, 8, 15, 25, 45], rng.integers(1, 7))]
+        one, other = ([prose(rng.integers(1 << 30), 9), *shared, prose(rng.integers(1 << 30), 30)] for _ in range(2))
+        known = {h for h, _, _ in passages.runs(one)}
+        covered = {i for h, first, end in passages.runs(other) if h in known for i in range(first, end)}
+        count = sum(len(x.split()) for x in shared)
+        whole = count >= (40 if len(shared) == 1 else 20)
+        assert covered == (set(range(1, len(shared) + 1)) if whole else set())
+
+
 def test_license_notices(spark):
     texts = [f"{prose(1)}\nReleased under the MIT License.\n{prose(2)}", prose(3), "licensed under the apache license, version 2.0!", None, ""]
     rows = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
