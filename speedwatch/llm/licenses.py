@@ -1,16 +1,16 @@
 """License notices in documents: MinHash retrieves likely templates, shingle containment confirms them.
 
-A document's windows are its sentences and every pair of neighbouring sentences, so windows overlap
-and a notice always has one of about its own length. A window has one MinHash per band. With four
-bands of one row, a window that shares four fifths of its shingles with a template meets it in some
-band with a probability of 99.8 %. Candidates are then compared shingle by shingle.
+Shingles run over all words of a document, across line and sentence ends, so wrapping does not matter.
+A template's sketch is its shingles with the lowest hashes, one more than a notice may lack. Every notice
+therefore holds at least one of them, and around each place of one a window of the template's length to
+either side is compared shingle by shingle, however long the sentence is.
 
-Only DataFrame functions run here, and no text is shuffled: the templates' bands are a small table.
+Only DataFrame functions run here, and no text is shuffled: the sketches are a small table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,61 +34,65 @@ NOTICES = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
 }
 SHINGLE = 5
-BANDS = 4
 MIN_CONTAINED = 0.8
-# Cells of the table that tells at once whether a MinHash can belong to a template.
+# Cells of the table that tells at once whether a shingle can belong to a sketch.
 CELLS = 1 << 14
+SENTENCE_END = "[.!?]+[^\\p{L}\\p{N}]*[ \\t-\\r]+|\\n"
 
 
-def _windows(text: Column) -> Column:
-    """Sentences and neighbouring pairs as (position, shingles, MinHash per band), if long enough.
+def _words(text: Column) -> Column:
+    """Runs of letters and digits, in lower case."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), "")
 
-    Words are runs of letters and digits, in lower case.
-    """
-    words = lambda s: F.array_remove(F.split(s, "[^\\p{L}\\p{N}]+"), "")
-    hashes = lambda s: F.transform(words(s), lambda w: F.xxhash64(w))
+
+def _shingles(text: Column) -> Column:
+    """A hash of every five consecutive words."""
     starts = lambda h: F.slice(h, 1, F.greatest(F.size(h) - (SHINGLE - 1), F.lit(0)))
-    shingles = lambda h: F.transform(starts(h), lambda x, i: F.xxhash64(x, *(F.get(h, i + k) for k in range(1, SHINGLE))))
-    lowest = lambda s: F.array(*(F.array_min(F.transform(s, lambda x, b=b: F.xxhash64(x, F.lit(b)))) for b in range(BANDS)))
-    window = lambda i, s: let(s, lambda s: F.struct(i.alias("at"), s.alias("shingles"), lowest(s).alias("bands")))
-    single = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "[.!?]+[^\\p{L}\\p{N}]*[ \\t-\\r]+|\\n"), lambda s, i: window(i, let(hashes(s), shingles)))
-    merged = lambda a, b: F.struct(
-        a["at"].alias("at"),
-        F.concat(a["shingles"], b["shingles"]).alias("shingles"),
-        F.transform(a["bands"], lambda x, i: F.least(x, F.get(b["bands"], i))).alias("bands"),
-    )
-    filled = lambda w: F.filter(w, lambda x: F.size(x["shingles"]) > 0)
-    pairs = lambda w: F.filter(F.transform(w, lambda x, i: F.when(F.get(w, i + 1)["at"] == x["at"] + 1, merged(x, F.get(w, i + 1)))), lambda x: x.isNotNull())
-    return let(filled(single), lambda w: F.concat(w, pairs(w)))
+    joined = lambda h: F.transform(starts(h), lambda x, i: F.xxhash64(x, *(F.get(h, i + k) for k in range(1, SHINGLE))))
+    return let(F.transform(_words(text), lambda w: F.xxhash64(w)), joined)
+
+
+def _sketch(wanted: list[int]) -> list[int]:
+    """The lowest of a template's shingles: so many that no notice can lack them all."""
+    least = next(n for n in range(len(wanted) + 1) if n / len(wanted) >= MIN_CONTAINED)
+    return sorted(wanted)[: len(wanted) - least + 1]
+
+
+def _places(text: Column, possible: Callable[[Column], Column], reach: int) -> Column:
+    """Where a text has a possible shingle: the shingles from there back and onwards, and the sentences back."""
+    sentences = F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda s, i: F.array_repeat(i, F.size(_words(s)))))
+    back = lambda x, i: F.reverse(F.slice(x, F.greatest(i + 1 - reach, F.lit(1)), F.least(i + 1, F.lit(reach + 1))))
+    place = lambda s, n, i: F.struct(F.get(s, i).alias("shingle"), back(s, i).alias("back"), F.slice(s, i + 2, reach).alias("onwards"), back(n, i).alias("sentences"))
+    found = lambda s, n: F.filter(F.transform(s, lambda x, i: F.when(possible(x), place(s, n, i))), lambda p: p.isNotNull())
+    return let(_shingles(text), lambda s: let(sentences, lambda n: found(s, n)))
 
 
 def find_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES) -> DataFrame:
     """``doc_id``, ``license``, ``sentence`` and ``contained`` for each notice found in ``docs``.
 
-    ``sentence`` counts from 0; ``contained`` is the share of the template's shingles, at least 0.8.
-    Of wordings of one license that match a sentence the best counts. Documents without a notice, null
-    and empty texts give no row. Repeated rows give their notices once.
+    ``sentence`` is where the notice begins and counts from 0; ``contained`` is the share of the
+    template's shingles, at least 0.8. Of wordings of one license that begin in a sentence the best
+    counts. Documents without a notice, null and empty texts give no row. Repeated rows give their
+    notices once.
     """
     spark = docs.sparkSession
     rows = [(name, text) for name, texts in notices.items() for text in texts]
-    templates = (
-        spark.createDataFrame(rows, "license string, text string")
-        .select("license", F.explode_outer(_windows(F.col("text"))).alias("t"))
-        .select("license", F.array_distinct("t.shingles").alias("wanted"), F.col("t.bands").alias("template_bands"))
-        .collect()
-    )
-    known = spark.createDataFrame(templates, "license string, wanted array<long>, template_bands array<long>")
-    cells = {b % CELLS for t in templates for b in t.template_bands}
+    wanted = spark.createDataFrame(rows, "license string, text string").select("license", F.array_distinct(_shingles(F.col("text"))).alias("wanted")).collect()
+    templates = [(t.license, t.wanted, len(t.wanted) + SHINGLE, x) for t in wanted if t.wanted for x in _sketch(t.wanted)]
+    known = spark.createDataFrame(templates, "license string, wanted array<long>, reach int, shingle long")
+    sketched = sorted({x for *_, x in templates})
+    cells = {x % CELLS for x in sketched}
     table = F.split(F.lit(",".join("1" if c in cells else "0" for c in range(CELLS))), ",").cast("array<boolean>")
-    possible = lambda w: F.exists(w["bands"], lambda b: F.get(table, F.pmod(b, F.lit(CELLS)).cast("int")))
-    likely = docs.select(F.col("doc_id"), F.explode_outer(F.filter(_windows(F.col("text")), possible)).alias("w"))
-    meet = F.lit(False)
-    for b in range(BANDS):
-        meet = meet | (F.col("w.bands")[b] == F.col("template_bands")[b])
-    share = F.size(F.array_intersect("wanted", "w.shingles")) / F.size("wanted")
+    possible = lambda x: F.get(table, F.pmod(x, F.lit(CELLS)).cast("int")) & F.array_contains(F.lit(sketched), x)
+    likely = docs.where(F.exists(_shingles(F.col("text")), possible))
+    places = likely.select("doc_id", F.explode_outer(_places(F.col("text"), possible, max((t[2] for t in templates), default=0))).alias("p"))
+    near = F.slice("p.back", 1, F.col("reach") + 1)
+    share = F.size(F.array_intersect("wanted", F.concat(near, F.slice("p.onwards", 1, F.col("reach"))))) / F.size("wanted")
+    # The template's first shingle that stands here or before is where the notice begins.
+    begin = F.filter(F.transform("wanted", lambda x: F.array_position(near, x)), lambda n: n > 0)[0]
     return (
-        likely.where("w is not null").join(F.broadcast(known), meet)
-        .select("doc_id", "license", F.col("w.at").alias("sentence"), share.alias("contained"))
+        places.join(F.broadcast(known), F.col("p.shingle") == F.col("shingle"))
+        .select("doc_id", "license", F.get("p.sentences", (begin - 1).cast("int")).alias("sentence"), share.alias("contained"))
         .where(F.col("contained") >= MIN_CONTAINED)
         .groupBy("doc_id", "license", "sentence").agg(F.max("contained").alias("contained"))
     )

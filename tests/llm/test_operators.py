@@ -186,6 +186,19 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in rows} == {(0, "MIT"), (2, "Apache-2.0")}
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    texts = [
+        "This work is licensed under the GNU General Public License,\nversion 3.",
+        f"{prose(1)}\n# Licensed under the Apache License,\n# Version 2.0.\n{prose(2)}",
+        "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated documentation files.",
+        "Released under the MIT License.\nReleased under the MIT License.",
+    ]
+    rows = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.sentence, r.contained) for r in rows) == [
+        (0, "GPL-3.0", 0, 1.0), (1, "Apache-2.0", 1, 1.0), (2, "MIT", 0, 1.0), (3, "MIT", 0, 1.0), (3, "MIT", 1, 1.0)
+    ]
+
+
 def test_odd_rows_and_empty_tables(odd, spark):
     kept = simhash.keep_one_of_each(odd)
     assert kept.columns == odd.columns
