@@ -199,6 +199,14 @@ def test_license_notices_wrapped_over_lines(spark):
     ]
 
 
+def test_license_notices_inside_long_sentences(spark):
+    words = lambda seed: prose(seed, 40).rstrip(".")
+    notices = [(name, text.rstrip(".")) for name, texts in licenses.NOTICES.items() for text in texts]
+    texts = ["This project is released under the MIT License, see LICENSE for details."] + [f"{words(k)} {text} {words(k + 50)}" for k, (_, text) in enumerate(notices)]
+    rows = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(0, "MIT"), *((k + 1, name) for k, (name, _) in enumerate(notices))} <= {(r.doc_id, r.license) for r in rows if r.contained == 1}
+
+
 def test_odd_rows_and_empty_tables(odd, spark):
     kept = simhash.keep_one_of_each(odd)
     assert kept.columns == odd.columns
