@@ -20,6 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What follows a private key's first line: the headers of an encrypted key, then base64 up to the END line or,
+# where that is missing, up to the last base64 line. Line ends can be escaped, and lines quoted or indented.
+KEY_BODY = (
+    r"""(?:(?:\s|\\[nr])*(?:Proc-Type|DEK-Info):[^\\\n]*)*"""
+    r"""(?:[\w+/=\s\\"'>#|,]*-----END [A-Z ]*PRIVATE KEY-----"""
+    r"""|(?:(?:(?:\s|\\[nr]|["'>#|,])+[A-Za-z0-9+/]{16,}={0,2})+(?:(?:\r?\n|\\n)[ \t>#|]*[A-Za-z0-9+/]+={0,2}(?=["',]*[ \t\r]*(?:\n|\\|\Z)))?)?)"""
+)
 # Kind, expression, group that holds the secret, least length of that group. The order settles ties.
 RULES = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -29,7 +36,7 @@ RULES = (
     ("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 15),
     ("google", r"AIza[A-Za-z0-9_-]{35}", 0, 39),
     ("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 24),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY, 0, 0),
 )
 BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<kind:string,start:int,end:int>>"

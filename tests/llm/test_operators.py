@@ -88,6 +88,17 @@ def test_masking_keeps_other_rows(odd, spark):
     assert out.columns == odd.columns and out.drop("n_chars").exceptAll(odd.drop("n_chars")).count() == 0
 
 
+def test_private_keys_are_masked_whole(spark):
+    # The keys are random characters, made up for the test.
+    lines = ["".join(np.random.default_rng(k).choice(list("ABCDwxyz0189+/"), n)) for k, n in enumerate([64, 64, 22])]
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "\n".join(lines) + "=="
+    encrypted = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0A' * 16}\n\n{body}"
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\n{body}", f"{begin}\n{encrypted}\n{end}", f"{begin}\n{body}\n{end}".replace("\n", "\\n"), f"{begin}\r\nAB==\r\n{end}", begin]
+    docs = spark.createDataFrame([(i, f"Before it.\n{key}\nAfter it, more text.") for i, key in enumerate(keys)], "doc_id long, text string")
+    assert {r.text for r in secret_scan.mask_secrets(docs).collect()} == {"Before it.\n[secret]\nAfter it, more text."}
+    assert secret_scan.trigram_query(secret_scan.RULES[-1][1]) == secret_scan.trigram_query("-----BEGIN [A-Z ]*PRIVATE KEY-----")
+
+
 def test_packing_restores_every_token(odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
