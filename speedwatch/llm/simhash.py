@@ -50,15 +50,15 @@ def fingerprint(text: bytes, width: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """``doc_id`` and ``print`` (the fingerprint's bits as a signed long) of every row."""
+    """``doc_id``, ``version`` (a hash of the text) and ``print`` (the fingerprint's bits as a signed long) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(x.as_buffer().to_pybytes() if x.is_valid else b"", width) for x in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["version"], pa.array(found.view(np.int64))], ["doc_id", "version", "print"])
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return narrow.mapInArrow(run, "doc_id long, print long")
+    narrow = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
+    return narrow.mapInArrow(run, "doc_id long, version long, print long")
 
 
 def _gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -162,6 +162,19 @@ def link_fingerprints(nodes: DataFrame, most: int = 2) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def _grouped(docs: DataFrame, width: int, most: int) -> DataFrame:
+    """``fingerprints`` with ``first``: the smallest id in the row's group, and the version it has there.
+
+    Fingerprints are their own nodes, as one id can stand for texts of several groups.
+    """
+    prints = fingerprints(docs, width).checkpoint()
+    nodes = prints.where("doc_id is not null").groupBy("print").agg(F.min(F.struct("doc_id", "version")).alias("least")).withColumn("node", F.col("print"))
+    roots = connected_components(link_fingerprints(nodes, most))
+    rooted = nodes.join(roots, "node", "left").select("print", "least", F.coalesce("root", "node").alias("root"))
+    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("first")), "root").select("print", "first")
+    return prints.join(named, "print", "left")
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, most: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
 
@@ -170,22 +183,17 @@ def near_duplicates(docs: DataFrame, width: int = 3, most: int = 2) -> DataFrame
     fingerprint 0 and link like any other. A row without ``doc_id`` takes its group's id, or null if
     no row with its fingerprint has one. Repeated rows are each returned.
     """
-    prints = fingerprints(docs, width).checkpoint()
-    nodes = prints.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("node"))
-    roots = connected_components(link_fingerprints(nodes, most))
-    named = nodes.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(named, "print", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+    return _grouped(docs, width, most).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 3, most: int = 2) -> DataFrame:
     """``docs`` with one document of every near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat this id one stays. Rows without an id cannot be named by a group; of those
-    one per distinct text stays.
+    Rows that agree in id and text are one document, of which one row stays. Rows without an id cannot
+    be named by a group; of those one per distinct text stays.
     """
-    extra = near_duplicates(docs, width, most).where("doc_id != component_id").select("doc_id").distinct()
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(extra, "doc_id", "left_anti")
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("row.text"))
-    return rows.withColumn("unnamed", unnamed).dropDuplicates(["doc_id", "unnamed"]).select("row.*")
+    extra = _grouped(docs, width, most).where("doc_id is not null and struct(doc_id, version) != first").select("doc_id", "version").distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row")).join(extra, ["doc_id", "version"], "left_anti")
+    return rows.dropDuplicates(["doc_id", "version"]).select("row.*")

@@ -48,6 +48,12 @@ def test_simhash_components_equal_brute_force(spark):
     assert found == {i: (f"{p:016x}", root[i]) for i, p in enumerate(prints)}
 
 
+def test_one_id_with_several_texts_keeps_every_group(spark):
+    a, b, c = prose(301), prose(302), prose(303)
+    docs = spark.createDataFrame([(5, a), (9, a), (5, b), (2, b), (5, c), (7, c)], "doc_id long, text string")
+    assert {(r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect()} == {(5, a), (2, b), (5, c)}
+
+
 def test_index_links_equal_all_pairs():
     rng = np.random.default_rng(0)
     codes = np.uint64(0xABCD << 48) | np.unique(rng.integers(0, 1 << 12, 300)).astype(np.uint64)
