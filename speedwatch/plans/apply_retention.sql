@@ -26,7 +26,7 @@ v AS (
   )
 ),
 live AS (
-  SELECT left(sha256(concat_ws('|', type, coalesce(CAST(cs AS VARCHAR), '~'), coalesce(CAST(ce AS VARCHAR), '~'), coalesce(CAST(epoch_us(ts_s) AS VARCHAR), '~'), coalesce(CAST(epoch_us(ts_e) AS VARCHAR), '~'), coalesce(CAST(CAST(round(speed * 1000000.0) AS BIGINT) AS VARCHAR), '~'), car_plate)), 32) AS violation_id,
+  SELECT {violation_id} AS violation_id,
          car_plate, type, cs AS camera_id_start, ce AS camera_id_end, ts_s AS timestamp_start, ts_e AS timestamp_end,
          speed AS measured_speed, lim AS speed_limit,
          CAST(CASE WHEN type = 'average' THEN ts_e ELSE ts_s END AS DATE) AS date
