@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedwatch.llm import licenses, mixing, neighbours, packing, passages, quality, secret_scan, simhash, toxicity, warc
+from speedwatch.llm import byte_bpe, clusters, licenses, mixing, neighbours, packing, passages, quality, secret_scan, simhash, toxicity, warc
 from speedwatch.llm.words import count_words
 from speedwatch.session import checkpoint_root, run_folder
 from speedwatch.sources.tables import read_table
@@ -106,3 +106,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as byte-level tokens and back: how many, and digests of the ids and of the decoded text."""
+    tokens = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), tokens)
+    decoded = byte_bpe.decode_documents(encoded, tokens)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with a digest of its final centroid."""
+    found = clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.withColumn("centroid", digest).withColumnRenamed("centroid", "centroid_sha256")
