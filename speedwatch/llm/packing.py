@@ -6,14 +6,15 @@ and one that fits nowhere is cut where the most room is. Blocks hold as many tok
 sequences, and what is left passes on to the next block; the end of a task's share is cut into
 sequences whose lengths are powers of two, so nothing is padded.
 
-Tokenisers that drop white space give each word the same ids everywhere, so a worker tokenises a word
-once and looks it up afterwards.
+Tokenisers that drop white space and case give each word the same ids everywhere, so a worker
+tokenises a word once and looks it up afterwards.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,68 +24,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from speedwatch.llm.word_cache import IdCache, gather, slices_by_size
+
 BLOCK_SEQUENCES = 512
-CHARS_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 2 << 20
 WORDS_AT_ONCE = 5_000
 MAX_CACHED_WORDS = 600_000
 SPLIT_TOKEN = "<|endoftext|>"
+LETTERS_THEN_MARKS = r"^(?P<letters>\p{L}+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 _caches: dict[int, "WordIds"] = {}
 
 
 class WordIds:
-    """Token ids by white-space separated word, kept across the tasks of a worker up to a bound."""
+    """Token ids by white-space separated word, kept across the tasks of a worker up to a bound.
+
+    A run of letters and the punctuation after it are kept apart, so that each is tokenised once.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.split_id = self.tokenizer.token_to_id(SPLIT_TOKEN)
-        self.clear()
-
-    def clear(self) -> None:
-        self.places: dict[str, int] = {}
-        self.flat = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)
-
-    def _append(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        old = len(self.places)
-        first = int(self.ends[old - 1]) if old else 0
-        while first + len(ids) > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while old + len(words) > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.flat[first : first + len(ids)] = ids
-        self.ends[old : old + len(words)] = first + np.cumsum(lengths)
-        self.places.update(zip(words, range(old, old + len(words)), strict=True))
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenise new words, many in one text with a special token between them.
+        self.cache = IdCache(self._learn, MAX_CACHED_WORDS)
+
+    def _learn_letters(self, words: list[str]) -> list[str]:
+        """Tokenise runs of letters by the merges alone; returns those that it leaves to others.
+
+        Each run is one unit to the tokeniser. Plain lower-case letters are their own normal form.
+        """
+        plain, other = [w for w in words if w.isascii()], [w for w in words if not w.isascii()]
+        text = self.tokenizer.normalizer.normalize_str(" ".join(other))
+        units = [unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        if len(units) == len(other):
+            plain, units, other = plain + other, plain + units, []
+        else:
+            units = plain
+        ids = [[token.id for token in self.tokenizer.model.tokenize(unit)] for unit in units]
+        self.cache.add(plain, np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)))
+        return other
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenise new words: letters by their merges, the rest many in one text with a special token between them.
 
         Words that could hold a special token themselves are tokenised on their own.
         """
+        letters = [w for w in words if w.isalpha()]
+        words = [w for w in words if not w.isalpha()]
+        for at in range(0, len(letters), WORDS_AT_ONCE):
+            words += self._learn_letters(letters[at : at + WORDS_AT_ONCE])
         plain = [w for w in words if "<|" not in w and "|>" not in w] if self.split_id is not None else []
         for at in range(0, len(plain), WORDS_AT_ONCE):
             part = plain[at : at + WORDS_AT_ONCE]
             ids = np.array(self.tokenizer.encode(SPLIT_TOKEN.join(part) + SPLIT_TOKEN, add_special_tokens=False).ids, np.int64)
             between = ids == self.split_id
-            self._append(part, ids[~between], np.diff(np.flatnonzero(between), prepend=-1) - 1)
+            self.cache.add(part, ids[~between], np.diff(np.flatnonzero(between), prepend=-1) - 1)
         for word in set(words).difference(plain):
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int64)
-            self._append([word], ids, np.array([len(ids)]))
+            self.cache.add([word], ids, np.array([len(ids)]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the end of each text among them."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        names = words.dictionary.to_pylist()
-        if len(self.places) + len(names) > MAX_CACHED_WORDS:
-            self.clear()
-        self.learn([w for w in names if w not in self.places])
-        place = np.array([self.places[w] for w in names], np.int64)[np.asarray(words.indices)]
-        start = np.where(place > 0, self.ends[place - 1], 0)
-        length = self.ends[place] - start
-        ends = np.cumsum(length)
-        ids = self.flat[np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+        cut = pc.extract_regex(words.dictionary, LETTERS_THEN_MARKS)
+        letters = pc.coalesce(pc.ascii_lower(pc.struct_field(cut, 0)), words.dictionary)
+        parts = self.cache.places_of(pa.concat_arrays([letters, pc.fill_null(pc.struct_field(cut, 1), "")]))
+        ids, ends = gather(self.cache.flat, self.cache.ends, parts.reshape(2, -1).T.ravel())
+        ids, ends = gather(ids, np.append(ends[1::2], 0), np.asarray(words.indices))
         return ids, np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))]
 
 
@@ -138,7 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     ``ids`` holds unsigned 32-bit little-endian integers; ``end_id`` closes every document and counts
     in ``doc_tokens``. ``start`` counts the document's ids before the piece. Null and empty texts
     are just the closing id. Repeated rows are packed as often as they occur; rows without an id keep
-    a null ``doc_id``. The tokeniser must drop white space.
+    a null ``doc_id``. The tokeniser must drop white space and case, and not join letters with marks after them,
+    but for an apostrophe.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = SparkContext.getOrCreate().broadcast(file.read())
@@ -154,9 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in PACKED.split(", ")])
 
         for batch in batches:
-            lengths = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)) // CHARS_AT_ONCE
-            for at, until in zip(*(lambda e: (e[:-1], e[1:]))([0, *np.flatnonzero(np.diff(lengths)) + 1, len(lengths)]), strict=True):
-                part = batch.slice(at, until - at)
+            for part in slices_by_size(batch, "text", BYTES_AT_ONCE):
                 ids, ends = words.encode(pc.fill_null(part["text"], ""))
                 for doc_id, start, end in zip(part["doc_id"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
                     held.append(((doc_id, int(end - start) + 1), 0, np.append(ids[start:end], np.uint32(end_id))))
