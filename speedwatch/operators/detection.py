@@ -34,6 +34,26 @@ def readings_with_limit(readings: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
+def readings_with_limit_in_force(readings: DataFrame, cameras: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each reading with the limit that held at its camera when the vehicle passed, and the spot-speed flag.
+
+    ``changes`` (``change_id``, ``camera_id``, ``valid_from``, ``speed_limit``) hold from ``valid_from`` to the
+    camera's next change; of several for one instant the greatest ``change_id`` counts. Before the first
+    change, and where a change gives no limit, the camera's own limit holds.
+    """
+    last = (
+        changes.groupBy(F.col("camera_id").cast("int").alias("camera_id"), F.col("valid_from").alias("_from"))
+        .agg(F.max(F.struct("change_id", "speed_limit")).getField("speed_limit").cast("int").alias("_changed"))
+        .withColumn("_until", F.lead("_from").over(Window.partitionBy("camera_id").orderBy("_from")))
+    )
+    now = bounded_broadcast(last.withColumnRenamed("camera_id", "_camera"))
+    at = F.col("timestamp")
+    holds = (F.col("camera_id") == F.col("_camera")) & (at >= F.col("_from")) & (F.col("_until").isNull() | (at < F.col("_until")))
+    limited = readings_with_limit(readings, cameras).join(now, holds, "left")
+    limited = limited.withColumn("speed_limit", F.coalesce("_changed", "speed_limit")).drop("_camera", "_from", "_until", "_changed")
+    return limited.withColumn("speed_flag_instant", over_limit("speed_reading", "speed_limit"))
+
+
 SLOT_FACTOR = 4
 # Wider, since a slot of journey steps also holds two bounds of readings on either side.
 STEP_SLOT_FACTOR = 16
@@ -272,12 +292,23 @@ def detect_violations(
     cam_c: int = 3,
     max_gap: str | dt.timedelta = DEFAULT_MAX_GAP,
 ) -> DataFrame:
-    """Every distinct spot and average violation over all complete A, B, C journeys.
+    """Every distinct spot and average violation over all complete A, B, C journeys."""
+    return violations_of(readings_with_limit(readings, cameras), cam_a, cam_b, cam_c, max_gap)
+
+
+def violations_of(
+    limited: DataFrame,
+    cam_a: int = 1,
+    cam_b: int = 2,
+    cam_c: int = 3,
+    max_gap: str | dt.timedelta = DEFAULT_MAX_GAP,
+) -> DataFrame:
+    """Violations over all complete journeys of readings that already have their limit.
 
     The journeys themselves are never listed: spot violations are the speeding readings that are
     part of one, and average violations come from the A, B and B, C pairs that one contains.
     """
-    steps = journey_steps(readings_with_limit(readings, cameras), cam_a, cam_b, cam_c, max_gap)
+    steps = journey_steps(limited, cam_a, cam_b, cam_c, max_gap)
     spot = steps.where("led_to and goes_on and speed_flag_instant").select(
         "car_plate",
         F.lit("instantaneous").alias("type"),

@@ -1,4 +1,10 @@
-"""Violation detection and reading ingest from the camera message stream."""
+"""Violation detection and reading ingest from the camera message stream.
+
+Detection keeps the readings themselves as its state: every micro-batch stores its new readings by
+event date, looks up the earlier readings of the same plates around the same times, and runs the batch
+rule over both. So a plate with any number of readings costs work in proportion to them, the limits are
+read afresh each time, and what is stored afterwards equals the batch result over all readings kept.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +15,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedwatch.functions.speeding import over_limit
-from speedwatch.functions.times import interval_literal
-from speedwatch.operators.detection import VIOLATION_COLUMNS, journey_violations
-from speedwatch.operators.dimension import bounded_broadcast
+from speedwatch.functions.times import interval_micros
+from speedwatch.operators.detection import (
+    VIOLATION_COLUMNS,
+    readings_with_limit,
+    readings_with_limit_in_force,
+    violations_of,
+)
 from speedwatch.operators.documents import daily_documents
-from speedwatch.sources.messages import DECODED_MESSAGE_COLUMNS, parse_event_messages
+from speedwatch.session import checkpoint_root
+from speedwatch.sources.messages import parse_event_messages
 from speedwatch.streaming.sinks import (
     BATCH_COLUMN,
     earlier_batches,
@@ -23,7 +33,6 @@ from speedwatch.streaming.sinks import (
     read_if_present,
     stream_source,
     touched_values,
-    use_rocksdb_state,
     write_batch,
 )
 
@@ -36,10 +45,8 @@ class StreamRun:
 
     tables: dict[str, str]
     dropped_by_watermark: int = 0
-    dropped_join_rows: int = 0
     input_rows: int = 0
     batches: int = 0
-    peak_state_rows: int = 0
     progress: list = field(default_factory=list)
 
 
@@ -48,15 +55,6 @@ def _collect_progress(run: StreamRun, queries) -> StreamRun:
         for p in q.recentProgress:
             run.batches += 1
             run.input_rows += p.get("numInputRows", 0) or 0
-            ops = p.get("stateOperators", []) or []
-            # Each camera role reads the stream through its own deduplication operator; the
-            # readings a batch drops as late are counted once, by the busiest of them.
-            dedup = [o.get("numRowsDroppedByWatermark", 0) or 0 for o in ops if o.get("operatorName", "").startswith("dedupe")]
-            run.dropped_by_watermark += max(dedup, default=0)
-            run.dropped_join_rows += sum(
-                o.get("numRowsDroppedByWatermark", 0) or 0 for o in ops if not o.get("operatorName", "").startswith("dedupe")
-            )
-            run.peak_state_rows = max(run.peak_state_rows, sum(o.get("numRowsTotal", 0) or 0 for o in ops))
             run.progress.append(p)
     return run
 
@@ -65,97 +63,6 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
-def _start(spark: SparkSession, writer, trigger: str | None, state_partitions: int | None = None):
-    """Start a query.
-
-    A drain run (no trigger interval) skips micro-batches without new data: they only evict
-    state, and inner joins emit nothing on eviction. A continuous run keeps them, so state
-    stays bounded while the input is idle. A drain run also sizes its state to the cluster's
-    parallelism (at most the session's shuffle partitions) unless ``state_partitions`` is
-    given; a checkpoint that already exists keeps the partition count it recorded. The
-    settings are read when the query is created, so the session's own values are restored.
-    """
-    settings = {}
-    if trigger is None:
-        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        parts = state_partitions or max(1, min(shuffle, spark.sparkContext.defaultParallelism))
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
-    elif state_partitions:
-        settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        return _trigger(writer, trigger).start()
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-def _role(limited: DataFrame, camera_id: int, x: str) -> DataFrame:
-    return limited.where(F.col("camera_id") == camera_id).select(
-        F.col("car_plate").alias(f"car_plate_{x}"),
-        F.col("event_id").alias(f"event_id_{x}"),
-        F.col("camera_id").alias(f"camera_id_{x}"),
-        F.col("timestamp").alias(f"timestamp_{x}"),
-        F.col("speed_reading").alias(f"speed_reading_{x}"),
-        F.col("speed_limit").alias(f"speed_limit_{x}"),
-        F.col("speed_flag_instant").alias(f"speed_flag_instant_{x}"),
-    )
-
-
-def streaming_journey_violations(
-    readings: DataFrame,
-    cameras: DataFrame,
-    cam_a: int = 1,
-    cam_b: int = 2,
-    cam_c: int = 3,
-    max_gap: str | dt.timedelta = "10 minutes",
-    watermark: str = WATERMARK,
-) -> DataFrame:
-    """Journey violations from a stream of readings, by two watermarked stream-stream joins.
-
-    Readings first pass a watermarked deduplication on event_id: the first message of a
-    reading counts, and a reading more than ``watermark`` behind the newest event time of
-    earlier micro-batches is dropped there (and counted in the progress reports). The first
-    join's start time is carried as epoch microseconds into the second join, which may have
-    only one event-time column per side, and restored afterwards. Join state is kept for
-    ``watermark`` plus the bound, then evicted.
-    """
-    limits = bounded_broadcast(cameras.select(F.col("camera_id").cast("int"), F.col("speed_limit").cast("int")))
-    first = readings.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(["event_id"])
-    limited = first.join(limits, "camera_id", "left").withColumn(
-        "speed_flag_instant", over_limit("speed_reading", "speed_limit")
-    )
-    gap = interval_literal(max_gap)
-    a, b, c = (_role(limited, cam, x) for cam, x in ((cam_a, "a"), (cam_b, "b"), (cam_c, "c")))
-    ab = a.join(
-        b,
-        (F.col("car_plate_a") == F.col("car_plate_b"))
-        & (F.col("timestamp_b") > F.col("timestamp_a"))
-        & (F.col("timestamp_b") <= F.col("timestamp_a") + gap),
-    )
-    ab = ab.withColumn("_ta", F.unix_micros("timestamp_a")).drop("timestamp_a")
-    abc = ab.join(
-        c,
-        (F.col("car_plate_b") == F.col("car_plate_c"))
-        & (F.col("timestamp_c") > F.col("timestamp_b"))
-        & (F.col("timestamp_c") <= F.col("timestamp_b") + gap),
-    )
-    journeys = (
-        abc.withColumn("timestamp_a", F.timestamp_micros("_ta"))
-        .withColumnRenamed("car_plate_a", "car_plate")
-        .withColumn("avg_speed_reading_ab", (F.col("speed_reading_a") + F.col("speed_reading_b")) / 2.0)
-        .withColumn("speed_flag_average_ab", over_limit("avg_speed_reading_ab", "speed_limit_b"))
-        .withColumn("avg_speed_reading_bc", (F.col("speed_reading_b") + F.col("speed_reading_c")) / 2.0)
-        .withColumn("speed_flag_average_bc", over_limit("avg_speed_reading_bc", "speed_limit_c"))
-    )
-    return journey_violations(journeys)
-
-
 def _append_new_violations(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
     fresh = batch.select(*VIOLATION_COLUMNS).distinct().checkpoint(eager=True)
@@ -166,26 +73,124 @@ def _append_new_violations(batch: DataFrame, batch_id: int, table: str) -> None:
     write_batch(fresh, table, batch_id)
 
 
+READING = ["event_id", "car_plate", "camera_id", "timestamp", "speed_reading"]
+ARRIVAL = ["message_timestamp", "topic", "partition", "offset"]
+HOUR = 3_600_000_000
+METRICS = (
+    "finished_at timestamp, input_rows bigint, unreadable bigint, repeated bigint, dropped_readings bigint, "
+    "kept_readings bigint, newest timestamp"
+)
+
+
+def first_messages(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per readable ``event_id``: ``columns`` of the message that arrived first."""
+    first = F.min_by(F.struct(*[c for c in columns if c != "event_id"]), F.struct(*ARRIVAL))
+    return parsed.where(F.col("reason").isNull()).groupBy("event_id").agg(first.alias("r")).select("event_id", "r.*")
+
+
+def _around(readings: DataFrame, reach: int):
+    """A condition on event time: within ``reach`` microseconds of an hour that holds one of ``readings``.
+
+    Adjoining hours become one range, so the condition stays short, and Parquet skips what lies outside.
+    """
+    hours = sorted(r[0] for r in readings.select(F.floor(F.unix_micros("timestamp") / HOUR)).distinct().collect())
+    ranges = []
+    for hour in hours:
+        if ranges and hour * HOUR - reach <= ranges[-1][1]:
+            ranges[-1][1] = (hour + 1) * HOUR + reach
+        else:
+            ranges.append([hour * HOUR - reach, (hour + 1) * HOUR + reach])
+    at = lambda us: F.lit(dt.datetime.fromtimestamp(us / 1e6, dt.timezone.utc))
+    near = F.lit(False)
+    for start, end in ranges:
+        near = near | F.col("timestamp").between(at(start), at(end))
+    return near
+
+
+@dataclass
+class Rule:
+    """What counts as a violation, and how long the stream waits for late readings."""
+
+    cameras: Callable[[], DataFrame]
+    limit_changes: Callable[[], DataFrame] | None
+    cam_a: int
+    cam_b: int
+    cam_c: int
+    max_gap: str | dt.timedelta
+    watermark: str
+
+    def violations(self, readings: DataFrame) -> DataFrame:
+        """Violations of these readings by the limits known now."""
+        if self.limit_changes:
+            limited = readings_with_limit_in_force(readings, self.cameras(), self.limit_changes())
+        else:
+            limited = readings_with_limit(readings, self.cameras())
+        return violations_of(limited, self.cam_a, self.cam_b, self.cam_c, self.max_gap)
+
+    def with_new(self, fresh: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """Violations of the new readings together with earlier ones of the same plates and times.
+
+        Some may be known already, as they need earlier readings only.
+        """
+        fresh = fresh.select(*READING).where(F.col("camera_id").isin(self.cam_a, self.cam_b, self.cam_c))
+        if earlier is not None:
+            # A journey spans two bounds at most.
+            reach = 2 * interval_micros(self.max_gap)
+            days = [d + dt.timedelta(k) for d in touched_values(fresh.select(F.to_date("timestamp").alias("d")), "d") for k in (-1, 0, 1)]
+            old = earlier.where(F.col("date").isin(sorted(set(days)))).where(_around(fresh, reach))
+            fresh = fresh.unionByName(old.select(*READING).join(fresh.select("car_plate").distinct(), "car_plate", "left_semi"))
+        return self.violations(fresh)
+
+
+def _newest_before(spark: SparkSession, batch_id: int, metrics: str) -> dt.datetime | None:
+    """The greatest event time of all micro-batches before this one, which each passes on to the next."""
+    last = read_if_present(spark, f"{metrics}/{BATCH_COLUMN}={batch_id - 1}") if batch_id else None
+    return last.first()["newest"] if last is not None else None
+
+
+def _detect_batch(batch: DataFrame, batch_id: int, out_dir: str, rule: Rule, store_batch: Callable | None) -> None:
+    """One micro-batch; every table it writes is replaced when it is replayed."""
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    parsed = batch.persist()
+    write_batch(
+        parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", F.to_date("message_timestamp").alias("day")),
+        f"{out_dir}/quarantine", batch_id, partition_by="day",
+    )
+    newest = _newest_before(spark, batch_id, f"{out_dir}/metrics")
+    late = F.coalesce(F.unix_micros("timestamp") < F.unix_micros(F.lit(newest)) - interval_micros(rule.watermark), F.lit(False))
+    readings = first_messages(parsed, READING).withColumn("late", late).withColumn("date", F.to_date("timestamp")).checkpoint()
+    counts = parsed.agg(F.count("*"), F.count("reason")).first()
+    about = readings.agg(F.count("*"), F.count_if("late"), F.max("timestamp"), F.min(F.when(~F.col("late"), F.col("date")))).first()
+    parsed.unpersist()
+    write_batch(readings.where("late").drop("late"), f"{out_dir}/late_readings", batch_id)
+    fresh = readings.where("not late").drop("late")
+    earlier = earlier_batches(spark, f"{out_dir}/readings", batch_id)
+    if earlier is not None and about[3]:
+        # A reading's messages agree on its time, or nearly so.
+        seen = earlier.where(F.col("date") >= about[3] - dt.timedelta(1)).select("event_id")
+        fresh = fresh.join(seen, "event_id", "left_anti").checkpoint()
+    write_batch(fresh.hint("rebalance", F.col("date")).sortWithinPartitions("date", "timestamp"), f"{out_dir}/readings", batch_id)
+    kept = fresh.count()
+    table = f"{out_dir}/detected" if store_batch else f"{out_dir}/violations"
+    if kept:
+        _append_new_violations(rule.with_new(fresh, earlier), batch_id, table)
+        if store_batch:
+            new = read_if_present(spark, f"{table}/{BATCH_COLUMN}={batch_id}")
+            if new is not None:
+                store_batch(new, batch_id)
+    row = (
+        dt.datetime.now(dt.timezone.utc), counts[0], counts[1], counts[0] - counts[1] - about[1] - kept, about[1], kept,
+        max((x for x in (newest, about[2]) if x), default=None),
+    )
+    spark.createDataFrame([row], METRICS).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/metrics/{BATCH_COLUMN}={batch_id}")
+
+
 def run_stream_violations(
-    spark: SparkSession,
-    source_dir: str,
-    file_glob: str,
-    cameras: DataFrame,
-    out_dir: str,
-    cam_a: int = 1,
-    cam_b: int = 2,
-    cam_c: int = 3,
-    max_gap: str | dt.timedelta = "10 minutes",
-    watermark: str = WATERMARK,
-    trigger: str | None = None,
-    max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
+    spark: SparkSession, source_dir: str, file_glob: str, cameras: DataFrame, out_dir: str, max_files_per_trigger: int | None = None, **params
 ) -> StreamRun:
     """Detect violations from the message files of a folder; see ``follow_messages``."""
-    messages = message_files(spark, source_dir, file_glob, max_files_per_trigger)
-    return follow_messages(
-        messages, cameras, out_dir, None, cam_a, cam_b, cam_c, max_gap, watermark, trigger, state_partitions
-    )
+    return follow_messages(message_files(spark, source_dir, file_glob, max_files_per_trigger), cameras, out_dir, **params)
 
 
 def message_files(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -196,71 +201,49 @@ def message_files(spark: SparkSession, source_dir: str, file_glob: str, max_file
 
 def follow_messages(
     messages: DataFrame,
-    cameras: DataFrame,
+    cameras: DataFrame | Callable[[], DataFrame],
     out_dir: str,
     store_batch: Callable[[DataFrame, int], None] | None = None,
+    limit_changes: Callable[[], DataFrame] | None = None,
     cam_a: int = 1,
     cam_b: int = 2,
     cam_c: int = 3,
     max_gap: str | dt.timedelta = "10 minutes",
     watermark: str = WATERMARK,
     trigger: str | None = None,
-    state_partitions: int | None = None,
 ) -> StreamRun:
     """Detect violations from any stream of camera messages, from files or a broker, until the input
     is drained (or forever with a ``trigger`` interval).
 
-    New violations are appended to ``<out_dir>/violations`` by date, unless ``store_batch`` takes each
-    micro-batch and its number; it must give the same result when a micro-batch is replayed.
-    Unreadable messages go to ``<out_dir>/quarantine``. Checkpoints under ``<out_dir>``
-    let a restarted run continue without loss or duplicates.
+    The first message of a reading counts. A reading more than ``watermark`` behind the newest event time
+    of earlier micro-batches goes to ``<out_dir>/late_readings`` instead. ``cameras`` and ``limit_changes``
+    can be functions that read a table: each micro-batch calls them, so that changes apply from the next one.
+
+    New violations are appended to ``<out_dir>/violations`` by date. With ``store_batch`` they go to
+    ``<out_dir>/detected`` first, and the function gets those of each micro-batch and its number; it must
+    give the same result when a micro-batch is replayed. Unreadable messages go to ``<out_dir>/quarantine``, and
+    ``<out_dir>/metrics`` has one row per micro-batch. Checkpoints under ``<out_dir>`` let a restarted run
+    continue without loss or duplicates.
     """
     spark = messages.sparkSession
-    use_rocksdb_state(spark)
-    parsed = parse_event_messages(messages)
-    readings = parsed.where(F.col("reason").isNull()).select(*DECODED_MESSAGE_COLUMNS)
-    violations = streaming_journey_violations(readings, cameras, cam_a, cam_b, cam_c, max_gap, watermark)
-    table = f"{out_dir}/violations"
-    q1 = _start(
-        spark,
-        violations.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/violations").foreachBatch(
-            store_batch or (lambda df, bid: _append_new_violations(df, bid, table))
+    rule = Rule(cameras if callable(cameras) else lambda: cameras, limit_changes, cam_a, cam_b, cam_c, max_gap, watermark)
+    query = _trigger(
+        parse_event_messages(messages).writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/violations").foreachBatch(
+            lambda df, number: _detect_batch(df, number, out_dir, rule, store_batch)
         ),
         trigger,
-        state_partitions,
-    )
-    quarantine = parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-    q2 = _trigger(
-        quarantine.writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantine")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine"),
-        trigger,
     ).start()
-    run = StreamRun(
-        tables={"violations": table, "quarantine": f"{out_dir}/quarantine", "metrics": f"{out_dir}/metrics"}
-    )
+    names = ("violations", "quarantine", "metrics", "readings", "late_readings")
+    run = StreamRun(tables={name: f"{out_dir}/{name}" for name in names})
     if trigger is None:
-        q1.awaitTermination()
-        q2.awaitTermination()
-        _collect_progress(run, [q1])
-        write_metrics(spark, run, run.tables["metrics"])
+        query.awaitTermination()
+        _collect_progress(run, [query])
+        metrics = read_if_present(spark, run.tables["metrics"])
+        if metrics is not None:
+            run.dropped_by_watermark = metrics.agg(F.sum("dropped_readings")).first()[0]
     return run
 
 
-def write_metrics(spark: SparkSession, run: StreamRun, path: str) -> None:
-    """Append one row describing a drain run: micro-batches, input rows, readings dropped by
-    the watermark, join rows dropped and the peak state size."""
-    import datetime as _dt
-
-    row = [(
-        _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), run.batches, run.input_rows,
-        run.dropped_by_watermark, run.dropped_join_rows, run.peak_state_rows,
-    )]
-    schema = ("finished_at timestamp, batches int, input_rows bigint, dropped_readings bigint, "
-              "dropped_join_rows bigint, peak_state_rows bigint")
-    spark.createDataFrame(row, schema).write.mode("append").parquet(path)
-
-
 def violations_table(spark: SparkSession, table: str) -> DataFrame:
     """The appended flat violations, without the micro-batch folder column."""
     df = read_if_present(spark, table)
@@ -301,16 +284,7 @@ def _ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str)
                                                         F.to_date("message_timestamp").alias("day")),
         quarantine, batch_id, partition_by="day",
     )
-    readable = batch.where(F.col("reason").isNull())
-    first = F.min_by(
-        F.struct(*[c for c in INGEST_COLUMNS if c != "event_id"]),
-        F.struct("message_timestamp", "topic", "partition", "offset"),
-    )
-    fresh = (
-        readable.groupBy("event_id").agg(first.alias("r")).select("event_id", "r.*")
-        .withColumn("date", F.to_date("timestamp"))
-        .checkpoint(eager=True)
-    )
+    fresh = first_messages(batch, INGEST_COLUMNS).withColumn("date", F.to_date("timestamp")).checkpoint(eager=True)
     seen = earlier_batches(spark, table, batch_id, "date", touched_values(fresh, "date"))
     if seen is not None:
         fresh = fresh.join(seen.select("event_id"), "event_id", "left_anti")

@@ -119,8 +119,8 @@ def test_late_readings_are_dropped_and_counted(spark, tmp_path):
     assert got.where(F.col("timestamp_start") < F.lit(t0)).count() == 0
     assert got.count() == 10
     assert run.dropped_by_watermark == 3
-    metrics = spark.read.parquet(run.tables["metrics"]).first()
-    assert metrics.dropped_readings == 3 and metrics.batches == 3 and metrics.input_rows == 9
+    metrics = spark.read.parquet(run.tables["metrics"]).agg(F.sum("dropped_readings"), F.count("*"), F.sum("input_rows")).first()
+    assert tuple(metrics) == (3, 3, 9)
 
 
 def test_feed_monitor_over_many_micro_batches_equals_batch(spark, sf001):
