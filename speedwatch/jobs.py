@@ -5,23 +5,26 @@ Store layout under one folder:
 * ``cameras``, ``vehicles`` (replaced as a whole on each load), ``vehicles_quarantine``
 * ``violations/source=live|historic/date=YYYY-MM-DD`` — the flat system of record
 * ``historic_quarantine`` — past violations set aside, with the reason
-* ``documents/date=YYYY-MM-DD`` — one document per plate and day, rebuilt for touched dates
-* ``feed/micro_batch=N`` — documents published as Extended JSON when live detection adds to them
-* ``quarantine`` — unreadable camera messages, with the reason
+* ``documents/version=N`` — one document per plate and day; each change writes the documents it touches
+  anew, and ``stored_documents`` reads the latest version of each
+* ``feed/version=N`` — the same documents as Extended JSON, published whenever any job adds to them
+* ``readings``, ``late_readings``, ``quarantine``, ``metrics`` — what the stream kept, what came too late,
+  what could not be read, and one row of counts per micro-batch
 * ``monitor/`` — the dashboard's minute counts and speed series, kept from ``feed``
 * ``travel_time/`` — violations and documents of the travel-time rule, apart from the others
 
 Loads and retention rewrite dates that live detection may also write, so run them while it is stopped.
 
-Every write is either a whole-table replacement or a dynamic overwrite of the partitions a run
-touches, so running a job twice on the same input leaves the store unchanged. A write error
-raises and fails the job instead of dropping rows.
+The violations are the record that everything else follows from: jobs add only those not stored yet,
+so running a job twice on the same input leaves the store unchanged. A write error raises and fails the
+job instead of dropping rows.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +41,7 @@ from speedwatch.session import checkpoint_root, prepare
 from speedwatch.sources import feed as feed_codec
 from speedwatch.sources.messages import kafka_messages
 from speedwatch.sources.readings import stored_cameras
-from speedwatch.streaming.detection import StreamRun, follow_messages, message_files, violations_table
+from speedwatch.streaming.detection import StreamRun, follow_messages, message_files, violation_schema, violations_table
 from speedwatch.streaming.feed import run_feed_monitor
 from speedwatch.streaming.sinks import in_values, read_if_present, touched_values
 
@@ -55,10 +58,6 @@ def _by_date(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", F.col("date"))
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    _by_date(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-
-
 def _clear_dates(stored: DataFrame, path: str, dates: list) -> None:
     """Leave the given dates of the table at ``path`` without rows; other dates are not touched."""
     fields = [f for f in stored.schema.fields if f.name != "date"]
@@ -91,34 +90,64 @@ def stored_violations(spark: SparkSession, store: str) -> DataFrame | None:
     return read_if_present(spark, f"{store}/violations")
 
 
-def rebuild_documents(spark: SparkSession, store: str, dates: DataFrame) -> None:
-    """Regroup the daily documents of the given dates from both sources' violations."""
-    # The touched dates are few (bounded by the calendar); a static filter prunes the scan.
-    touched = touched_values(dates, "date")
+def stored_documents(spark: SparkSession, store: str) -> DataFrame | None:
+    """The current document of every plate and day."""
+    versions = read_if_present(spark, f"{store}/documents")
+    return None if versions is None else docs.latest_documents(versions)
+
+
+def update_documents(spark: SparkSession, store: str, changed: DataFrame) -> None:
+    """Regroup the documents of the given plates and dates from both sources, and publish them whole.
+
+    A document that has no violations left becomes empty, which removes it. No other document is
+    read or written.
+    """
+    changed = changed.select("car_plate", "date").distinct().checkpoint()
+    if changed.isEmpty():
+        return
+    versions = read_if_present(spark, f"{store}/documents")
+    version = 1 + (versions.agg(F.max("version")).first()[0] if versions is not None else 0)
     flat = stored_violations(spark, store)
-    left = []
-    if flat is not None:
-        rows = flat.where(in_values("date", touched)).select(*FLAT_VIOLATION_COLUMNS)
-        grouped = docs.daily_documents(rows).checkpoint(eager=True)
-        _overwrite_dates(grouped, f"{store}/documents")
-        left = touched_values(grouped, "date")
+    rows = spark.createDataFrame([], violation_schema()) if flat is None else flat.where(in_values("date", touched_values(changed, "date")))
+    grouped = docs.daily_documents(docs.same_plate_days(rows.select(*FLAT_VIOLATION_COLUMNS), changed)).alias("d")
+    same = F.col("c.car_plate").eqNullSafe(F.col("d.car_plate")) & F.col("c.date").eqNullSafe(F.col("d.date"))
+    empty = F.array().cast(grouped.schema["violations"].dataType)
+    changed.alias("c").join(grouped, same, "left").select(
+        "c.car_plate", "c.date", F.coalesce("violations", empty).alias("violations"),
+        F.coalesce("violation_count", F.lit(0)).alias("violation_count"), "max_speed",
+    ).write.mode("overwrite").parquet(f"{store}/documents/version={version}")
+    written = spark.read.parquet(f"{store}/documents/version={version}").where("violation_count > 0")
+    feed_codec.encode_documents(written).select(
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("published_at"), F.col("json").alias("doc")
+    ).write.mode("overwrite").parquet(f"{store}/feed/version={version}")
+
+
+def compact_documents(spark: SparkSession, store: str) -> None:
+    """Keep only the current version of each document. Run it while no other job writes."""
+    checkpoint_root(spark)
     stored = read_if_present(spark, f"{store}/documents")
     if stored is not None:
-        _clear_dates(stored, f"{store}/documents", [d for d in touched if d not in left])
+        newest = stored.agg(F.max("version")).first()[0]
+        docs.latest_documents(stored).withColumn("version", F.lit(newest)).checkpoint().write.mode("overwrite").partitionBy("version").parquet(f"{store}/documents")
 
 
-def write_live_violations(spark: SparkSession, violations: DataFrame, store: str) -> None:
-    """Store detected violations under ``source=live``, rewriting only the dates they touch."""
+def write_live_violations(spark: SparkSession, violations: DataFrame, store: str, same: list[str] | None = None) -> None:
+    """Add the violations that are not stored yet under ``source=live`` and bring their documents up to date.
+
+    Violations are the same if their ids are, or all columns of ``same`` if given. Stored ones never change.
+    """
     checkpoint_root(spark)
-    v = violations.select(*FLAT_VIOLATION_COLUMNS).distinct()
+    new = violations.select(*FLAT_VIOLATION_COLUMNS).dropDuplicates(same or ["violation_id"]).checkpoint()
     existing = stored_violations(spark, store)
-    if existing is not None and "source" in existing.columns:
-        # Keep what earlier runs stored for the same dates: detection only ever adds.
-        old = existing.where((F.col("source") == "live") & in_values("date", touched_values(v, "date")))
-        v = v.unionByName(old.select(*FLAT_VIOLATION_COLUMNS)).distinct()
-    v = v.checkpoint(eager=True)
-    _overwrite_dates(v, f"{store}/violations/source=live")
-    rebuild_documents(spark, store, v.select("date"))
+    fresh = new
+    if existing is not None:
+        old = existing.where(in_values("date", touched_values(new, "date")))
+        old = old.where("source = 'live'") if same is None else old
+        keys = same or ["violation_id"]
+        old = old.select(*(F.col(c).alias(f"_{c}") for c in keys))
+        fresh = new.join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left_anti").checkpoint()
+    _by_date(fresh).write.mode("append").partitionBy("date").parquet(f"{store}/violations/source=live")
+    update_documents(spark, store, new)
 
 
 def detect(spark: SparkSession, tables_dir: str, store: str, **params) -> DataFrame:
@@ -145,31 +174,11 @@ def recover_late(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     return violations_table(spark, f"{store}/violations/source=live")
 
 
-def _store_and_publish(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Store a micro-batch's violations, then publish every document that holds one of them, whole.
-
-    A replay stores nothing new and publishes the same documents again, which adds nothing for readers.
-    """
-    spark = batch.sparkSession
-    new = batch.select(*FLAT_VIOLATION_COLUMNS).distinct().checkpoint(eager=True)
-    if new.isEmpty():
-        return
-    write_live_violations(spark, new, store)
-    changed = new.select(F.col("car_plate").alias("_plate"), F.col("date").alias("_date")).distinct()
-    stored = spark.read.parquet(f"{store}/documents").where(in_values("date", touched_values(new, "date")))
-    same = F.col("car_plate").eqNullSafe(F.col("_plate")) & F.col("date").eqNullSafe(F.col("_date"))
-    feed_codec.encode_documents(stored.join(changed, same, "left_semi")).select(
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("published_at"),
-        F.col("json").alias("doc"),
-    ).write.mode("overwrite").parquet(f"{store}/feed/micro_batch={batch_id}")
-
-
-def follow(messages: DataFrame, cameras: DataFrame, store: str, **params) -> StreamRun:
+def follow(messages: DataFrame, cameras: DataFrame | Callable[[], DataFrame], store: str, **params) -> StreamRun:
     """Detect violations from a stream of camera messages into the store, its documents and its feed."""
     prepare(messages.sparkSession)
     checkpoint_root(messages.sparkSession)
-    return follow_messages(messages, cameras, store, lambda df, number: _store_and_publish(df, number, store), **params)
+    return follow_messages(messages, cameras, store, lambda new, _: write_live_violations(new.sparkSession, new, store), **params)
 
 
 def monitor(spark: SparkSession, store: str, trigger: str | None = None) -> StreamRun:
@@ -188,36 +197,24 @@ def load_history(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     hist_in = inputs.table(spark, tables_dir, "violation_history")
     _overwrite(registry.historic_quarantine(hist_in), f"{store}/historic_quarantine")
     hist = registry.historic_violations(hist_in).checkpoint(eager=True)
+    changed = hist.select("car_plate", "date")
     existing = stored_violations(spark, store)
-    old_dates = None
-    if existing is not None and "source" in existing.columns:
-        old_dates = existing.where(F.col("source") == "historic").select("date").distinct().checkpoint(eager=True)
+    if existing is not None:
+        changed = changed.unionByName(existing.where("source = 'historic'").select("car_plate", "date")).distinct().checkpoint()
     _by_date(hist).write.mode("overwrite").partitionBy("date").parquet(f"{store}/violations/source=historic")
-    dates = hist.select("date") if old_dates is None else hist.select("date").unionByName(old_dates)
-    rebuild_documents(spark, store, dates)
+    update_documents(spark, store, changed)
     return violations_table(spark, f"{store}/violations/source=historic")
 
 
 def upsert(spark: SparkSession, store: str, new_violations: DataFrame) -> DataFrame:
-    """Merge new violations into the stored documents of the dates they touch.
+    """Merge new violations into the store and return its documents.
 
-    Documents of other dates are not read or written. Stored elements are never changed;
-    merging the same violations again adds nothing.
+    A violation is new unless one of the same plate, type, cameras, times and speed is stored, from
+    either source. Merging the same violations again adds nothing.
     """
     prepare(spark)
-    checkpoint_root(spark)
-    new = new_violations.select(*FLAT_VIOLATION_COLUMNS)
-    stored = read_if_present(spark, f"{store}/documents")
-    if stored is None:
-        merged = docs.daily_documents(new).select("car_plate", "date", "violations", "violation_count")
-    else:
-        touched = stored.where(in_values("date", touched_values(new, "date")))
-        merged = docs.upsert_documents(touched, new).drop("added")
-    merged = merged.withColumn(
-        "max_speed", F.array_max(F.transform("violations", lambda e: e.getField("measured_speed")))
-    ).checkpoint(eager=True)
-    _overwrite_dates(merged, f"{store}/documents")
-    return spark.read.parquet(f"{store}/documents")
+    write_live_violations(spark, new_violations, store, ["car_plate", "date", *docs.CONTENT_KEY])
+    return stored_documents(spark, store)
 
 
 def apply_retention(spark: SparkSession, store: str, as_of: dt.date) -> DataFrame | None:
@@ -226,12 +223,17 @@ def apply_retention(spark: SparkSession, store: str, as_of: dt.date) -> DataFram
     Only the expired dates are rewritten.
     """
     prepare(spark)
-    for table in ("violations/source=live", "violations/source=historic", "documents"):
-        stored = read_if_present(spark, f"{store}/{table}")
+    checkpoint_root(spark)
+    changed = []
+    for source in ("live", "historic"):
+        stored = read_if_present(spark, f"{store}/violations/source={source}")
         if stored is not None:
             dates = stored.select("date").distinct()
-            expired = dates.subtract(docs.apply_retention(dates, as_of))
-            _clear_dates(stored, f"{store}/{table}", touched_values(expired, "date"))
+            expired = touched_values(dates.subtract(docs.apply_retention(dates, as_of)), "date")
+            changed.append(stored.where(in_values("date", expired)).select("car_plate", "date").distinct().checkpoint())
+            _clear_dates(stored, f"{store}/violations/source={source}", expired)
+    for plate_days in changed:
+        update_documents(spark, store, plate_days)
     return stored_violations(spark, store)
 
 
@@ -245,7 +247,7 @@ def publish_event_messages(spark: SparkSession, tables_dir: str, out: str) -> No
 def relay(spark: SparkSession, store: str, cursor: dt.datetime, out: str) -> dt.datetime:
     """Publish documents holding a violation after ``cursor`` as Extended JSON; return the next cursor."""
     prepare(spark)
-    stored = spark.read.parquet(f"{store}/documents")
+    stored = stored_documents(spark, store)
     selected = docs.change_feed(stored, cursor)
     feed_codec.encode_documents(selected).write.mode("append").json(out)
     return docs.next_cursor(stored, cursor).first()["next_cursor"]

@@ -49,6 +49,22 @@ def daily_documents(violations: DataFrame) -> DataFrame:
     )
 
 
+def latest_documents(versions: DataFrame, version: str = "version") -> DataFrame:
+    """The current documents of a table that holds every version of each: those with the greatest ``version``.
+
+    A document whose latest version is empty no longer exists. Filters on plate and date reach the files.
+    """
+    fields = ["violations", "violation_count", "max_speed"]
+    latest = versions.groupBy("car_plate", "date").agg(F.max_by(F.struct(*fields), version).alias("latest"))
+    return latest.select("car_plate", "date", *(f"latest.{f}" for f in fields)).where("violation_count > 0")
+
+
+def same_plate_days(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows whose plate and date occur in ``changed``; null is a value like any other."""
+    keys = changed.select(F.col("car_plate").alias("_plate"), F.col("date").alias("_date")).distinct()
+    return rows.join(keys, F.col("car_plate").eqNullSafe(F.col("_plate")) & F.col("date").eqNullSafe(F.col("_date")), "left_semi")
+
+
 def documents_by_source(stored: DataFrame) -> DataFrame:
     """One document per plate and date over all sources, with the number of violations from each.
 

@@ -27,9 +27,9 @@ def find_stored_violations(spark: SparkSession, store: str, **params) -> DataFra
 
 
 def documents_of_day(spark: SparkSession, store: str, day: dt.date) -> DataFrame:
-    """The stored documents of one UTC day: a single date folder is read."""
+    """The stored documents of one UTC day; the filter reaches the files, which hold the versions."""
     prepare(spark)
-    return spark.read.parquet(f"{store}/documents").where(F.col("date") == F.lit(day))
+    return docs.latest_documents(spark.read.parquet(f"{store}/documents")).where(F.col("date") == F.lit(day))
 
 
 def stored_map_report(spark: SparkSession, store: str, day: dt.date, hour: int | None = None) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from speedwatch import jobs
-from speedwatch.operators.documents import daily_documents, documents_by_source
+from speedwatch.operators.documents import daily_documents, documents_by_source, latest_documents
 from speedwatch.plans import inputs
 from speedwatch.session import prepare, run_folder
 from speedwatch.streaming import detection as sd
 from speedwatch.streaming import feed as sf
-from speedwatch.streaming.sinks import read_if_present, read_or_empty
+from speedwatch.streaming.sinks import BATCH_COLUMN, read_if_present, read_or_empty
 
 READINGS = (
     "event_id string, batch_id int, car_plate string, camera_id int, timestamp timestamp, speed_reading double, "
@@ -49,10 +49,10 @@ def stream_daily_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_daily_documents")
     run = sd.run_stream_violations(spark, tables_dir, "event_message.parquet", inputs.cameras(spark, tables_dir), out)
     docs = sd.run_stream_documents(spark, run.tables["violations"], out)
-    found = read_if_present(spark, docs.tables["documents"])
-    if found is None:
-        found = daily_documents(sd.violations_table(spark, run.tables["violations"]))
-    return found.select("car_plate", "date", "violations", "violation_count", "max_speed")
+    versions = read_if_present(spark, docs.tables["documents"])
+    if versions is None:
+        return daily_documents(sd.violations_table(spark, run.tables["violations"]))
+    return latest_documents(versions, BATCH_COLUMN).select("car_plate", "date", "violations", "violation_count", "max_speed")
 
 
 def live_violation_store(spark: SparkSession, tables_dir: str) -> DataFrame:

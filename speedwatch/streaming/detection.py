@@ -22,14 +22,13 @@ from speedwatch.operators.detection import (
     readings_with_limit_in_force,
     violations_of,
 )
-from speedwatch.operators.documents import daily_documents
+from speedwatch.operators.documents import daily_documents, explode_documents, latest_documents, same_plate_days
 from speedwatch.session import checkpoint_root
 from speedwatch.sources.messages import parse_event_messages
 from speedwatch.streaming.sinks import (
     BATCH_COLUMN,
     earlier_batches,
     in_values,
-    overwrite_partitions,
     read_if_present,
     stream_source,
     touched_values,
@@ -78,7 +77,7 @@ ARRIVAL = ["message_timestamp", "topic", "partition", "offset"]
 HOUR = 3_600_000_000
 METRICS = (
     "finished_at timestamp, input_rows bigint, unreadable bigint, repeated bigint, dropped_readings bigint, "
-    "kept_readings bigint, newest timestamp"
+    "kept_readings bigint, newest bigint"
 )
 
 
@@ -142,10 +141,10 @@ class Rule:
         return self.violations(fresh)
 
 
-def _newest_before(spark: SparkSession, batch_id: int, metrics: str) -> dt.datetime | None:
-    """The greatest event time of all micro-batches before this one, which each passes on to the next."""
+def _newest_before(spark: SparkSession, batch_id: int, metrics: str) -> int | None:
+    """The greatest event time, in microseconds, of all micro-batches before this one; each passes it on."""
     last = read_if_present(spark, f"{metrics}/{BATCH_COLUMN}={batch_id - 1}") if batch_id else None
-    return last.first()["newest"] if last is not None else None
+    return last.select(F.unix_micros("newest")).first()[0] if last is not None else None
 
 
 def _detect_batch(batch: DataFrame, batch_id: int, out_dir: str, rule: Rule, store_batch: Callable | None) -> None:
@@ -158,10 +157,10 @@ def _detect_batch(batch: DataFrame, batch_id: int, out_dir: str, rule: Rule, sto
         f"{out_dir}/quarantine", batch_id, partition_by="day",
     )
     newest = _newest_before(spark, batch_id, f"{out_dir}/metrics")
-    late = F.coalesce(F.unix_micros("timestamp") < F.unix_micros(F.lit(newest)) - interval_micros(rule.watermark), F.lit(False))
+    late = F.coalesce(F.unix_micros("timestamp") < F.lit(newest).cast("long") - interval_micros(rule.watermark), F.lit(False))
     readings = first_messages(parsed, READING).withColumn("late", late).withColumn("date", F.to_date("timestamp")).checkpoint()
     counts = parsed.agg(F.count("*"), F.count("reason")).first()
-    about = readings.agg(F.count("*"), F.count_if("late"), F.max("timestamp"), F.min(F.when(~F.col("late"), F.col("date")))).first()
+    about = readings.agg(F.count("*"), F.count_if("late"), F.max(F.unix_micros("timestamp")), F.min(F.when(~F.col("late"), F.col("date")))).first()
     parsed.unpersist()
     write_batch(readings.where("late").drop("late"), f"{out_dir}/late_readings", batch_id)
     fresh = readings.where("not late").drop("late")
@@ -181,9 +180,10 @@ def _detect_batch(batch: DataFrame, batch_id: int, out_dir: str, rule: Rule, sto
                 store_batch(new, batch_id)
     row = (
         dt.datetime.now(dt.timezone.utc), counts[0], counts[1], counts[0] - counts[1] - about[1] - kept, about[1], kept,
-        max((x for x in (newest, about[2]) if x), default=None),
+        max((x for x in (newest, about[2]) if x is not None), default=None),
     )
-    spark.createDataFrame([row], METRICS).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/metrics/{BATCH_COLUMN}={batch_id}")
+    row = spark.createDataFrame([row], METRICS).withColumn("newest", F.timestamp_micros("newest"))
+    row.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/metrics/{BATCH_COLUMN}={batch_id}")
 
 
 def run_stream_violations(
@@ -321,16 +321,14 @@ def run_stream_ingest(
 
 
 def _documents_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    spark = batch.sparkSession
+    """Write a new version of each document that gains violations, and of no other."""
     new = batch.select(*VIOLATION_COLUMNS).checkpoint(eager=True)
-    stored = read_if_present(spark, table)
+    earlier = earlier_batches(batch.sparkSession, table, batch_id)
     rows = new
-    if stored is not None:
-        dates = touched_values(new, "date")
-        old = stored.where(in_values("date", dates)).select("car_plate", "date", F.inline("violations"))
-        rows = new.unionByName(old.select(*VIOLATION_COLUMNS))
-    docs = daily_documents(rows.distinct()).checkpoint(eager=True)
-    overwrite_partitions(docs, table, "date")
+    if earlier is not None:
+        old = latest_documents(earlier.where(in_values("date", touched_values(new, "date"))), BATCH_COLUMN)
+        rows = new.unionByName(same_plate_days(explode_documents(old), new).select(*VIOLATION_COLUMNS)).distinct()
+    daily_documents(rows).write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
 
 
 def run_stream_documents(
@@ -341,8 +339,8 @@ def run_stream_documents(
 ) -> StreamRun:
     """Keep daily documents current from the appended violation table, read as a stream.
 
-    Each micro-batch regroups every document of the dates it touches (stored elements plus new
-    ones) and rewrites only those dates; a replay regroups to the same documents.
+    Each micro-batch writes the documents it adds to anew, beside their earlier versions;
+    ``latest_documents`` gives the current ones. A replay writes the same documents again.
     """
     from pyspark.sql import types as T
 

@@ -10,7 +10,9 @@ from tests.helpers import spark_rows
 
 
 def _snapshot(spark, path):
-    return sorted(spark_rows(spark.read.parquet(path)), key=repr)
+    store, table = path.rsplit("/", 1)
+    rows = jobs.stored_documents(spark, store) if table == "documents" else spark.read.parquet(path)
+    return sorted(spark_rows(rows), key=repr)
 
 
 def test_detect_and_history_are_idempotent(spark, sf001):
@@ -28,7 +30,7 @@ def test_detect_and_history_are_idempotent(spark, sf001):
     assert first == second
     v = spark.read.parquet(f"{store}/violations")
     assert {r[0] for r in v.select("source").distinct().collect()} == {"live", "historic"}
-    docs = spark.read.parquet(f"{store}/documents")
+    docs = jobs.stored_documents(spark, store)
     assert docs.agg(F.sum("violation_count")).first()[0] == v.count()
     q = spark.read.parquet(f"{store}/historic_quarantine")
     assert q.where(F.col("reason").isNull()).count() == 0 and q.count() > 0
@@ -52,7 +54,7 @@ def test_retention_drops_expired_dates(spark, sf001):
     kept = jobs.apply_retention(spark, store, as_of)
     assert kept.where(F.col("date") <= F.lit(cutoff)).count() == 0
     assert kept.count() > 0
-    docs = spark.read.parquet(f"{store}/documents")
+    docs = jobs.stored_documents(spark, store)
     assert docs.where(F.col("date") <= F.lit(cutoff)).count() == 0
 
 
@@ -63,7 +65,7 @@ def test_relay_publishes_and_advances_the_cursor(spark, sf001):
     start = dt.datetime(2026, 3, 20)
     nxt = jobs.relay(spark, store, start, out)
     sent = spark.read.json(out)
-    docs = spark.read.parquet(f"{store}/documents")
+    docs = jobs.stored_documents(spark, store)
     selected = docs.where(F.exists("violations", lambda e: e.getField("timestamp_start") > F.lit(start)))
     assert sent.count() == selected.count() > 0
     assert nxt >= start

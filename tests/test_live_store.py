@@ -46,13 +46,13 @@ def test_both_sources_share_the_store(spark, tmp_path):
         jobs.follow(message_files(spark, f"{messages}/*", "*.parquet"), cameras, store)
 
     def documents():
-        return {(r.car_plate, str(r.date)): r.violation_count for r in spark.read.parquet(f"{store}/documents").collect()}
+        return {(r.car_plate, str(r.date)): r.violation_count for r in jobs.stored_documents(spark, store).collect()}
 
     assert documents() == {("P 1", "2026-03-02"): 6, ("P 2", "2026-03-02"): 5, ("P 1", "2020-01-01"): 1}
     assert find_stored_violations(spark, store, car_plate="P 2").count() == 5
     jobs.monitor(spark, store)
     counted = spark.read.parquet(f"{store}/monitor/minute_counts").agg(F.sum("violations")).first()[0]
-    assert counted == 11, "published documents are whole, past violations included"
+    assert counted == 12, "every stored violation is published, past ones included"
 
     jobs.load_history(spark, _history(spark, tmp_path / "b", ["2021-01-01"]), store)
     after_reload = {("P 1", "2026-03-02"): 5, ("P 2", "2026-03-02"): 5, ("P 1", "2021-01-01"): 1}

@@ -173,7 +173,7 @@ def test_ingest_resumes_after_a_stop(spark, sf001):
 
 
 def test_documents_follow_violations_across_runs(spark, sf001):
-    from speedwatch.operators.documents import daily_documents
+    from speedwatch.operators.documents import daily_documents, latest_documents
 
     folder = _split_messages(spark, sf001, 3)
     out = tempfile.mkdtemp(prefix="docs-run-")
@@ -185,7 +185,7 @@ def test_documents_follow_violations_across_runs(spark, sf001):
     _publish(folder, 3)
     sd.run_stream_violations(spark, folder, "event_message-*.parquet", cams, out, max_files_per_trigger=1)
     d = sd.run_stream_documents(spark, v.tables["violations"], out)
-    got = spark.read.parquet(d.tables["documents"]).select(
+    got = latest_documents(spark.read.parquet(d.tables["documents"]), "micro_batch").select(
         "car_plate", "date", "violations", "violation_count", "max_speed"
     )
     expected = daily_documents(spark.read.parquet(v.tables["violations"]).select(*VIOLATION_COLUMNS))
