@@ -41,7 +41,7 @@ from speedwatch.session import checkpoint_root, prepare
 from speedwatch.sources import feed as feed_codec
 from speedwatch.sources.messages import kafka_messages
 from speedwatch.sources.readings import stored_cameras
-from speedwatch.streaming.detection import StreamRun, follow_messages, message_files, violation_schema, violations_table
+from speedwatch.streaming.detection import StreamRun, follow_messages, message_files, recover_dropped, run_stream_ingest, violation_schema, violations_table
 from speedwatch.streaming.feed import run_feed_monitor
 from speedwatch.streaming.sinks import in_values, read_if_present, touched_values
 
@@ -174,6 +174,15 @@ def recover_late(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
     return violations_table(spark, f"{store}/violations/source=live")
 
 
+def recover_dropped_readings(spark: SparkSession, store: str, cameras: DataFrame) -> None:
+    """Add the violations that ``follow`` lost to its watermark; a second run adds nothing."""
+    prepare(spark)
+    checkpoint_root(spark)
+    found = recover_dropped(spark, store, cameras)
+    if found is not None:
+        write_live_violations(spark, found, store)
+
+
 def follow(messages: DataFrame, cameras: DataFrame | Callable[[], DataFrame], store: str, **params) -> StreamRun:
     """Detect violations from a stream of camera messages into the store, its documents and its feed."""
     prepare(messages.sparkSession)
@@ -284,6 +293,19 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--tables", required=True)
     s.add_argument("--store", required=True)
     s.add_argument("--trigger", default=None)
+    d = sub.add_parser("recover-stream", help="add what the stream lost to late readings")
+    d.add_argument("--tables", required=True)
+    d.add_argument("--store", required=True)
+    g = sub.add_parser("merge", help="merge violations from Parquet files")
+    g.add_argument("--violations", required=True)
+    g.add_argument("--store", required=True)
+    i = sub.add_parser("ingest", help="keep decoded readings from message files")
+    i.add_argument("--messages", required=True)
+    i.add_argument("--glob", default="*.parquet")
+    i.add_argument("--out", required=True)
+    i.add_argument("--trigger", default=None)
+    c = sub.add_parser("compact", help="drop outdated document versions")
+    c.add_argument("--store", required=True)
     args = p.parse_args(argv)
     spark = prepare(SparkSession.builder.appName(f"speedwatch-{args.job}").getOrCreate())
     if args.job == "cameras":
@@ -303,11 +325,19 @@ def main(argv: list[str] | None = None) -> None:
             messages = kafka_messages(spark, args.brokers, args.topics)
         else:
             messages = message_files(spark, args.messages, args.glob)
-        follow(messages, inputs.cameras(spark, args.tables), args.store, trigger=args.trigger)
+        follow(messages, lambda: inputs.cameras(spark, args.tables), args.store, trigger=args.trigger)
     elif args.job == "travel-time":
         detect_by_travel_time(spark, args.tables, args.store, max_gap=args.max_gap)
     elif args.job == "recover":
         recover_late(spark, args.tables, args.store)
+    elif args.job == "recover-stream":
+        recover_dropped_readings(spark, args.store, inputs.cameras(spark, args.tables))
+    elif args.job == "merge":
+        upsert(spark, args.store, spark.read.parquet(args.violations))
+    elif args.job == "ingest":
+        run_stream_ingest(spark, args.messages, args.glob, args.out, args.trigger)
+    elif args.job == "compact":
+        compact_documents(spark, args.store)
     elif args.job == "relay":
         print(relay(spark, args.store, args.after, args.out).isoformat())
     elif args.job == "monitor":

@@ -336,6 +336,27 @@ def violations_of(
     return with_violation_id_and_date(found).select(*VIOLATION_COLUMNS)
 
 
+def rejudge_violations(readings: DataFrame, cameras: DataFrame, changes: DataFrame, **params) -> DataFrame:
+    """Violations by each camera's own limit and by the limits in force, compared.
+
+    ``outcome`` is withdrawn, added or kept. Both limits are those of the camera and time that decide: the
+    end of an average violation, else the reading's.
+    """
+    keys = ["car_plate", "type", "camera_id_start", "camera_id_end", "timestamp_start", "timestamp_end", "measured_speed", "date"]
+    before = violations_of(readings_with_limit(readings, cameras), **params).select(*keys, F.lit(1).alias("held"))
+    after = violations_of(readings_with_limit_in_force(readings, cameras, changes), **params).select(*keys, F.lit(2).alias("held"))
+    judged = before.unionByName(after).groupBy(*keys).agg(F.sum("held").alias("held"))
+    decisive = judged.withColumns({
+        "camera_id": F.coalesce("camera_id_end", "camera_id_start"),
+        "timestamp": F.coalesce("timestamp_end", "timestamp_start"),
+        "speed_reading": F.col("measured_speed"),
+    })
+    own = readings_with_limit(decisive, cameras).withColumnRenamed("speed_limit", "limit_before").drop("speed_flag_instant")
+    both = readings_with_limit_in_force(own, cameras, changes)
+    outcome = F.element_at(F.array(F.lit("withdrawn"), F.lit("added"), F.lit("kept")), F.col("held").cast("int"))
+    return both.select(*keys, outcome.alias("outcome"), "limit_before", F.col("speed_limit").alias("limit_after"))
+
+
 def compliant_journeys(journey_rows: DataFrame) -> DataFrame:
     """Journeys with all five flags false; they produce no violation and are not stored."""
     flags = [

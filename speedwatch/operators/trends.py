@@ -62,6 +62,23 @@ def count_spikes(per_minute: DataFrame) -> DataFrame:
     return prev.select("bucket", "violations", "previous_violations", spike.alias("spike"))
 
 
+def minutes_by_source(violations: DataFrame, past: DataFrame) -> DataFrame:
+    """Violations per minute of their start, split into past and live ones, with the spikes of their sum.
+
+    ``past`` holds the past violations, of which only the ids matter.
+    """
+    known = past.select("violation_id", F.lit(1).alias("historic")).distinct()
+    counts = (
+        violations.where("timestamp_start is not null").join(known, "violation_id", "left")
+        .groupBy(F.date_trunc("minute", "timestamp_start").alias("bucket"))
+        .agg(F.count("historic").alias("historic"), F.count("*").alias("violations"))
+    )
+    spikes = count_spikes(counts.select("bucket", "violations"))
+    return counts.drop("violations").join(spikes, "bucket").select(
+        "bucket", "historic", (F.col("violations") - F.col("historic")).alias("live"), "violations", "previous_violations", "spike"
+    )
+
+
 def count_intensity(retained: DataFrame) -> DataFrame:
     """Each retained bucket's count relative to the busiest one, never below 0.2.
 

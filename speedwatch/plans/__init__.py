@@ -2,11 +2,13 @@
 
 Reference SQL for DuckDB sits beside the jobs as ``<name>.sql`` files; ``reference_sql``
 loads one by name. They state the same results over views named after the tables. ``{violation_id}``
-in a statement stands for the id of the violation in ``type, cs, ce, ts_s, ts_e, speed, car_plate``.
+in a statement stands for the id of the violation in ``type, cs, ce, ts_s, ts_e, speed, car_plate``, and the
+name of another statement in braces for its rows.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -20,7 +22,9 @@ VIOLATION_ID = """left(sha256(concat_ws('|', type,
 
 def reference_sql(name: str) -> str:
     """The DuckDB statement stating what job ``name`` returns."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text().replace("{violation_id}", VIOLATION_ID)
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    named = lambda m: VIOLATION_ID if m[1] == "violation_id" else f"({reference_sql(m[1])})"
+    return re.sub(r"\{([a-z_]+)\}", named, text)
 
 
 def reference_sql_names() -> list[str]:

@@ -9,7 +9,9 @@ from speedwatch.operators import detection as det
 from speedwatch.operators import routes
 from speedwatch.operators.dimension import bounded_broadcast
 from speedwatch.plans import inputs
+from speedwatch.sources.messages import parse_event_messages
 from speedwatch.sources.readings import READING_COLUMNS
+from speedwatch.streaming.detection import READING, first_messages
 
 MAX_GAP = det.DEFAULT_MAX_GAP
 
@@ -171,3 +173,11 @@ def camera_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("speed_reading").alias("mean_speed"),
         F.max("speed_reading").alias("max_speed"),
     )
+
+
+def rejudge_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What corrected speed limits change: violations withdrawn, added and kept."""
+    parsed = parse_event_messages(inputs.table(spark, tables_dir, "rush_message"))
+    return det.rejudge_violations(
+        first_messages(parsed, READING), inputs.cameras(spark, tables_dir), inputs.table(spark, tables_dir, "limit_change")
+    )

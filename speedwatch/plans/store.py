@@ -11,6 +11,7 @@ from speedwatch.operators import detection as det
 from speedwatch.operators import documents as docs
 from speedwatch.operators import registry
 from speedwatch.operators.forecast import forecast_violation_counts as _forecast
+from speedwatch.operators.validation import broken_rules
 from speedwatch.plans import inputs
 from speedwatch.sources import feed as feed_codec
 
@@ -165,3 +166,9 @@ def violations_with_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
         "violation_id", "car_plate", "type", "camera_id_start", "camera_id_end", "timestamp_start", "timestamp_end",
         "measured_speed", "speed_limit", "date", "owner_name", "owner_addr", "vehicle_type", "registration_date",
     )
+
+
+def validate_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every breach of the data model's rules by a stored violation."""
+    vehicles = registry.latest_vehicles(inputs.table(spark, tables_dir, "vehicle"))
+    return broken_rules(flatten_documents(spark, tables_dir), inputs.cameras(spark, tables_dir), vehicles)

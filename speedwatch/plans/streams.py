@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from speedwatch import jobs
-from speedwatch.operators.documents import daily_documents, documents_by_source, latest_documents
+from speedwatch.operators.documents import daily_documents, documents_by_source, flatten_documents, latest_documents
+from speedwatch.operators import trends
 from speedwatch.plans import inputs
 from speedwatch.session import prepare, run_folder
 from speedwatch.streaming import detection as sd
@@ -21,6 +22,7 @@ READINGS = (
     "event_id string, batch_id int, car_plate string, camera_id int, timestamp timestamp, speed_reading double, "
     "topic string, partition int, offset bigint"
 )
+DELIVERIES_AT_ONCE = 4
 MONITOR = (
     "timestamp_start timestamp, violation_id string, car_plate string, measured_speed double, rolling_mean double, "
     "previous_mean double, anomaly string"
@@ -66,6 +68,36 @@ def live_violation_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents_by_source(read_or_empty(spark, f"{store}/violations", schema))
 
 
+def stream_changing_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations from a stream of deliveries, each judged by the speed limit in force when the vehicle passed."""
+    prepare(spark)
+    out = run_folder(spark, "stream_changing_limits")
+    source = sd.stage_deliveries(inputs.table(spark, tables_dir, "rush_message"), "delivery", f"{out}/messages")
+    run = sd.follow_messages(
+        sd.message_files(spark, source, "*.parquet", 1), lambda: inputs.cameras(spark, tables_dir), out,
+        limit_changes=lambda: inputs.table(spark, tables_dir, "limit_change"),
+    )
+    return sd.violations_table(spark, run.tables["violations"])
+
+
+def store_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations per minute, past and live, late ones included, as the dashboard counts them.
+
+    All jobs write one store and publish what they change. The minutes are counted from the published
+    documents; the store only tells which of them are past violations.
+    """
+    prepare(spark)
+    store = run_folder(spark, "violation_store")
+    cameras = inputs.cameras(spark, tables_dir)
+    source = sd.stage_deliveries(inputs.table(spark, tables_dir, "rush_message"), "delivery", f"{store}/messages")
+    jobs.follow(sd.message_files(spark, source, "*.parquet", DELIVERIES_AT_ONCE), cameras, store)
+    jobs.recover_dropped_readings(spark, store, cameras)
+    jobs.load_history(spark, tables_dir, store)
+    shown = flatten_documents(spark.read.parquet(f"{store}/feed"))
+    past = read_or_empty(spark, f"{store}/violations", sd.violation_schema().add("source", "string")).where("source = 'historic'")
+    return trends.minutes_by_source(shown, past)
+
+
 def _feed_run(spark: SparkSession, tables_dir: str, name: str):
     prepare(spark)
     return sf.run_feed_monitor(spark, tables_dir, "violation_feed.parquet", run_folder(spark, name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from speedwatch.operators import traffic
+from speedwatch.operators import passages, traffic
 from speedwatch.plans import inputs
 from speedwatch.sources import messages
 
@@ -49,3 +49,13 @@ def approx_speed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct plates per camera and day."""
     return traffic.approx_distinct_plates(inputs.readings(spark, tables_dir))
+
+
+def cloned_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates read at two places sooner than any car could drive between them."""
+    return passages.cloned_plates(inputs.readings(spark, tables_dir), inputs.cameras(spark, tables_dir))
+
+
+def missed_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many passing vehicles each camera missed, per day."""
+    return passages.missed_passages(inputs.readings(spark, tables_dir), inputs.cameras(spark, tables_dir))

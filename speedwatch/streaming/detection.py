@@ -186,6 +186,30 @@ def _detect_batch(batch: DataFrame, batch_id: int, out_dir: str, rule: Rule, sto
     row.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/metrics/{BATCH_COLUMN}={batch_id}")
 
 
+def recover_dropped(
+    spark: SparkSession, out_dir: str, cameras: DataFrame, limit_changes: DataFrame | None = None,
+    cam_a: int = 1, cam_b: int = 2, cam_c: int = 3, max_gap: str | dt.timedelta = "10 minutes",
+) -> DataFrame | None:
+    """Violations that the stream lost because their readings came after the watermark."""
+    late = read_if_present(spark, f"{out_dir}/late_readings")
+    if late is None:
+        return None
+    readings = read_if_present(spark, f"{out_dir}/readings")
+    first = late.groupBy("event_id").agg(F.min_by(F.struct(*READING[1:]), BATCH_COLUMN).alias("r")).select("event_id", "r.*")
+    if readings is not None:
+        first = first.join(readings.select("event_id"), "event_id", "left_anti")
+    rule = Rule(lambda: cameras, limit_changes and (lambda: limit_changes), cam_a, cam_b, cam_c, max_gap, WATERMARK)
+    return rule.with_new(first.checkpoint(), readings)
+
+
+def stage_deliveries(messages: DataFrame, column: str, folder: str) -> str:
+    """Write stored messages as files that a stream reads in the order in which they were delivered."""
+    deliveries = sorted(r[0] for r in messages.select(column).distinct().collect())
+    for number in deliveries:  # one file each, so that a micro-batch can take a whole delivery
+        messages.where(F.col(column) == number).drop(column).coalesce(1).write.parquet(f"{folder}/{number:06d}")
+    return f"{folder}/*"
+
+
 def run_stream_violations(
     spark: SparkSession, source_dir: str, file_glob: str, cameras: DataFrame, out_dir: str, max_files_per_trigger: int | None = None, **params
 ) -> StreamRun:

@@ -12,7 +12,8 @@ import duckdb
 
 from speedwatch.plans import reference_sql
 
-TABLES = ["camera", "vehicle", "camera_event", "event_message", "violation_history", "violation_feed"]
+TABLES = ["camera", "vehicle", "camera_event", "event_message", "violation_history", "violation_feed",
+          "rush_message", "limit_change"]
 
 
 def data_dir(scale: str) -> str:
