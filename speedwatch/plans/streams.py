@@ -69,15 +69,18 @@ def live_violation_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_changing_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations from a stream of deliveries, each judged by the speed limit in force when the vehicle passed."""
+    """Violations from a stream of deliveries, each judged by the speed limit in force when the vehicle passed.
+
+    What the stream loses to readings that come too late for it is added at the end.
+    """
     prepare(spark)
     out = run_folder(spark, "stream_changing_limits")
+    cameras, changes = (lambda: inputs.cameras(spark, tables_dir)), (lambda: inputs.table(spark, tables_dir, "limit_change"))
     source = sd.stage_deliveries(inputs.table(spark, tables_dir, "rush_message"), "delivery", f"{out}/messages")
-    run = sd.follow_messages(
-        sd.message_files(spark, source, "*.parquet", 1), lambda: inputs.cameras(spark, tables_dir), out,
-        limit_changes=lambda: inputs.table(spark, tables_dir, "limit_change"),
-    )
-    return sd.violations_table(spark, run.tables["violations"])
+    run = sd.follow_messages(sd.message_files(spark, source, "*.parquet", 1), cameras, out, limit_changes=changes)
+    found = sd.violations_table(spark, run.tables["violations"])
+    recovered = sd.recover_dropped(spark, out, cameras(), changes())
+    return found if recovered is None else found.unionByName(recovered).dropDuplicates(["violation_id"])
 
 
 def store_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:

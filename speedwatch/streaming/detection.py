@@ -88,13 +88,15 @@ def first_messages(parsed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _around(readings: DataFrame, reach: int):
-    """A condition on event time: within ``reach`` microseconds of an hour that holds one of ``readings``.
+    """A condition on ``date`` and ``timestamp``: within ``reach`` microseconds of an hour that holds one of ``readings``.
 
-    Adjoining hours become one range, so the condition stays short, and Parquet skips what lies outside.
+    Adjoining hours become one range, so the condition stays short; whole dates are skipped, and
+    within a date's files Parquet skips what lies outside.
     """
-    hours = sorted(r[0] for r in readings.select(F.floor(F.unix_micros("timestamp") / HOUR)).distinct().collect())
-    ranges = []
+    hours = sorted(touched_values(readings.select(F.floor(F.unix_micros("timestamp") / HOUR).alias("hour")), "hour"))
+    ranges, days = [], set()
     for hour in hours:
+        days |= {(dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour, microseconds=us)).date() for us in (-reach, 0, HOUR + reach)}
         if ranges and hour * HOUR - reach <= ranges[-1][1]:
             ranges[-1][1] = (hour + 1) * HOUR + reach
         else:
@@ -103,7 +105,7 @@ def _around(readings: DataFrame, reach: int):
     near = F.lit(False)
     for start, end in ranges:
         near = near | F.col("timestamp").between(at(start), at(end))
-    return near
+    return F.col("date").isin(sorted(days)) & near
 
 
 @dataclass
@@ -134,9 +136,7 @@ class Rule:
         fresh = fresh.select(*READING).where(F.col("camera_id").isin(self.cam_a, self.cam_b, self.cam_c))
         if earlier is not None:
             # A journey spans two bounds at most.
-            reach = 2 * interval_micros(self.max_gap)
-            days = [d + dt.timedelta(k) for d in touched_values(fresh.select(F.to_date("timestamp").alias("d")), "d") for k in (-1, 0, 1)]
-            old = earlier.where(F.col("date").isin(sorted(set(days)))).where(_around(fresh, reach))
+            old = earlier.where(_around(fresh, 2 * interval_micros(self.max_gap)))
             fresh = fresh.unionByName(old.select(*READING).join(fresh.select("car_plate").distinct(), "car_plate", "left_semi"))
         return self.violations(fresh)
 
@@ -152,17 +152,17 @@ def _detect_batch(batch: DataFrame, batch_id: int, out_dir: str, rule: Rule, sto
     spark = batch.sparkSession
     checkpoint_root(spark)
     parsed = batch.persist()
-    write_batch(
-        parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", F.to_date("message_timestamp").alias("day")),
-        f"{out_dir}/quarantine", batch_id, partition_by="day",
-    )
     newest = _newest_before(spark, batch_id, f"{out_dir}/metrics")
     late = F.coalesce(F.unix_micros("timestamp") < F.lit(newest).cast("long") - interval_micros(rule.watermark), F.lit(False))
     readings = first_messages(parsed, READING).withColumn("late", late).withColumn("date", F.to_date("timestamp")).checkpoint()
     counts = parsed.agg(F.count("*"), F.count("reason")).first()
     about = readings.agg(F.count("*"), F.count_if("late"), F.max(F.unix_micros("timestamp")), F.min(F.when(~F.col("late"), F.col("date")))).first()
+    if counts[1]:
+        unreadable = parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", F.to_date("message_timestamp").alias("day"))
+        write_batch(unreadable, f"{out_dir}/quarantine", batch_id, partition_by="day")
     parsed.unpersist()
-    write_batch(readings.where("late").drop("late"), f"{out_dir}/late_readings", batch_id)
+    if about[1]:
+        write_batch(readings.where("late").drop("late"), f"{out_dir}/late_readings", batch_id)
     fresh = readings.where("not late").drop("late")
     earlier = earlier_batches(spark, f"{out_dir}/readings", batch_id)
     if earlier is not None and about[3]:

@@ -123,6 +123,31 @@ def test_late_readings_are_dropped_and_counted(spark, tmp_path):
     assert tuple(metrics) == (3, 3, 9)
 
 
+@pytest.mark.parametrize("order", ["first copies first", "later copies first", "two micro-batches"])
+def test_the_first_message_of_a_reading_counts(spark, tmp_path, order):
+    # Made-up readings for the test: 50 km/h as first sent, 150 km/h in a later copy.
+    import datetime as dt
+    import json
+
+    t0 = dt.datetime(2026, 3, 10, 12, 0, 0)
+
+    def messages(speed, sent):
+        value = lambda c: json.dumps({"event_id": f"e{c}", "car_plate": "COPY 1", "camera_id": c, "speed_reading": speed,
+                                      "timestamp": (t0 + dt.timedelta(minutes=c)).isoformat()})
+        return [(f"cam-{c:02d}", 0, 10 * sent + c, t0 + dt.timedelta(hours=sent), b"COPY 1", value(c)) for c in (1, 2, 3)]
+
+    first, later = messages(50.0, 1), messages(150.0, 2)
+    parts = {"first copies first": [first + later], "later copies first": [later + first], "two micro-batches": [first, later]}[order]
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value string"
+    for k, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/messages/{k}")
+    cams = spark.createDataFrame([(1, 110), (2, 110), (3, 90)], "camera_id int, speed_limit int")
+    run = sd.run_stream_violations(spark, f"{tmp_path}/messages/*", "*.parquet", cams, f"{tmp_path}/out", max_files_per_trigger=1)
+    assert run.batches == len(parts)
+    assert sd.violations_table(spark, run.tables["violations"]).count() == 0
+    assert spark.read.parquet(run.tables["metrics"]).agg(F.sum("kept_readings"), F.sum("repeated")).first() == (3, 3)
+
+
 def test_feed_monitor_over_many_micro_batches_equals_batch(spark, sf001):
     from pyspark.sql import Window
 
