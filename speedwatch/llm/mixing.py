@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speedwatch.llm.words import count_words
+from speedwatch.operators.dimension import bounded_broadcast
 
 LEVELS = ("domain", "lang", "source")
 # Ranges of the order hash that are summed per leaf before any document is looked at.
@@ -147,9 +148,10 @@ def mix_sources(
         .select(*(F.col(f"a.{c}").alias(c) for c in LEVELS), "whole", F.coalesce("cut", F.when(F.col("range") > -(RANGES // 2), edge - 1)).alias("cut"))
         .checkpoint()
     )
+    # One row per leaf: while these are few, no text is shuffled.
     return (
         placed.alias("a")
-        .join(ends.alias("b"), same("a", "b"), "left")
+        .join(bounded_broadcast(ends).alias("b"), same("a", "b"), "left")
         .select(
             "a.domain",
             "row",
