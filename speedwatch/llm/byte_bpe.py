@@ -32,8 +32,8 @@ from speedwatch.llm.word_cache import IdCache, gather, slices_by_size
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BYTES_AT_ONCE = 4 << 20
 IDS_AT_ONCE = 1 << 16
-MOST_CACHED_TEXTS = 600_000
-MOST_TRANSITIONS = 1_000_000
+MOST_CACHED_TEXTS = 450_000
+MOST_TRANSITIONS = 800_000
 
 _coders: dict[int, "ByteCoder"] = {}
 

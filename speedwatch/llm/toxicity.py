@@ -186,14 +186,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
             for at, until in zip(edges[:-1], edges[1:], strict=True):
                 part = batch.slice(at, until - at)
-                split = pc.ascii_split_whitespace(pc.fill_null(part["text"], ""))
+                trimmed = pc.utf8_trim_whitespace(part["text"])
+                split = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
                 words = split.flatten().dictionary_encode()
                 names = words.dictionary.to_pylist()
                 if len(known) + len(names) > MAX_CACHED_WORDS:
                     known.clear()
                 learn([w for w in names if w not in known])
                 values = np.array([known[w] for w in names], np.float64)
-                count = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+                count = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False)
                 owner = np.repeat(np.arange(len(count)), count)
                 total = np.bincount(owner, values[np.asarray(words.indices)], len(count))
                 chance = 1 / (1 + np.exp(-np.clip(total / np.maximum(1, count) + bias, -30, 30)))

@@ -245,3 +245,10 @@ def test_toxicity_is_trained_and_scored_by_spark(spark):
     assert sum(right) >= 90
     unlabelled = toxicity.train(docs, labels.limit(0))
     assert {r.score for r in toxicity.score(docs, unlabelled).collect()} == {0.5}
+
+
+def test_scores_use_the_words_that_training_uses(spark):
+    model = toxicity.ToxicityModel(np.linspace(-3, 3, toxicity.BUCKETS), 0.1)
+    texts = ["some words", "some\u00a0words", "  some \n words ", "", None, " \t"]
+    scores = [r.score for r in toxicity.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()]
+    assert len(set(scores[:3])) == 1 and len(set(scores[3:])) == 1
