@@ -112,10 +112,12 @@ def update_documents(spark: SparkSession, store: str, changed: DataFrame) -> Non
     grouped = docs.daily_documents(docs.same_plate_days(rows.select(*FLAT_VIOLATION_COLUMNS), changed)).alias("d")
     same = F.col("c.car_plate").eqNullSafe(F.col("d.car_plate")) & F.col("c.date").eqNullSafe(F.col("d.date"))
     empty = F.array().cast(grouped.schema["violations"].dataType)
-    changed.alias("c").join(grouped, same, "left").select(
+    current = changed.alias("c").join(grouped, same, "left").select(
         "c.car_plate", "c.date", F.coalesce("violations", empty).alias("violations"),
         F.coalesce("violation_count", F.lit(0)).alias("violation_count"), "max_speed",
-    ).write.mode("overwrite").parquet(f"{store}/documents/version={version}")
+    )
+    # In order of date, so that a lookup by date skips files; a folder per date would be many tiny files.
+    current.repartitionByRange("date", "car_plate").sortWithinPartitions("date", "car_plate").write.mode("overwrite").parquet(f"{store}/documents/version={version}")
     written = spark.read.parquet(f"{store}/documents/version={version}").where("violation_count > 0")
     feed_codec.encode_documents(written).select(
         F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("published_at"), F.col("json").alias("doc")

@@ -34,17 +34,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return empty if found is None else found.select(*empty.columns)
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off the JVM heap) unless the session already chose a store."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def touched_values(df: DataFrame, column: str) -> list:
     """Distinct values of a day-valued column in one micro-batch; bounded by the calendar."""
     return [r[0] for r in df.select(column).distinct().collect()]

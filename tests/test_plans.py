@@ -50,7 +50,7 @@ def test_stored_lookups_prune_and_push_down(spark, sf001):
     assert found.count() > 0
     assert found.where((F.col("camera_id_start") != 1) | (F.col("date") > F.lit(dt.date(2026, 3, 15)))).count() == 0
     day = stored.documents_of_day(spark, store, dt.date(2026, 3, 15))
-    assert "PartitionFilters: [isnotnull(date" in _plan(day)
+    assert "PushedFilters: [IsNotNull(date), EqualTo(date,2026-03-15)]" in _plan(day)
     report = stored.stored_map_report(spark, store, dt.date(2026, 3, 15))
     assert report.where("layer = 'marker'").count() == day.agg(F.sum("violation_count")).first()[0]
 
