@@ -1,18 +1,20 @@
-"""License notices in documents: MinHash retrieves likely templates, shingle containment confirms them.
+"""License notices in documents: MinHash bands over text windows retrieve templates, containment confirms them.
 
 Shingles run over all words of a document, across line and sentence ends, so wrapping does not matter.
-A template's sketch is its shingles with the lowest hashes, one more than a notice may lack. Every notice
-therefore holds at least one of them, and around each place of one a window of the template's length to
-either side is compared shingle by shingle, however long the sentence is.
+Windows are as long as the template they are compared with and start at every shingle. A band is the
+lowest of a window's shingles under one hash. A window that holds four fifths of the template has at
+least two thirds of all their shingles in common with it, so that eight bands miss it once in 6,500 times.
+Two bands can only be equal where the template's lowest shingle itself stands: windows are cut around
+these places and nowhere else, and no collision is lost.
 
-Only DataFrame functions run here, and no text is shuffled: the sketches are a small table.
+Only DataFrame functions run here, and no text is shuffled: the templates' bands are a small table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speedwatch.llm.words import let
@@ -35,7 +37,8 @@ NOTICES = {
 }
 SHINGLE = 5
 MIN_CONTAINED = 0.8
-# Cells of the table that tells at once whether a shingle can belong to a sketch.
+BANDS = 8
+# Cells of the table that tells at once whether a shingle can be the lowest of a template.
 CELLS = 1 << 14
 SENTENCE_END = "[.!?]+[^\\p{L}\\p{N}]*[ \\t-\\r]+|\\n"
 
@@ -52,10 +55,27 @@ def _shingles(text: Column) -> Column:
     return let(F.transform(_words(text), lambda w: F.xxhash64(w)), joined)
 
 
-def _sketch(wanted: list[int]) -> list[int]:
-    """The lowest of a template's shingles: so many that no notice can lack them all."""
-    least = next(n for n in range(len(wanted) + 1) if n / len(wanted) >= MIN_CONTAINED)
-    return sorted(wanted)[: len(wanted) - least + 1]
+def _templates(spark: SparkSession, notices: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    """Each template's shingles with, per band, the one that is lowest under the band's hash."""
+    rows = [(name, text) for name, texts in notices.items() for text in texts]
+    wanted = spark.createDataFrame(rows, "license string, text string").select("license", F.array_distinct(_shingles(F.col("text"))).alias("wanted"))
+    ranked = F.transform("wanted", lambda x: F.struct(F.xxhash64(x, "band").alias("rank"), x.alias("shingle")))
+    return (
+        wanted.where(F.size("wanted") > 0)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .select("license", "wanted", "band", F.array_min(ranked).alias("lowest")).select("license", "wanted", "band", "lowest.*")
+    )
+
+
+def _collides(back: Column, onwards: Column) -> Column:
+    """Whether a window of the template's length around a place has the template's value in a band.
+
+    ``back`` holds the shingles from the place backwards, ``onwards`` those that follow it.
+    """
+    length = F.size("wanted")
+    before = F.slice(back, 1, length)
+    around = F.transform(F.concat(F.reverse(before), F.slice(onwards, 1, length - 1)), lambda x: F.xxhash64(x, "band"))
+    return F.exists(F.sequence(F.lit(1), F.size(before)), lambda start: F.array_min(F.slice(around, start, length)) == F.col("rank"))
 
 
 def _places(text: Column, possible: Callable[[Column], Column], reach: int) -> Column:
@@ -75,23 +95,23 @@ def find_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTIC
     counts. Documents without a notice, null and empty texts give no row. Repeated rows give their
     notices once.
     """
-    spark = docs.sparkSession
-    rows = [(name, text) for name, texts in notices.items() for text in texts]
-    wanted = spark.createDataFrame(rows, "license string, text string").select("license", F.array_distinct(_shingles(F.col("text"))).alias("wanted")).collect()
-    templates = [(t.license, t.wanted, len(t.wanted) + SHINGLE, x) for t in wanted if t.wanted for x in _sketch(t.wanted)]
-    known = spark.createDataFrame(templates, "license string, wanted array<long>, reach int, shingle long")
-    sketched = sorted({x for *_, x in templates})
-    cells = {x % CELLS for x in sketched}
+    templates = _templates(docs.sparkSession, notices).collect()
+    known = docs.sparkSession.createDataFrame(templates, "license string, wanted array<long>, band int, rank long, shingle long")
+    lowest = sorted({t.shingle for t in templates})
+    cells = {x % CELLS for x in lowest}
     table = F.split(F.lit(",".join("1" if c in cells else "0" for c in range(CELLS))), ",").cast("array<boolean>")
-    possible = lambda x: F.get(table, F.pmod(x, F.lit(CELLS)).cast("int")) & F.array_contains(F.lit(sketched), x)
+    possible = lambda x: F.get(table, F.pmod(x, F.lit(CELLS)).cast("int")) & F.array_contains(F.lit(lowest), x)
     likely = docs.where(F.exists(_shingles(F.col("text")), possible))
-    places = likely.select("doc_id", F.explode_outer(_places(F.col("text"), possible, max((t[2] for t in templates), default=0))).alias("p"))
-    near = F.slice("p.back", 1, F.col("reach") + 1)
-    share = F.size(F.array_intersect("wanted", F.concat(near, F.slice("p.onwards", 1, F.col("reach"))))) / F.size("wanted")
+    longest = max((len(t.wanted) for t in templates), default=0)
+    places = likely.select("doc_id", F.explode_outer(_places(F.col("text"), possible, longest + SHINGLE)).alias("p"))
+    reach = F.size("wanted") + SHINGLE
+    near = F.slice("p.back", 1, reach + 1)
+    share = F.size(F.array_intersect("wanted", F.concat(near, F.slice("p.onwards", 1, reach)))) / F.size("wanted")
     # The template's first shingle that stands here or before is where the notice begins.
     begin = F.filter(F.transform("wanted", lambda x: F.array_position(near, x)), lambda n: n > 0)[0]
     return (
         places.join(F.broadcast(known), F.col("p.shingle") == F.col("shingle"))
+        .where(_collides(F.col("p.back"), F.col("p.onwards")))
         .select("doc_id", "license", F.get("p.sentences", (begin - 1).cast("int")).alias("sentence"), share.alias("contained"))
         .where(F.col("contained") >= MIN_CONTAINED)
         .groupBy("doc_id", "license", "sentence").agg(F.max("contained").alias("contained"))

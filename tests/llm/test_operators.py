@@ -224,6 +224,39 @@ def test_license_notices_inside_long_sentences(spark):
     assert {(0, "MIT"), *((k + 1, name) for k, (name, _) in enumerate(notices))} <= {(r.doc_id, r.license) for r in rows if r.contained == 1}
 
 
+def test_license_notices_equal_brute_force(spark):
+    """Whole, shortened and lengthened notices, made up for the test, against every window of every text."""
+    rng = np.random.default_rng(11)
+    split = lambda text: [w for w in re.split(r"[\W_]+", text.lower()) if w]
+    shingles = lambda text: [tuple(split(text)[i : i + 5]) for i in range(len(split(text)) - 4)]
+    wanted = [(name, list(dict.fromkeys(shingles(text)))) for name, texts in licenses.NOTICES.items() for text in texts]
+    notices, texts = [text for group in licenses.NOTICES.values() for text in group], []
+    for k in range(150):
+        words = notices[k % len(notices)].split()
+        words = words[rng.integers(0, 3) : len(words) - rng.integers(0, 3)]
+        if k % 3 == 0:
+            words.insert(rng.integers(0, len(words) + 1), "really")
+        texts.append(f"{prose(k, 30)} {' '.join(words)} {prose(k + 500, 30)}")
+    expected = {}
+    for k, text in enumerate(texts):
+        found = shingles(text)
+        for name, template in wanted:
+            best = max(len(set(template) & set(found[i : i + len(template) + 5])) for i in range(len(found))) / len(template)
+            if best >= 0.8:
+                expected[k, name] = max(best, expected.get((k, name), 0))
+    rows = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r.doc_id, r.license): r.contained for r in rows.groupBy("doc_id", "license").agg(F.max("contained").alias("contained")).collect()} == expected
+    assert 40 < len(expected) < 150 and any(share < 1 for share in expected.values())
+
+
+def test_license_notices_in_odd_rows(spark):
+    """Repeated rows count once, long texts are read to their end, and other columns do not disturb."""
+    long_text = f"{prose(1, 60_000)} Licensed under CC BY 4.0. {prose(2, 50)}"
+    rows = [(1, long_text, "x", 1.0), (1, long_text, "x", 1.0), (None, "Released under the MIT License.", None, None), (3, None, "x", 1.0)]
+    found = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string, license string, contained double")).collect()
+    assert sorted(((r.doc_id, r.license, r.sentence, r.contained) for r in found), key=str) == [(1, "CC-BY-4.0", 1, 1.0), (None, "MIT", 0, 1.0)]
+
+
 def test_odd_rows_and_empty_tables(odd, spark):
     kept = simhash.keep_one_of_each(odd)
     assert kept.columns == odd.columns
