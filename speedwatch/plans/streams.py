@@ -101,25 +101,25 @@ def store_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.minutes_by_source(shown, past)
 
 
-def _feed_run(spark: SparkSession, tables_dir: str, name: str):
+def _feed_run(spark: SparkSession, tables_dir: str, name: str, view: str):
     prepare(spark)
-    return sf.run_feed_monitor(spark, tables_dir, "violation_feed.parquet", run_folder(spark, name))
+    return sf.run_feed_monitor(spark, tables_dir, "violation_feed.parquet", run_folder(spark, name), views=[view])
 
 
 def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute violation counts kept from the change-feed stream."""
-    run = _feed_run(spark, tables_dir, "stream_minute_counts")
+    run = _feed_run(spark, tables_dir, "stream_minute_counts", "counts")
     return read_or_empty(spark, run.tables["minute_counts"], "bucket timestamp, violations bigint")
 
 
 def stream_count_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute-count alerts raised from the change-feed stream."""
-    run = _feed_run(spark, tables_dir, "stream_count_spikes")
+    run = _feed_run(spark, tables_dir, "stream_count_spikes", "counts")
     columns = "bucket timestamp, violations bigint, previous_violations bigint, spike boolean"
     return read_or_empty(spark, run.tables["count_spikes"], columns).where("spike").drop("spike")
 
 
 def stream_speed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live speed series from the change-feed stream, with rolling means and alerts."""
-    run = _feed_run(spark, tables_dir, "stream_speed_monitor")
+    run = _feed_run(spark, tables_dir, "stream_speed_monitor", "speeds")
     return read_or_empty(spark, run.tables["speed_monitor"], MONITOR)

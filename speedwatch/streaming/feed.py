@@ -2,13 +2,19 @@
 
 Each micro-batch of feed messages is flattened into distinct elements; only elements not
 seen in earlier micro-batches are added, so a re-sent document counts once. Elements are
-stored by UTC day of their start, and the views are rebuilt for the days the new elements
-touch (and, for order-dependent views, the days after them, with a bounded look-back for
-context), so the work per micro-batch follows the new data, not the history.
+stored by UTC day of their start.
+
+Minute counts are sums of what each micro-batch added; a replayed micro-batch replaces its own
+part. A late element changes itself and what looks back at it: the next bucket, or the next ten
+points. Only the days that hold those are written again, however long ago they were.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +34,11 @@ from speedwatch.streaming.sinks import (
 RETAINED_BUCKETS = 10
 RETAINED_POINTS = 100
 ROLLING_WINDOW = 10
-
-
 CONTEXT_DAYS = 7
+VIEWS = {
+    "counts": ("minute_counts", "latest_buckets", "count_spikes"),
+    "speeds": ("speed_monitor", "latest_speeds", "speed_summary", "speed_percentiles"),
+}
 
 
 def _fresh_elements(batch: DataFrame, batch_id: int, elements: str) -> DataFrame:
@@ -56,13 +64,39 @@ def _fresh_elements(batch: DataFrame, batch_id: int, elements: str) -> DataFrame
     return fresh
 
 
-def _before(df: DataFrame, day_col: str, first_day, order: list, n: int) -> DataFrame:
-    """The last ``n`` rows before ``first_day``: a week of partitions first, all earlier ones if short."""
-    recent = df.where((F.col(day_col) < F.lit(first_day)) & (F.col(day_col) >= F.date_sub(F.lit(first_day), CONTEXT_DAYS)))
-    top = recent.orderBy(*order).limit(n).checkpoint(eager=True)
-    if top.count() >= n:
-        return top
-    return df.where(F.col(day_col) < F.lit(first_day)).orderBy(*order).limit(n)
+def _days_around(rows: DataFrame, days: list[date], lookback: int) -> tuple[list[date], list[date]]:
+    """The days whose results change with the rows of ``days``, and all days needed to compute them.
+
+    A row counts in the results of the ``lookback`` rows after it, so days are added on either side
+    until they hold that many. Rows are counted in the weeks around ``days``, and on from there only
+    where such a week holds too few. ``rows`` is partitioned by ``day``.
+    """
+    week = range(-CONTEXT_DAYS, CONTEXT_DAYS + 1)
+    count = lambda condition: dict(rows.where(condition).groupBy("day").count().collect())
+    held = count(F.col("day").isin(sorted({d + timedelta(k) for d in days for k in week})))
+    in_week = lambda d, side: sum(held.get(d + timedelta(side * k), 0) for k in range(1, CONTEXT_DAYS + 1))
+    sparse_after = [d for d in days if in_week(d, 1) < lookback]
+    sparse_before = [d for d in days if in_week(d, -1) < lookback]
+    if sparse_after:
+        held |= count(F.col("day") > F.lit(min(sparse_after)))
+    if sparse_before:
+        held |= count(F.col("day") < F.lit(max(sparse_before)))
+    known = sorted(held)
+
+    def reached(side: list[date]) -> list[date]:
+        rows_so_far, out = 0, []
+        for d in side:
+            if rows_so_far >= lookback:
+                break
+            rows_so_far += held[d]
+            out.append(d)
+        return out
+
+    changed, needed = set(days), set(days)
+    for d in days:
+        changed.update(reached(known[bisect_right(known, d) :]))
+        needed.update(reached(known[: bisect_left(known, d)][::-1]))
+    return sorted(changed), sorted(changed | needed)
 
 
 def _newest(df: DataFrame, day_col: str, newest_day, order: list, n: int) -> DataFrame:
@@ -82,56 +116,55 @@ def _previous_newest_day(spark: SparkSession, path: str, column: str):
     return kept.agg(F.max(F.to_date(column))).first()[0]
 
 
-def _refresh_views(spark: SparkSession, fresh: DataFrame, out: str) -> None:
-    elements = read_if_present(spark, f"{out}/elements")
-    if elements is None:
-        return
-    days = [d for d in touched_values(fresh, "day") if d is not None]
-    if not days:
-        return
-    first_day = min(days)
-    bucket_day = max([d for d in (max(days), _previous_newest_day(spark, f"{out}/latest_buckets", "bucket"))
-                      if d is not None])
-    point_day = max([d for d in (max(days), _previous_newest_day(spark, f"{out}/latest_speeds", "timestamp_start"))
-                     if d is not None])
-    starts = elements.where(F.col("timestamp_start").isNotNull())
-
-    # Minute counts for the touched days, read from those day partitions only.
-    counts = trends.violations_per_minute(starts.where(F.col("day").isin(days))).withColumn("day", F.to_date("bucket"))
+def _newest_day(spark: SparkSession, days: list[date], path: str, column: str) -> date:
+    """The newest of ``days`` and of the days that the view at ``path`` holds."""
+    return max([*days, *filter(None, [_previous_newest_day(spark, path, column)])])
+
+
+def _refresh_counts(fresh: DataFrame, days: list[date], batch_id: int, out: str) -> None:
+    """Minute counts, the newest buckets and the count alerts, after ``fresh`` elements of ``days``."""
+    spark = fresh.sparkSession
+    added = trends.violations_per_minute(fresh).withColumn("day", F.to_date("bucket"))
+    write_batch(added, f"{out}/minute_additions", batch_id, partition_by="day")
+    additions = spark.read.parquet(f"{out}/minute_additions").where(F.col("day").isin(days))
+    counts = additions.groupBy("day", "bucket").agg(F.sum("violations").alias("violations"))
     overwrite_partitions(counts, f"{out}/minute_counts", "day")
     all_counts = spark.read.parquet(f"{out}/minute_counts")
+    bucket_day = _newest_day(spark, days, f"{out}/latest_buckets", "bucket")
     newest = _newest(all_counts, "day", bucket_day, [F.col("bucket").desc()], RETAINED_BUCKETS)
     trends.latest_buckets(newest.select("bucket", "violations"), RETAINED_BUCKETS).checkpoint(eager=True).write.mode(
         "overwrite"
     ).parquet(f"{out}/latest_buckets")
 
-    # Count alerts from the first touched day on, with the bucket before it for the comparison.
-    later = all_counts.where(F.col("day") >= F.lit(first_day)).select("bucket", "violations")
-    before = _before(all_counts, "day", first_day, [F.col("bucket").desc()], 1).select("bucket", "violations")
-    spikes = trends.count_spikes(before.unionByName(later))
-    spikes = spikes.where(F.to_date("bucket") >= F.lit(first_day)).withColumn("day", F.to_date("bucket"))
+    changed, needed = _days_around(all_counts, days, 1)
+    spikes = trends.count_spikes(all_counts.where(F.col("day").isin(needed)).select("bucket", "violations"))
+    spikes = spikes.withColumn("day", F.to_date("bucket")).where(F.col("day").isin(changed))
     overwrite_partitions(spikes, f"{out}/count_spikes", "day")
 
-    # Speed monitor from the first touched day on, with the points before it as context.
-    points = trends.speed_points(starts).withColumn("day", F.to_date("timestamp_start"))
-    later_pts = points.where(F.col("day") >= F.lit(first_day)).drop("day")
-    desc = [F.col(c).desc_nulls_last() for c in trends.SERIES_ORDER]
-    context = _before(points, "day", first_day, desc, ROLLING_WINDOW).drop("day")
-    monitor = trends.speed_monitor(context.unionByName(later_pts), ROLLING_WINDOW)
-    monitor = monitor.where(F.to_date("timestamp_start") >= F.lit(first_day)).withColumn(
-        "day", F.to_date("timestamp_start")
-    )
+
+def _refresh_speeds(spark: SparkSession, days: list[date], out: str) -> None:
+    """The speed monitor, and the newest speeds with their statistics, after new elements of ``days``."""
+    points = spark.read.parquet(f"{out}/elements").where("timestamp_start is not null and measured_speed is not null")
+    changed, needed = _days_around(points, days, ROLLING_WINDOW)
+    monitor = trends.speed_monitor(trends.speed_points(points.where(F.col("day").isin(needed))), ROLLING_WINDOW)
+    monitor = monitor.withColumn("day", F.to_date("timestamp_start")).where(F.col("day").isin(changed))
     overwrite_partitions(monitor, f"{out}/speed_monitor", "day")
-    newest_pts = _newest(points, "day", point_day, desc, RETAINED_POINTS).drop("day")
-    kept = trends.latest_speeds(newest_pts, RETAINED_POINTS).checkpoint(eager=True)
+    point_day = _newest_day(spark, days, f"{out}/latest_speeds", "timestamp_start")
+    desc = [F.col(c).desc_nulls_last() for c in trends.SERIES_ORDER]
+    newest = trends.speed_points(_newest(points, "day", point_day, desc, RETAINED_POINTS))
+    kept = trends.latest_speeds(newest, RETAINED_POINTS).checkpoint(eager=True)
     kept.write.mode("overwrite").parquet(f"{out}/latest_speeds")
     trends.speed_summary(kept).write.mode("overwrite").parquet(f"{out}/speed_summary")
     trends.speed_percentiles(kept).write.mode("overwrite").parquet(f"{out}/speed_percentiles")
 
 
-def _feed_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+def _feed_batch(batch: DataFrame, batch_id: int, out: str, views: Collection[str]) -> None:
     fresh = _fresh_elements(batch, batch_id, f"{out}/elements")
-    _refresh_views(batch.sparkSession, fresh, out)
+    days = [d for d in touched_values(fresh, "day") if d is not None]
+    if days and "counts" in views:
+        _refresh_counts(fresh, days, batch_id, out)
+    if days and "speeds" in views:
+        _refresh_speeds(batch.sparkSession, days, out)
 
 
 def run_feed_monitor(
@@ -141,23 +174,22 @@ def run_feed_monitor(
     out_dir: str,
     trigger: str | None = None,
     max_files_per_trigger: int | None = None,
+    views: Collection[str] = tuple(VIEWS),
 ) -> StreamRun:
     """Follow the change feed and keep its live tables under ``out_dir``.
 
-    Tables: ``elements`` (distinct violations), ``minute_counts``, ``latest_buckets``,
-    ``count_spikes``, ``speed_monitor``, ``latest_speeds``, ``speed_summary`` and
-    ``speed_percentiles``; the last four hold the retained points of the dashboard.
+    Besides ``elements`` (distinct violations) these are the tables of the chosen ``VIEWS``. One
+    ``out_dir`` keeps the same views from its first run on, as each sees new elements only once.
     """
     schema = spark.read.parquet(f"{source_dir}/{file_glob}").schema
     feed = stream_source(spark, source_dir, file_glob, schema, max_files_per_trigger)
     q = _trigger(
         feed.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/feed").foreachBatch(
-            lambda df, bid: _feed_batch(df, bid, out_dir)
+            lambda df, bid: _feed_batch(df, bid, out_dir, views)
         ),
         trigger,
     ).start()
-    names = ["elements", "minute_counts", "latest_buckets", "count_spikes", "speed_monitor", "latest_speeds",
-             "speed_summary", "speed_percentiles"]
+    names = ["elements", *(table for view in views for table in VIEWS[view])]
     run = StreamRun(tables={n: f"{out_dir}/{n}" for n in names})
     if trigger is None:
         q.awaitTermination()

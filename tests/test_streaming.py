@@ -180,6 +180,60 @@ def test_feed_monitor_over_many_micro_batches_equals_batch(spark, sf001):
     assert_same(spark.read.parquet(run.tables["speed_summary"]), "speed_summary", sf001)
 
 
+def test_late_violations_rewrite_only_the_days_that_look_back_at_them(spark, sf001):
+    from speedwatch.sources.feed import decode_violation_feed
+    from speedwatch.streaming import feed as sf
+
+    folder, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="feed-run-")
+    feed = spark.read.parquet(f"{sf001}/violation_feed.parquet")
+    day = F.to_date("timestamp_start")
+    late = decode_violation_feed(feed).groupBy("offset").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    late = late.where("first = last and first = date'2026-03-05'").select("offset")
+
+    def deliver(part, how):
+        feed.join(late, "offset", how).select(feed.columns).coalesce(1).write.parquet(f"{folder}/tmp-{part}")
+        name = [f for f in os.listdir(f"{folder}/tmp-{part}") if f.endswith(".parquet")][0]
+        os.link(f"{folder}/tmp-{part}/{name}", f"{folder}/violation_feed-{part}.parquet")
+        return sf.run_feed_monitor(spark, folder, "violation_feed-*.parquet", out)
+
+    files = lambda table: {d: set(os.listdir(f"{out}/{table}/{d}")) for d in os.listdir(f"{out}/{table}") if d.startswith("day=")}
+    tables = ["minute_counts", "count_spikes", "speed_monitor"]
+    deliver(1, "left_anti")
+    before = {t: files(t) for t in tables}
+    run = deliver(2, "left_semi")
+    written = {t: {d for d, names in files(t).items() if names != before[t].get(d)} for t in tables}
+    assert written == {"minute_counts": {"day=2026-03-05"}, **dict.fromkeys(tables[1:], {"day=2026-03-05", "day=2026-03-06"})}
+    assert_same(spark.read.parquet(run.tables["minute_counts"]).select("bucket", "violations"), "stream_minute_counts", sf001)
+    assert_same(spark.read.parquet(run.tables["speed_monitor"]).drop("day"), "stream_speed_monitor", sf001)
+    spikes = spark.read.parquet(run.tables["count_spikes"]).where("spike").drop("spike", "day")
+    assert_same(spikes, "stream_count_spikes", sf001)
+
+
+def test_replayed_feed_batch_counts_once(spark, sf001):
+    from speedwatch.streaming import feed as sf
+
+    out = tempfile.mkdtemp(prefix="feed-run-")
+    feed = spark.read.parquet(f"{sf001}/violation_feed.parquet")
+    for batch_id, part in ((0, "offset % 2 = 0"), (1, "offset % 2 = 1"), (1, "offset % 2 = 1")):
+        sf._feed_batch(feed.where(part), batch_id, out, ["counts"])
+    assert_same(spark.read.parquet(f"{out}/minute_counts").select("bucket", "violations"), "stream_minute_counts", sf001)
+
+
+def test_days_that_look_back_over_gaps(spark):
+    from datetime import date, timedelta
+
+    from speedwatch.streaming.feed import _days_around
+
+    at = lambda n: date(2026, 1, 1) + timedelta(n)
+    held = {1: 3, 2: 1, 30: 20, 60: 2, 61: 9, 200: 1, 201: 50}
+    rows = spark.createDataFrame([(at(d),) for d, n in held.items() for _ in range(n)], "day date")
+    around = lambda *days: tuple([(d - at(0)).days for d in part] for part in _days_around(rows, [at(d) for d in days], 10))
+    assert around(2) == ([2, 30], [1, 2, 30])
+    assert around(60) == ([60, 61, 200], [30, 60, 61, 200])
+    assert around(201) == ([201], [61, 200, 201])
+    assert around(1, 201) == ([1, 2, 30, 201], [1, 2, 30, 61, 200, 201])
+
+
 def test_ingest_resumes_after_a_stop(spark, sf001):
     folder = _split_messages(spark, sf001, 3)
     out = tempfile.mkdtemp(prefix="ingest-run-")
