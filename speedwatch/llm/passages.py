@@ -6,7 +6,8 @@ its last. Of all places where a run occurs the first (smallest document, then ea
 it; sentences that any other place covers are removed.
 
 Runs are narrow rows of a hash and a position. Repeats are found by a pre-aggregated group, so a
-passage that a third of all documents share is counted in the tasks that read it.
+passage that a third of all documents share is counted in the tasks that read it. Nor are its places
+gathered afterwards: the commonest runs, fewer than a thousand, are sent to all tasks instead.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ BREAK = re.compile(r"(?<=[.!?])(?=\s)|(?<=\n)")
 MIN_WORDS = 20
 # A single sentence makes a run only from this length on.
 LONE_WORDS = 40
+# A run is common if it has more than this part of all places; so there are fewer common runs than its inverse.
+COMMON_PART = 0.001
 
 
 def sentences(text: str) -> list[str]:
@@ -68,6 +71,15 @@ def _all_runs(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "run long, doc_id long, version long, first int, end int")
 
 
+def _with_kept(found: DataFrame, common_part: float) -> DataFrame:
+    """The places of every run that occurs more than once, each with the first of them as ``kept``."""
+    place = F.struct("doc_id", "version", "first")
+    repeated = found.groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("places")).where("places > 1")
+    is_common = F.col("places") > F.lit(common_part * found.count())
+    common, others = F.broadcast(repeated.where(is_common).drop("places")), repeated.where(~is_common).drop("places")
+    return found.join(common, "run").unionByName(found.join(common, "run", "left_anti").join(others, "run"))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as ``row``, with ``text`` after removal and ``removed``, its lost sentences.
 
@@ -78,10 +90,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     folder = run_folder(docs.sparkSession, "passages")
     _all_runs(keyed.select("doc_id", "version", "text")).write.parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    place = F.struct("doc_id", "version", "first")
-    repeated = found.groupBy("run").agg(F.min(place).alias("kept"), F.count("*").alias("places")).where("places > 1").select("run", "kept")
     lost = (
-        found.join(repeated, "run").where(~place.eqNullSafe(F.col("kept")))
+        _with_kept(found, COMMON_PART).where(~F.struct("doc_id", "version", "first").eqNullSafe(F.col("kept")))
         .groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
     )
     same = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.version") == F.col("b.version"))

@@ -197,6 +197,23 @@ def test_runs_cover_what_all_long_enough_runs_cover():
         assert covered == (set(range(1, len(shared) + 1)) if whole else set())
 
 
+def test_common_and_rare_runs_keep_the_same_place(spark):
+    places = [(run, doc, 0, first, first + 1) for run, docs in ((1, 300), (2, 5), (3, 1), (4, 2)) for doc in range(docs) for first in (0, 3)[: 1 + doc % 2]]
+    places += [(2, None, 7, 1, 2), (5, None, 7, 1, 2)]
+    found = spark.createDataFrame(places, "run long, doc_id long, version long, first int, end int").cache()
+    first = {run: min(((p[1] is not None, p[1] or 0), *p[1:4]) for p in places if p[0] == run)[1:] for run in (1, 2, 4)}
+    expected = Counter((*p, first[p[0]]) for p in places if p[0] in first)
+    for part in (0, 0.01, 1):
+        assert Counter((*r[:5], tuple(r.kept)) for r in passages._with_kept(found, part).collect()) == expected
+
+
+def test_repeated_passages_in_odd_rows(odd, spark):
+    """Copies lose what the first document holds; repeated rows are one document; other columns stay."""
+    cut = passages.remove_repeated_passages(odd).select("row.*", F.col("removed")).collect()
+    assert Counter((r.doc_id, r.removed) for r in cut) == Counter({(1, 0): 1, (2, 1): 1, (3, 0): 1, (4, 0): 1, (5, 0): 2, (None, 0): 1, (7, 0): 1, (8, 0): 1})
+    assert passages.remove_repeated_passages(odd.limit(0)).count() == 0
+
+
 def test_license_notices(spark):
     texts = [f"{prose(1)}\nReleased under the MIT License.\n{prose(2)}", prose(3), "licensed under the apache license, version 2.0!", None, ""]
     rows = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
