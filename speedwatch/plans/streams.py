@@ -14,6 +14,7 @@ from speedwatch.operators.documents import daily_documents, documents_by_source,
 from speedwatch.operators import trends
 from speedwatch.plans import inputs
 from speedwatch.session import prepare, run_folder
+from speedwatch.sources.tables import table_pattern
 from speedwatch.streaming import detection as sd
 from speedwatch.streaming import feed as sf
 from speedwatch.streaming.sinks import BATCH_COLUMN, read_if_present, read_or_empty
@@ -33,7 +34,7 @@ def stream_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations detected from the camera message stream with a 24-hour watermark."""
     prepare(spark)
     out = run_folder(spark, "stream_violations")
-    run = sd.run_stream_violations(spark, tables_dir, "event_message.parquet", inputs.cameras(spark, tables_dir), out)
+    run = sd.run_stream_violations(spark, table_pattern(tables_dir, "event_message"), "*", inputs.cameras(spark, tables_dir), out)
     return sd.violations_table(spark, run.tables["violations"])
 
 
@@ -41,7 +42,7 @@ def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated reading table built from the camera message stream."""
     prepare(spark)
     out = run_folder(spark, "stream_ingest_readings")
-    run = sd.run_stream_ingest(spark, tables_dir, "event_message.parquet", out)
+    run = sd.run_stream_ingest(spark, table_pattern(tables_dir, "event_message"), "*", out)
     return read_or_empty(spark, run.tables["readings"], READINGS)
 
 
@@ -49,11 +50,11 @@ def stream_daily_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily documents kept current from the streamed violations."""
     prepare(spark)
     out = run_folder(spark, "stream_daily_documents")
-    run = sd.run_stream_violations(spark, tables_dir, "event_message.parquet", inputs.cameras(spark, tables_dir), out)
-    docs = sd.run_stream_documents(spark, run.tables["violations"], out)
-    versions = read_if_present(spark, docs.tables["documents"])
-    if versions is None:
+    run = sd.run_stream_violations(spark, table_pattern(tables_dir, "event_message"), "*", inputs.cameras(spark, tables_dir), out)
+    if read_if_present(spark, run.tables["violations"]) is None:
         return daily_documents(sd.violations_table(spark, run.tables["violations"]))
+    docs = sd.run_stream_documents(spark, run.tables["violations"], out)
+    versions = spark.read.parquet(docs.tables["documents"])
     return latest_documents(versions, BATCH_COLUMN).select("car_plate", "date", "violations", "violation_count", "max_speed")
 
 
@@ -62,7 +63,7 @@ def live_violation_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     store = run_folder(spark, "violation_store")
     jobs.load_history(spark, tables_dir, store)
-    messages = sd.message_files(spark, tables_dir, "event_message.parquet")
+    messages = sd.message_files(spark, table_pattern(tables_dir, "event_message"), "*")
     jobs.follow(messages, inputs.cameras(spark, tables_dir), store)
     schema = sd.violation_schema().add("source", "string")
     return documents_by_source(read_or_empty(spark, f"{store}/violations", schema))
@@ -103,7 +104,7 @@ def store_to_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _feed_run(spark: SparkSession, tables_dir: str, name: str, view: str):
     prepare(spark)
-    return sf.run_feed_monitor(spark, tables_dir, "violation_feed.parquet", run_folder(spark, name), views=[view])
+    return sf.run_feed_monitor(spark, table_pattern(tables_dir, "violation_feed"), "*", run_folder(spark, name), views=[view])
 
 
 def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

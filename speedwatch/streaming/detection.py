@@ -219,8 +219,7 @@ def run_stream_violations(
 
 def message_files(spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Camera messages from Parquet files as a stream."""
-    schema = spark.read.parquet(f"{source_dir}/{file_glob}").schema
-    return stream_source(spark, source_dir, file_glob, schema, max_files_per_trigger)
+    return stream_source(spark, source_dir, file_glob, max_files_per_trigger)
 
 
 def follow_messages(
@@ -328,8 +327,7 @@ def run_stream_ingest(
     Within a micro-batch the earliest message of an event_id counts; later micro-batches add
     only event_ids not seen before. Unreadable messages go to the quarantine with a reason.
     """
-    schema = spark.read.parquet(f"{source_dir}/{file_glob}").schema
-    parsed = parse_event_messages(stream_source(spark, source_dir, file_glob, schema, max_files_per_trigger))
+    parsed = parse_event_messages(stream_source(spark, source_dir, file_glob, max_files_per_trigger))
     table, quarantine = f"{out_dir}/readings", f"{out_dir}/quarantine"
     q = _trigger(
         parsed.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/readings").foreachBatch(

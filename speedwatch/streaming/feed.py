@@ -181,8 +181,7 @@ def run_feed_monitor(
     Besides ``elements`` (distinct violations) these are the tables of the chosen ``VIEWS``. One
     ``out_dir`` keeps the same views from its first run on, as each sees new elements only once.
     """
-    schema = spark.read.parquet(f"{source_dir}/{file_glob}").schema
-    feed = stream_source(spark, source_dir, file_glob, schema, max_files_per_trigger)
+    feed = stream_source(spark, source_dir, file_glob, max_files_per_trigger)
     q = _trigger(
         feed.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/feed").foreachBatch(
             lambda df, bid: _feed_batch(df, bid, out_dir, views)

@@ -9,8 +9,9 @@ from pyspark.sql.utils import AnalysisException
 BATCH_COLUMN = "micro_batch"
 
 
-def stream_source(spark: SparkSession, folder: str, file_glob: str, schema, max_files_per_trigger: int | None = None):
+def stream_source(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the Parquet files in ``folder`` whose names match ``file_glob``."""
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from speedwatch.functions.ids import violation_id
 from speedwatch.operators.detection import VIOLATION_COLUMNS
+from speedwatch.operators.documents import latest_documents
 from speedwatch.operators.trends import trend_report
 from speedwatch.plans import store
 from speedwatch.sources.csv import read_vehicles_csv
 from speedwatch.sources.messages import parse_event_messages
 from speedwatch.streaming import detection as stream
-from speedwatch.streaming.sinks import read_or_empty
+from speedwatch.streaming.sinks import BATCH_COLUMN, read_or_empty
 
 T0 = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
 ROW = "violation_id string, car_plate string, type string, camera_id_start int, camera_id_end int, timestamp_start timestamp, timestamp_end timestamp, measured_speed double, speed_limit int, date date"
@@ -35,8 +36,8 @@ def test_later_micro_batches_keep_other_vehicles_documents(spark, tmp_path):
     batches = [[_violation("P 1", 0)], [_violation("P 2", 1)], [_violation("P 1", 2), _violation("P 3", 3)]]
     for number, rows in [*enumerate(batches), (2, batches[2])]:
         stream._documents_batch(spark.createDataFrame(rows, ROW).select(*VIOLATION_COLUMNS), number, table)
-    found = {r.car_plate: r.violation_count for r in spark.read.parquet(table).collect()}
-    assert found == {"P 1": 2, "P 2": 1, "P 3": 1}
+    found = sorted((r.car_plate, r.violation_count) for r in latest_documents(spark.read.parquet(table), BATCH_COLUMN).collect())
+    assert found == [("P 1", 2), ("P 2", 1), ("P 3", 1)]
 
 
 def test_camera_ids_beyond_the_integer_range_are_set_aside(spark):

@@ -35,6 +35,26 @@ def test_stream_matches_reference_on_odd_rows(spark, odd, name):
     assert_same(getattr(streams, name)(spark, odd), name, odd)
 
 
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf001, tmp_path_factory):
+    """The tables that the streams read, each as a folder of several files."""
+    folder = str(tmp_path_factory.mktemp("folder-tables"))
+    for name in ("camera", "event_message", "violation_feed"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_streams_read_tables_of_several_files(spark, sf001, folder_tables, name):
+    assert_same(getattr(streams, name)(spark, folder_tables), name, sf001)
+
+
+def test_no_violation_gives_no_documents(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/camera.parquet").write.parquet(f"{tmp_path}/camera.parquet")
+    spark.read.parquet(f"{sf001}/event_message.parquet").limit(1).write.parquet(f"{tmp_path}/event_message.parquet")
+    assert streams.stream_daily_documents(spark, str(tmp_path)).count() == 0
+
+
 def _split_messages(spark, tables_dir, parts):
     """The message table cut into ``parts`` files in arrival order, as a live topic delivers it."""
     folder = tempfile.mkdtemp(prefix="messages-")
