@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from speedwatch.operators.detection import DEFAULT_MAX_GAP, adjacent_pairs
@@ -21,72 +21,35 @@ def route_journeys(
     """One row per maximal path of links, where a link joins a reading to one of the same
     plate at the next camera within the bound.
 
-    Paths start at readings with no incoming link and grow one camera per round by a join
-    on the last reading's event_id. A link always moves one camera down the road, so there
-    are at most (number of cameras - 2) rounds, and the rounds stop once no path can grow.
-    Each round's frontier is checkpointed to the shared checkpoint folder so the plan stays
-    shallow and survives lost executors.
+    The road is a row of segments, each from one camera to the next. Paths that are maximal within
+    two adjoining stretches of road are joined at the reading they share at the camera between them,
+    so the stretches double in length each round until one covers the road. A round shuffles only paths
+    that touch such a camera, and is checkpointed to the shared checkpoint folder so that the
+    plan stays shallow and survives lost executors.
     """
     checkpoint_root(spark)
-    cams = cameras.select("camera_id")
-    known = readings.where(F.col("car_plate").isNotNull()).join(bounded_broadcast(cams), "camera_id", "left_semi")
-    links = adjacent_pairs(known, cameras, max_gap).select(
-        F.col("event_id_x").alias("src"),
-        F.col("event_id_y").alias("dst"),
-        "car_plate",
-        "camera_id_x",
-        "camera_id_y",
-        "timestamp_x",
-        "timestamp_y",
-        "speed_reading_x",
-        "speed_reading_y",
-    ).checkpoint()
-    has_in = links.select(F.col("dst").alias("src")).distinct()
-    # The next step and the end test are keyed on the path's last reading. Partitioned once
-    # and checkpointed (which keeps the partitioning), each round shuffles only the frontier.
-    has_out = links.select(F.col("src").alias("last")).distinct().repartition("last").checkpoint()
-    step = (
-        links.select(
-            F.col("src").alias("last"),
-            F.col("dst").alias("next"),
-            F.col("camera_id_y").alias("next_camera"),
-            F.col("timestamp_y").alias("next_time"),
-            F.col("speed_reading_y").alias("next_speed"),
-        )
-        .repartition("last")
-        .checkpoint()
-    )
-
-    frontier = links.join(has_in, "src", "left_anti").select(
-        F.array("src", "dst").alias("event_ids"),
-        "car_plate",
-        F.col("camera_id_x").alias("camera_id_first"),
-        F.col("camera_id_y").alias("camera_id_last"),
-        F.col("timestamp_x").alias("timestamp_first"),
-        F.col("timestamp_y").alias("timestamp_last"),
-        F.greatest("speed_reading_x", "speed_reading_y").alias("max_speed"),
-        F.col("dst").alias("last"),
-    )
-    n_cameras = cams.count()
-    done: list[DataFrame] = []
-    for _ in range(max(n_cameras - 1, 1)):
-        frontier = frontier.checkpoint()
-        if frontier.isEmpty():
-            break
-        done.append(frontier.join(has_out, "last", "left_anti"))
-        frontier = frontier.join(step, "last", "inner").select(
-            F.concat("event_ids", F.array("next")).alias("event_ids"),
+    along = Window.orderBy("position", "camera_id")
+    places = bounded_broadcast(cameras.select("camera_id", (F.row_number().over(along) - 1).alias("place")))
+    known = readings.where(F.col("car_plate").isNotNull()).join(places.select("camera_id"), "camera_id", "left_semi")
+    paths = (
+        adjacent_pairs(known, cameras, max_gap)
+        .join(places.withColumnRenamed("camera_id", "camera_id_x"), "camera_id_x")
+        .select(
+            F.array("event_id_x", "event_id_y").alias("event_ids"),
             "car_plate",
-            "camera_id_first",
-            F.col("next_camera").alias("camera_id_last"),
-            "timestamp_first",
-            F.col("next_time").alias("timestamp_last"),
-            F.greatest("max_speed", "next_speed").alias("max_speed"),
-            F.col("next").alias("last"),
+            F.col("camera_id_x").alias("camera_id_first"),
+            F.col("camera_id_y").alias("camera_id_last"),
+            F.col("timestamp_x").alias("timestamp_first"),
+            F.col("timestamp_y").alias("timestamp_last"),
+            F.greatest("speed_reading_x", "speed_reading_y").alias("max_speed"),
+            F.col("place").alias("start"),
+            (F.col("place") + 1).alias("end"),
         )
-    paths = done[0] if done else frontier
-    for d in done[1:]:
-        paths = paths.unionByName(d)
+    )
+    segments, stretch = cameras.count() - 1, 1
+    while stretch < segments:
+        paths = _join_stretches(paths.checkpoint(), stretch)
+        stretch *= 2
     return paths.select(
         "event_ids",
         "car_plate",
@@ -97,3 +60,27 @@ def route_journeys(
         "timestamp_last",
         "max_speed",
     )
+
+
+def _join_stretches(paths: DataFrame, stretch: int) -> DataFrame:
+    """Paths that are maximal within stretches of ``2 * stretch`` segments, from those within ``stretch``.
+
+    A path that reaches the middle goes on with every path that starts at the same reading; where
+    either side has no partner, the path stays as it is.
+    """
+    at_middle = lambda place: F.col(place) % (2 * stretch) == stretch
+    before, after = paths.where(at_middle("end")).alias("a"), paths.where(at_middle("start")).alias("b")
+    either = lambda first, second, column: F.coalesce(f"{first}.{column}", f"{second}.{column}").alias(column)
+    rest = F.slice("b.event_ids", 2, F.size("b.event_ids"))
+    joined = before.join(after, F.element_at("a.event_ids", -1) == F.element_at("b.event_ids", 1), "full_outer").select(
+        F.coalesce(F.concat("a.event_ids", rest), "a.event_ids", "b.event_ids").alias("event_ids"),
+        either("a", "b", "car_plate"),
+        either("a", "b", "camera_id_first"),
+        either("b", "a", "camera_id_last"),
+        either("a", "b", "timestamp_first"),
+        either("b", "a", "timestamp_last"),
+        F.greatest("a.max_speed", "b.max_speed").alias("max_speed"),
+        either("a", "b", "start"),
+        either("b", "a", "end"),
+    )
+    return paths.where(~at_middle("end") & ~at_middle("start")).unionByName(joined)

@@ -1,12 +1,15 @@
 """Route chaining against brute force, and approximate aggregates within their bounds."""
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 from speedwatch.operators import detection as det
 from speedwatch.operators import routes, traffic
 from speedwatch.plans import inputs
+from speedwatch.session import checkpoint_root
 from tests.helpers import data_dir
 
 
@@ -61,6 +64,28 @@ def test_route_branches_give_several_rows(spark):
     assert got == {(("r1", "r2", "r4"), 3, 120.0), (("r1", "r3", "r4"), 3, 100.0)}
 
 
+def test_a_route_over_many_cameras_takes_few_rounds(spark):
+    # Made-up readings for the test: P 1 passes all cameras, P 2 only some, P 3 turns round.
+    t, n = dt.datetime(2026, 3, 2, 8, 0, 0), 18
+    passed = {"P 1": range(1, n + 1), "P 2": [3, 4, 5, 7, 8, 17, 18], "P 3": [9, 10, 9, 10, 11]}
+    rows = [(f"{plate}-{k}", plate, camera, t + dt.timedelta(minutes=k), float(camera))
+            for plate, cams in passed.items() for k, camera in enumerate(cams)]
+    readings = spark.createDataFrame(rows, "event_id string, car_plate string, camera_id int, timestamp timestamp, "
+                                           "speed_reading double")
+    cams = spark.createDataFrame([(k, 0.0, 0.0, float(k), 110) for k in range(1, n + 1)],
+                                 "camera_id int, latitude double, longitude double, position double, speed_limit int")
+    checkpoint_root(spark)
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path
+    before = len(os.listdir(folder)) if os.path.isdir(folder) else 0
+    got = routes.route_journeys(spark, readings, cams).collect()
+    assert len(os.listdir(folder)) - before <= 6
+    expected = _brute_routes(readings.collect(), det.camera_segments(cams).collect(), dt.timedelta(minutes=10))
+    assert sorted(tuple(r.event_ids) for r in got) == sorted(expected)
+    whole = next(r for r in got if r.car_plate == "P 1")
+    assert (whole.readings, whole.camera_id_first, whole.camera_id_last, whole.max_speed) == (n, 1, n, float(n))
+    assert whole.timestamp_last - whole.timestamp_first == dt.timedelta(minutes=n - 1)
+
+
 def test_approximate_aggregates_are_within_bounds(spark, sf001):
     readings = inputs.readings(spark, sf001)
     approx = {(r.camera_id, r.date): r for r in traffic.approx_distinct_plates(readings).collect()}
