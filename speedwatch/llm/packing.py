@@ -46,7 +46,7 @@ class WordIds:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.split_id = self.tokenizer.token_to_id(SPLIT_TOKEN)
-        self.cache = IdCache(self._learn, MAX_CACHED_WORDS)
+        self.cache = IdCache(self._learn, MAX_CACHED_WORDS, keep_common=True)
 
     def _learn_letters(self, words: list[str]) -> list[str]:
         """Tokenise runs of letters by the merges alone; returns those that it leaves to others.
@@ -163,8 +163,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
 
         for batch in batches:
             for part in slices_by_size(batch, "text", BYTES_AT_ONCE):
-                ids, ends = words.encode(pc.fill_null(part["text"], ""))
-                for doc_id, start, end in zip(part["doc_id"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
+                # Mixed corpora read a document several times in a row.
+                texts = pc.fill_null(part["text"], "").dictionary_encode()
+                ids, ends = words.encode(texts.dictionary)
+                which = np.asarray(texts.indices)
+                for doc_id, start, end in zip(part["doc_id"].to_pylist(), np.append(0, ends)[which], ends[which], strict=True):
                     held.append(((doc_id, int(end - start) + 1), 0, np.append(ids[start:end], np.uint32(end_id))))
                     size += len(held[-1][2])
                     if size >= BLOCK_SEQUENCES * capacity:

@@ -29,8 +29,8 @@ MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 
 
-def _hashes(text: Column) -> Column:
-    return F.transform(words_of(text), lambda word: F.xxhash64(word))
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _pairs(hashes: Column) -> Column:
@@ -104,14 +104,13 @@ def rate_documents(docs: DataFrame, log_ratios: list[float], min_score: float =
     one by one, and other columns of ``docs`` stay inside ``row``, whatever their names.
     """
     text = F.coalesce(F.col("row.text"), F.lit(""))
-    without = lambda chars: F.length(F.translate(text, chars, "")).cast("long")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACE, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(SPACE)) != "")
     table = F.split(F.lit(",".join(map(repr, log_ratios))), ",").cast("array<double>")
     sum_from = lambda grams, start, first: F.aggregate(grams, start, lambda total, g: total + F.get(table, _bucket(g) + first))
-    measures = lambda hashes, pairs: F.struct(
+    measures = lambda words, hashes, pairs: F.struct(
         F.size(hashes).cast("long").alias("n_words"),
-        without(SPACE).alias("word_chars"),
-        (F.length(text) - without("#*$%&|<>")).alias("n_symbols"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeated_words(hashes, pairs).cast("long").alias("n_repeat_words"),
         (sum_from(pairs, sum_from(hashes, F.lit(0.0), 0), BUCKETS) / F.greatest(2 * F.size(hashes), F.lit(1))).alias("score"),
@@ -123,7 +122,7 @@ def rate_documents(docs: DataFrame, log_ratios: list[float], min_score: float =
         failed(m).alias("base_failed"),
         (~failed(m) & (m["score"] >= min_score)).alias("kept"),
     )
-    rating = let(let(_hashes(text), lambda h: let(_pairs(h), lambda p: measures(h, p))), verdict)
+    rating = let(let(words_of(text), lambda w: let(_hashes(w), lambda h: let(_pairs(h), lambda p: measures(w, h, p)))), verdict)
     return docs.select(F.struct("*").alias("row")).select("row", rating.alias("rating"))
 
 

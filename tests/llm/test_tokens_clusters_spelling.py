@@ -4,10 +4,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from speedwatch.llm import byte_bpe, clusters, spelling
+from speedwatch.llm.word_cache import IdCache, gather
 
 TEXTS = [
     "a" * 3000, "ab" * 2000, "é" * 500, "  x　 y", " a\n b\n\nc \n", "", None, "日本語 テキスト です", "x\u0085 y", "don't  'll\t'd",
@@ -95,3 +97,20 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch, group):
 
 def test_no_documents_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_full_cache_keeps_common_texts():
+    learned = []
+
+    def learn(texts):
+        learned.extend(texts)
+        cache.add(texts, np.array([len(t) for t in texts], np.uint32), np.ones(len(texts), np.int64))
+
+    cache = IdCache(learn, 10, keep_common=True)
+    for k in range(50):
+        texts = ["a", f"rare {k}", "the", f"other {k}", ""]
+        places = cache.places_of(pa.array(texts))
+        ids, _ = gather(cache.flat, cache.ends, places)
+        assert ids.tolist() == [len(t) for t in texts if t]
+        assert len(cache.places) <= 10
+    assert learned.count("the") == learned.count("a") == 1
